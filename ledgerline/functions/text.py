@@ -14,7 +14,7 @@ _MONEY = _DIGITS + r"(?:[eE][+-]?0*\d{1,4})?"
 # Zero times any power of ten, and numbers so small that expanding them would exhaust memory.
 _VANISHING_MONEY = rf"[+-]?0++(?:\.0++)?[eE][+-]?\d++|{_DIGITS}[eE]-0*+\d{{5,}}"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
-_INSTANT = _DATE + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ"
+INSTANT_PATTERN = _DATE + r"T(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\dZ"
 
 
 def _is(text: Column, pattern: str) -> Column:
@@ -39,7 +39,7 @@ def read_date(text: Column) -> Column:
 
 def read_instant(text: Column) -> Column:
     """A real UTC time written as `yyyy-MM-ddTHH:mm:ssZ`."""
-    return F.when(_is(text, _INSTANT), text.try_cast("timestamp"))
+    return F.when(_is(text, INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
 def read_tagged_id(text: Column, tag: str) -> Column:

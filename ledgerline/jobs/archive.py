@@ -1,5 +1,6 @@
 """The consumer, which copies the topic into the JSON archive, and the jobs that tend the archive."""
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import files
 from ledgerline.functions.utc import utc_day
+from ledgerline.operators.hot_keys import parallelism
 from ledgerline.operators.keyed import first_per_key, within_range, without_keys_of
 from ledgerline.operators.messages import ARCHIVE_ORDER, archived_transactions, triage_messages
 from ledgerline.operators.topic_log import (
@@ -39,6 +41,13 @@ MANIFEST = {
 _ARCHIVED_OFFSETS = {"partition_no": "bigint", "word": "bigint", "bits": "bigint", "dt": "date"}
 _WORD_KEY = ["partition_no", "word"]
 
+_LINE_FILE_OPTIONS = {
+    "partitionOverwriteMode": "static",
+    # On a mounted disk, Hadoop would otherwise pair each small file with a checksum file.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -84,19 +93,27 @@ class Archive:
         if batch_no:
             unique = _not_yet_archived(unique, _before(offsets, batch_no))
         with staged(unique) as new:
-            if new.isEmpty():
+            count = new.count()
+            if not count:
                 return
-            self._write_lines(new, batch_no)
+            self._write_lines(new, count, batch_no)
             if manifest_seconds:
                 self._write_manifest(new, batch_no, manifest_seconds)
             bitmaps = new.groupBy(*_WORD_KEY, "dt").agg(F.bit_or("bit").alias("bits"))
             _batch_of(offsets, batch_no).replace(bitmaps)
 
-    def _write_lines(self, records: DataFrame, batch_no: int) -> None:
-        lines = records.select("dt", F.regexp_replace("record_value", r"[\r\n]", " "))
-        writer = lines.hint("rebalance", "dt").write.partitionBy("dt").mode("overwrite")
+    def _write_lines(self, records: DataFrame, count: int, batch_no: int) -> None:
+        # The cost is in making files, so tasks get equal ranges of lines however small those are.
+        tasks = min(parallelism(self.spark), math.ceil(count / self.batch_size))
+        in_order = ["dt", "record_ts", *RECORD_KEY]
+        lines = (
+            records.repartitionByRange(tasks, *in_order)
+            .sortWithinPartitions(*in_order)
+            .select("dt", F.regexp_replace("record_value", r"[\r\n]", " "))
+        )
+        writer = lines.write.partitionBy("dt").options(**_LINE_FILE_OPTIONS)
         folder = files.batch_folder(f"{self.raw}/{ARCHIVE_FOLDER}", batch_no)
-        writer.options(maxRecordsPerFile=self.batch_size, partitionOverwriteMode="static").text(folder)
+        writer.option("maxRecordsPerFile", self.batch_size).mode("overwrite").text(folder)
 
     def _write_manifest(self, records: DataFrame, batch_no: int, seconds: int) -> None:
         batches = batch_manifest(assign_flush_batches(records, self.batch_size, seconds))

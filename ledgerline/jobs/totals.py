@@ -27,7 +27,7 @@ _TOTALS_COLUMN_TYPES = {**DAILY_TOTALS, "currency": _KEY_TEXT, "transaction_type
 
 
 def _triage_for_totals(lines: DataFrame) -> DataFrame:
-    return triage_messages(lines, "line").drop("description", "status")
+    return triage_messages(lines, "line", ["id", *TOTALS_FIELDS])
 
 
 def _first_copies(messages: DataFrame) -> DataFrame:

@@ -136,6 +136,8 @@ class MessageScorer:
     No other message plays a part, so a score cannot depend on the order of arrival.
     """
 
+    FIELDS = ("id", "account_id", "amount", "currency", "transaction_type", "created_at")
+
     model: FraudModel
     habits: DataFrame
 

@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.evaluation import bind
 from ledgerline.settings import MIN_SLICE_ROWS
 
 # These bound the sample to about half a million rows, and the collected cuts to about MAX_SLICES.
@@ -25,11 +24,15 @@ SLICES_PER_PARTITION = 4
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
+def parallelism(spark: SparkSession) -> int:
+    """The number of tasks into which the session is set up to split a large job."""
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+
+
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """How many of a table's rows one group may bring to a task."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-    slices = min(SLICES_PER_PARTITION * partitions, MAX_SLICES)
+    slices = min(SLICES_PER_PARTITION * parallelism(spark), MAX_SLICES)
     return max(int(MIN_SLICE_ROWS.get(spark)), math.ceil(total_rows / slices))
 
 
@@ -95,19 +98,17 @@ class HotKeys:
         """A number of slices that is enough for the row's key."""
         return F.when(self.is_hot(), max(self.cuts_per_key.values()) + 1).otherwise(1)
 
-    def slice_no(self) -> Column:
-        """The row's slice, by binary search. Within a key it never falls as `order` rises."""
-        strides = [2**bit for bit in reversed(range(self.cuts_per_key.total().bit_length()))]
-
-        def cuts_up_to(position: Column) -> Column:
-            def advance(passed: Column, stride: Column) -> Column:
-                reached = F.get(self.cuts, passed + stride - 1) <= position
-                return F.when(reached, passed + stride).otherwise(passed)
-
-            return F.aggregate(F.lit(strides), F.lit(0), advance)
-
-        search = bind(_position(self.keys, self.order), cuts_up_to)
-        return F.when(self.is_hot(), search).otherwise(0)
+    def with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice`, which never falls as `order` rises within a key, and is 0 unless it is hot.
+
+        It counts the cuts up to the row, by a binary search with one projection per halving.
+        """
+        position = F.when(self.is_hot(), _position(self.keys, self.order))
+        rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
+        for bit in reversed(range(self.cuts_per_key.total().bit_length())):
+            reached = F.get(self.cuts, F.expr(f"_slice + {2**bit - 1}")) <= F.col("_position")
+            rows = rows.withColumn("_slice", F.when(reached, 2**bit).otherwise(0) + F.col("_slice"))
+        return rows.drop("_position")
 
 
 def skew_join(

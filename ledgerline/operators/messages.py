@@ -1,15 +1,26 @@
 """The message that carries a transaction: `{"action": "create", "data": {...}}`."""
 
+from collections.abc import Sequence
+from functools import cache, reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.evaluation import once
+from ledgerline.functions.evaluation import bind, once
 from ledgerline.functions.json_text import read_object
-from ledgerline.functions.text import first_reason, read_instant, read_integer, read_money
+from ledgerline.functions.text import (
+    INSTANT_PATTERN,
+    first_reason,
+    read_instant,
+    read_integer,
+    read_money,
+)
 from ledgerline.operators.keyed import first_per_key
 from ledgerline.schemas import TRANSACTION, ddl
 
 CREATE_ACTION = "create"
+ALL_FIELDS = tuple(TRANSACTION)
 REQUIRED_FIELDS = ("id", "account_id", "amount", "transaction_type", "created_at")
 
 # The orders in which copies of a transaction arrive. The first copy is the one that counts.
@@ -21,9 +32,27 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'",
     "timeZone": "UTC",
 }
-_DATA_AS_TEXT = f"struct<{ddl(dict.fromkeys(TRANSACTION, 'string'))}>"
+_ENVELOPE_AS_TEXT = {
+    "action": "string",
+    "data": f"struct<{ddl(dict.fromkeys(TRANSACTION, 'string'))}>",
+}
 _READERS = {"id": read_integer, "amount": read_money, "created_at": read_instant}
 
+# How the producer usually writes each value. Every pattern has one group. That of an optional
+# field takes in the opening quote, so that only null leaves it empty.
+_PLAIN = r'[^"\\\x00-\x1f]*+'
+_ANY_OPTIONAL_TEXT = rf'("{_PLAIN}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_PLAIN})*+"|null)'
+_USUAL_VALUES = {
+    "id": r"([1-9]\d{0,17}+)",
+    "account_id": f'"({_PLAIN})"',
+    "amount": r"(-?(?:0|[1-9]\d{0,7}+)(?:\.\d\d?+)?+)",
+    "currency": f'(?:("{_PLAIN})"|null)',
+    "transaction_type": f'"({_PLAIN})"',
+    "description": f'(?:("{_PLAIN})"|null)',
+    "created_at": f'"({INSTANT_PATTERN})"',
+    "status": f'(?:("{_PLAIN})"|null)',
+}
+
 
 def encode_envelope(transactions: DataFrame) -> DataFrame:
     """One message per transaction, keyed by account so that an account's messages stay in order."""
@@ -36,62 +65,92 @@ def encode_envelope(transactions: DataFrame) -> DataFrame:
     )
 
 
-def read_envelope(text: Column) -> Column:
-    """A struct of `action` and `data`, all as text; null unless the text is one JSON object.
+def _usual_parts(text: str, wanted: Sequence[str]) -> Column:
+    """The wanted fields' texts if the message has the producer's usual layout, else empty ones."""
 
-    `data` is null if it is anything but an object.
-    """
-    whole = read_object(text, {"action": "string", "data": _DATA_AS_TEXT}, TRANSACTION)
-    action_only = read_object(text, {"action": "string", "_no_data": _DATA_AS_TEXT})
-    as_envelope = f"struct<action string, data {_DATA_AS_TEXT}, _seal string>"
-    return F.coalesce(whole, action_only.cast(as_envelope))
+    def value(name: str) -> str:
+        needed = name in wanted or name in REQUIRED_FIELDS
+        return _USUAL_VALUES[name] if needed else _ANY_OPTIONAL_TEXT
+
+    data = ", ?+".join(f'"{name}": ?+{value(name)}' for name in ALL_FIELDS)
+    layout = rf'\{{"action": ?+"{CREATE_ACTION}", ?+"data": ?+\{{{data}\}}\}}\z'
+    groups = "\t".join(f"${ALL_FIELDS.index(name) + 1}" for name in wanted)
+    return F.split(F.regexp_replace(text, rf"\A(?:{layout}|(?s:.*+))", groups), "\t")
+
+
+@cache
+def _parse_any_layout(text: str) -> Column:
+    """A struct of `reason` and the typed `data`, for any text at all. One of the two is null."""
+
+    def with_types(envelope: Column) -> Column:
+        data = envelope["data"]
+        values = [_READERS.get(n, lambda as_is: as_is)(data[n]).alias(n) for n in ALL_FIELDS]
+        return F.when(envelope["action"] == CREATE_ACTION, F.struct(*values))
+
+    def why_invalid(header: Column) -> Column:
+        return first_reason(
+            malformed=header.isNull(),
+            unknown_action=~header["action"].eqNullSafe(CREATE_ACTION),
+            bad_data=F.lit(True),
+        )
+
+    def judge(data: Column) -> Column:
+        complete = reduce(and_, [data[name].isNotNull() for name in REQUIRED_FIELDS])
+        reason = bind(read_object(F.col(text), {"action": "string"}), why_invalid)
+        return F.struct(
+            F.when(~complete, reason).alias("reason"), F.when(complete, data).alias("data")
+        )
+
+    envelope = read_object(F.col(text), _ENVELOPE_AS_TEXT, exact_numbers=ALL_FIELDS)
+    return bind(bind(envelope, with_types), judge)
 
 
-def decode_envelope(rows: DataFrame, text: str) -> DataFrame:
-    """Add `reason` and the transaction's typed fields to rows that hold a message in `text`.
+def decode_envelope(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """Add `reason` and the transaction's typed `fields` to rows that hold a message in `text`.
 
     A valid message has a null reason. Any other has null fields. Works on streams too.
+
+    Nearly all messages are laid out as the producer writes them. One pattern checks and reads
+    those several times faster than a strict JSON parse, which is left for the rest.
     """
-    envelope = F.col("_envelope")
-    fields = [
-        _READERS.get(name, lambda as_is: as_is)(envelope["data"][name]).alias(name)
-        for name in TRANSACTION
-    ]
-    reason = first_reason(
-        malformed=envelope.isNull(),
-        unknown_action=~envelope["action"].eqNullSafe(CREATE_ACTION),
-        bad_data=F.expr(" or ".join(f"{name} is null" for name in REQUIRED_FIELDS)),
-    )
+    wanted = list(dict.fromkeys(["created_at", *fields]))
+
+    def usual(name: str) -> str:
+        part = f"_parts[{wanted.index(name)}]"
+        if name in REQUIRED_FIELDS:
+            return f"try_cast({part} as {TRANSACTION[name]}) as {name}"
+        return f"if({part} = '', null, substr({part}, 2)) as {name}"
+
+    unusual = F.when(F.isnull("_usual.created_at"), _parse_any_layout(text))
     return (
-        rows.withColumn("_envelope", once(read_envelope(F.col(text))))
-        .select("*", F.inline_outer(F.array(F.struct(*fields))))
-        .withColumn("reason", reason)
+        rows.withColumn("_parts", once(_usual_parts(text, wanted)))
+        .selectExpr(*rows.columns, f"struct({', '.join(map(usual, wanted))}) as _usual")
+        .withColumn("_parsed", once(unusual))
         .selectExpr(
             *rows.columns,
-            "reason",
-            *[f"if(reason is null, {name}, null) as {name}" for name in TRANSACTION],
+            "_parsed.reason",
+            *[f"if(_parsed is null, _usual.{n}, _parsed.data.{n}) as {n}" for n in fields],
         )
     )
 
 
-def valid_messages(rows: DataFrame, text: str) -> DataFrame:
-    """The rows whose message is valid, with its fields in place of the text."""
-    return decode_envelope(rows, text).where("reason is null").drop("reason", text)
+def valid_messages(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
+    """The rows whose message is valid, with its `fields` in place of the text."""
+    return decode_envelope(rows, text, fields).where("reason is null").drop("reason", text)
 
 
-def triage_messages(rows: DataFrame, text: str) -> DataFrame:
+def triage_messages(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """`decode_envelope`, keeping the text only of rejected messages, for their quarantine."""
     rejected_text = F.when(F.col("reason").isNotNull(), F.col(text))
-    return decode_envelope(rows, text).withColumn(text, rejected_text)
+    return decode_envelope(rows, text, fields).withColumn(text, rejected_text)
 
 
 def published_transactions(records: DataFrame, *fields: str) -> DataFrame:
     """`id`, the named fields and the topic position of each transaction's first valid message."""
-    messages = valid_messages(records, "record_value").select("id", *fields, *TOPIC_ORDER)
+    messages = valid_messages(records.drop("record_key"), "record_value", ["id", *fields])
     return first_per_key(messages, ["id"], TOPIC_ORDER)
 
 
 def archived_transactions(lines: DataFrame, *fields: str) -> DataFrame:
     """`id`, the named fields and the archive position of each transaction's first valid line."""
-    messages = valid_messages(lines, "line").select("id", *fields, *ARCHIVE_ORDER)
-    return first_per_key(messages, ["id"], ARCHIVE_ORDER)
+    return first_per_key(valid_messages(lines, "line", ["id", *fields]), ["id"], ARCHIVE_ORDER)

@@ -120,7 +120,7 @@ def scan_groups(
 def scan_slices(rows: DataFrame, hot: HotKeys, *steps: dict[str, Measure]) -> DataFrame:
     """`scan_groups` with cuts found beforehand, say on a table that is cheaper to sample."""
     if hot:
-        rows = rows.withColumn("_slice", hot.slice_no())
+        rows = hot.with_slice(rows)
     groups = Groups([*hot.keys, "_slice"] if hot else hot.keys, hot.order)
     for measures in steps:
         scanned = rows.withColumns({name: m.within_slice(groups) for name, m in measures.items()})

@@ -99,12 +99,13 @@ def stream_bursts(
     once: bool = False,
 ) -> StreamingQuery:
     """Keep an alert for every run of an account's transactions in quick succession."""
-    columns = {"dt": "date", **pick(TRANSACTION, "account_id", "transaction_type", "created_at")}
-    transactions = FirstCopies(spark, f"{output}/transactions", columns)
+    fields = pick(TRANSACTION, "id", "account_id", "transaction_type", "created_at")
+    transactions = FirstCopies(spark, f"{output}/transactions", {**fields, "dt": "date"})
     alerts = burst_alerts(spark, output)
 
     def update(records: DataFrame, batch_no: int) -> None:
-        change = transactions.absorb(with_day(valid_messages(records, "record_value")), batch_no)
+        messages = with_day(valid_messages(records, "record_value", list(fields)))
+        change = transactions.absorb(messages, batch_no)
         _revise_bursts(alerts, change, batch_no, gap_seconds, min_transactions)
 
     return start(open_topic(spark, broker, topic).stream(), update, f"{output}/checkpoint", once)

@@ -34,12 +34,12 @@ class Summary:
         return BatchTable(spark, f"{output}/{self.name}", self.schema, self.keys)
 
     def maintain(self, topic: Topic, output: str, once: bool) -> StreamingQuery:
-        columns = pick(TRANSACTION, *self.fields)
+        columns = pick(TRANSACTION, "id", *self.fields)
         transactions = FirstCopies(topic.spark, f"{output}/transactions", columns)
         table = self.table(topic.spark, output)
 
         def update(records: DataFrame, batch_no: int) -> None:
-            messages = default_currency(valid_messages(records, "record_value"))
+            messages = default_currency(valid_messages(records, "record_value", list(columns)))
             self._apply(transactions.absorb(messages, batch_no), table, batch_no)
 
         return start(topic.stream(), update, f"{output}/checkpoint", once)

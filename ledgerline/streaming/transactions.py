@@ -64,8 +64,9 @@ def stream_scores(
     scores = fraud_scores(spark, output)
 
     def score(records: DataFrame, batch_no: int) -> None:
-        messages = valid_messages(records, "record_value")
-        scores.absorb(scorer.score(messages.where(F.col("created_at") >= scorer.cutoff)), batch_no)
+        messages = valid_messages(records, "record_value", MessageScorer.FIELDS)
+        with staged(messages.where(F.col("created_at") >= scorer.cutoff)) as unseen:
+            scores.absorb(scorer.score(unseen), batch_no)
 
     return start(open_topic(spark, broker, topic).stream(), score, f"{output}/checkpoint", once)
 
@@ -86,8 +87,8 @@ def stream_deliveries(
 ) -> StreamingQuery:
     """Watch topic and archive together and tell whether each transaction was archived in time."""
     table = deliveries(spark, output)
-    published = valid_messages(open_topic(spark, broker, topic).stream(), "record_value")
-    archived = valid_messages(read_archive(spark, raw, stream=True), "line")
+    published = valid_messages(open_topic(spark, broker, topic).stream(), "record_value", ["id"])
+    archived = valid_messages(read_archive(spark, raw, stream=True), "line", ["id"])
     sightings = published.selectExpr("id", "record_ts as published_at").unionByName(
         archived.selectExpr("id", "written_at as archived_at"), allowMissingColumns=True
     )

@@ -1,14 +1,18 @@
 """Helpers shared by the tests: building tables, running SQL on them, and comparing results."""
 
+import itertools
 import json
 import math
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.plans.expected import expected_sql
@@ -125,3 +129,41 @@ def assert_same(result: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> N
     for got_row, wanted_row in zip(tuples(result), tuples(wanted)):
         assert all(map(_close, got_row, wanted_row)), f"{got_row} is not {wanted_row}"
     assert result.num_rows == wanted.num_rows, f"{result.num_rows} rows, not {wanted.num_rows}"
+
+
+class Stopped(Exception):
+    """Stands for a crash in the middle of a job."""
+
+
+@contextmanager
+def stopping_at(owner: object, method: str, call_no: int = 1):
+    """Make the `call_no`-th call of a method crash, and expect the block to be stopped by it."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def crash_once(*args, **kwargs):
+        if next(calls) == call_no:
+            raise Stopped
+        return original(*args, **kwargs)
+
+    with patch.object(owner, method, crash_once), pytest.raises(Stopped):
+        yield
+
+
+def data_files(folder: Path | str) -> set[str]:
+    """The data files under a folder. Spark never reuses a name, so a rewrite changes this set."""
+    return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}
+
+
+def log_line(
+    request_id: str = "R1",
+    time: str = "01/Jan/2025:00:00:00 +0000",
+    ip: str = "192.0.2.1",
+    requester: str = "role/producer/session",
+    operation: str = "REST.PUT.OBJECT",
+    key: str = "transactions/a.json",
+    status: str = "200",
+    sent: str = "10",
+) -> str:
+    """An access-log line for the private bucket, with made-up names and addresses."""
+    request = f'{request_id} {operation} {key} "PUT /a b HTTP/1.1"'
+    return f"owner private [{time}] {ip} {requester} {request} {status} - {sent}"
