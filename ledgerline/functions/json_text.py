@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline.functions.evaluation import bind
-from ledgerline.schemas import Schema, ddl
+from ledgerline.schemas import ddl
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -26,17 +26,18 @@ def _quote_numbers(text: Column, names: Iterable[str]) -> Column:
     return F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
 
 
-def read_object(text: Column, schema: Schema, exact_numbers: Iterable[str] = ()) -> Column:
-    """A struct of `schema` if the text is exactly one JSON object of that shape, else null.
+def read_object(text: Column, fields: Iterable[str], exact_numbers: Iterable[str] = ()) -> Column:
+    """A struct of the `fields` as text if the text is exactly one JSON object, else null.
 
     The text is parsed as the first of two array items. The second holds a hash of the text, so
     the parser reaches it only if the text is one value with nothing left over.
     """
     seal = F.xxhash64(text).cast("string")
     body = _quote_numbers(text, exact_numbers) if exact_numbers else text
+    item = ddl(dict.fromkeys([*fields, "_seal"], "string"))
     parsed = F.from_json(
         F.concat(F.lit('{"items":['), body, F.lit(',{"_seal":"'), seal, F.lit('"}]}')),
-        f"items array<struct<{ddl(schema)}, _seal string>>, _error string",
+        f"items array<struct<{item}>>, _error string",
         _STRICT,
     )
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 from functools import cache, reduce
-from operator import and_
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,10 +32,7 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'",
     "timeZone": "UTC",
 }
-_ENVELOPE_AS_TEXT = {
-    "action": "string",
-    "data": f"struct<{ddl(dict.fromkeys(TRANSACTION, 'string'))}>",
-}
+_DATA_AS_TEXT = ddl(dict.fromkeys(TRANSACTION, "string"))
 _READERS = {"id": read_integer, "amount": read_money, "created_at": read_instant}
 
 # How the producer usually writes each value. Every pattern has one group. That of an optional
@@ -82,27 +79,25 @@ def _usual_parts(text: str, wanted: Sequence[str]) -> Column:
 def _parse_any_layout(text: str) -> Column:
     """A struct of `reason` and the typed `data`, for any text at all. One of the two is null."""
 
-    def with_types(envelope: Column) -> Column:
-        data = envelope["data"]
+    def with_types(data: Column) -> Column:
         values = [_READERS.get(n, lambda as_is: as_is)(data[n]).alias(n) for n in ALL_FIELDS]
-        return F.when(envelope["action"] == CREATE_ACTION, F.struct(*values))
+        return F.struct(*values)
 
-    def why_invalid(header: Column) -> Column:
-        return first_reason(
-            malformed=header.isNull(),
-            unknown_action=~header["action"].eqNullSafe(CREATE_ACTION),
-            bad_data=F.lit(True),
+    def judge(envelope: Column, data: Column) -> Column:
+        reason = first_reason(
+            malformed=envelope.isNull(),
+            unknown_action=~envelope["action"].eqNullSafe(CREATE_ACTION),
+            bad_data=reduce(or_, [data[name].isNull() for name in REQUIRED_FIELDS]),
         )
+        return F.struct(reason.alias("reason"), F.when(reason.isNull(), data).alias("data"))
 
-    def judge(data: Column) -> Column:
-        complete = reduce(and_, [data[name].isNotNull() for name in REQUIRED_FIELDS])
-        reason = bind(read_object(F.col(text), {"action": "string"}), why_invalid)
-        return F.struct(
-            F.when(~complete, reason).alias("reason"), F.when(complete, data).alias("data")
-        )
+    def unpack(envelope: Column) -> Column:
+        typed = bind(F.from_json(envelope["data"], _DATA_AS_TEXT), with_types)
+        return bind(typed, lambda data: judge(envelope, data))
 
-    envelope = read_object(F.col(text), _ENVELOPE_AS_TEXT, exact_numbers=ALL_FIELDS)
-    return bind(bind(envelope, with_types), judge)
+    # `data` is first read as text. A letter in front keeps a string from passing for an object.
+    marked = F.regexp_replace(text, r'"data"\s*+:\s*+"', "$0s")
+    return bind(read_object(marked, ["action", "data"], exact_numbers=ALL_FIELDS), unpack)
 
 
 def decode_envelope(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:

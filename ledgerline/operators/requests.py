@@ -26,7 +26,7 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     An accepted request has a null reason, an amount rounded to cents and a currency. A rejected
     one has null fields. No rule forbids a zero or negative amount. Works on streams too.
     """
-    texts = read_object(F.col("body"), dict.fromkeys(REQUEST_FIELDS, "string"), REQUEST_FIELDS)
+    texts = read_object(F.col("body"), REQUEST_FIELDS, exact_numbers=REQUEST_FIELDS)
     given = F.col("_given")
     fields = {name: given[name] for name in REQUEST_FIELDS}
     typed = requests.withColumn("_given", once(texts)).withColumns(
@@ -58,7 +58,7 @@ def stamp_transactions(accepted: DataFrame, received_at: str = "received_at") ->
 def field_drift(requests: DataFrame) -> DataFrame:
     """Count, per day, the JSON bodies that have each top-level field with each kind of value."""
     body = F.col("body")
-    is_object = read_object(body, {"account_id": "string"}).isNotNull()
+    is_object = read_object(body, fields=[]).isNotNull()
     # One extra entry without a name counts the request itself, so bodies are scanned only once.
     entries = F.when(is_object, F.array_append(top_level_kinds(body), F.lit(None)))
     counts = materialize(

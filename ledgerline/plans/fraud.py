@@ -82,4 +82,4 @@ def stream_fraud_scores(
     stream_scores(
         spark, **topic_location(data_dir), model=model, output=output, once=True
     ).awaitTermination()
-    return fraud_scores(spark, output).read()
+    return fraud_scores(spark, output)

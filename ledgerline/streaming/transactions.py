@@ -46,10 +46,14 @@ def stream_transactions(
     return start(open_topic(spark, broker, topic).stream(), store, f"{output}/checkpoint", once)
 
 
-def fraud_scores(spark: SparkSession, output: str) -> FirstCopies:
+def _score_table(spark: SparkSession, output: str) -> FirstCopies:
     return FirstCopies(spark, f"{output}/fraud_scores", FRAUD_SCORE)
 
 
+def fraud_scores(spark: SparkSession, output: str) -> DataFrame:
+    return _score_table(spark, output).read().where("fraud_score is not null")
+
+
 def stream_scores(
     spark: SparkSession,
     *,
@@ -59,14 +63,20 @@ def stream_scores(
     topic: str = DEFAULT_TOPIC,
     once: bool = False,
 ) -> StreamingQuery:
-    """Score arriving transactions with a saved model, except those from before its cutoff."""
+    """Score arriving transactions with a saved model.
+
+    Those created before the model's cutoff are kept without a score, so that an altered later
+    copy is still recognised as a copy.
+    """
     scorer = MessageScorer.load(spark, model)
-    scores = fraud_scores(spark, output)
+    scores = _score_table(spark, output)
 
     def score(records: DataFrame, batch_no: int) -> None:
-        messages = valid_messages(records, "record_value", MessageScorer.FIELDS)
-        with staged(messages.where(F.col("created_at") >= scorer.cutoff)) as unseen:
-            scores.absorb(scorer.score(unseen), batch_no)
+        decoded = valid_messages(records.drop("record_key"), "record_value", MessageScorer.FIELDS)
+        is_recent = F.col("created_at") >= scorer.cutoff
+        with staged(decoded) as messages:
+            scored, older = scorer.score(messages.where(is_recent)), messages.where(~is_recent)
+            scores.absorb(scored.unionByName(older, allowMissingColumns=True), batch_no)
 
     return start(open_topic(spark, broker, topic).stream(), score, f"{output}/checkpoint", once)
 
