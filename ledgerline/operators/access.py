@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.evaluation import once
 from ledgerline.functions.utc import utc_day
+from ledgerline.operators.hot_keys import HotKeys, skew_join
 from ledgerline.operators.keyed import first_per_key
 from ledgerline.schemas import ACCESS_GRANT, ddl
 
@@ -18,6 +19,7 @@ OPERATION_ACTIONS = {
 }
 ENDPOINT_ADDRESS_PREFIX = "10."
 WILDCARD = "*"
+MAX_BROADCAST_GRANTS = 20_000
 SUCCESSFUL = "http_status between 200 and 299"
 DENIED = "http_status = 403"
 
@@ -83,28 +85,33 @@ def successful_reads(parsed: DataFrame, bucket: str) -> DataFrame:
     return distinct_requests(of_bucket, "ts", "principal", "object_key", "bytes_sent")
 
 
-def with_covering_grants(requests: DataFrame, grants: DataFrame) -> DataFrame:
+def with_covering_grants(
+    requests: DataFrame, grants: DataFrame, broadcast_limit: int = MAX_BROADCAST_GRANTS
+) -> DataFrame:
     """Add `grants`, an array of the distinct grants that allow each request.
 
     Grants are grouped by which of principal, bucket and action they name rather than leave open.
     Each of these at most eight shapes is one equi-join that adds no rows, so there is no nested
-    loop and no regrouping, and Spark broadcasts the grants only if their size allows it.
+    loop and no regrouping. A shape with few grants is broadcast, and any other join is salted.
     """
-    shape = F.struct(*[(F.col(name) != WILDCARD).alias(name) for name in _GRANT_SUBJECT])
-    candidates = [F.array().cast(f"array<struct<{ddl(ACCESS_GRANT)}>>")]
-    joined = requests
-    for number, (names_it,) in enumerate(sorted(grants.select(shape).distinct().collect())):
-        named = [name for name in _GRANT_SUBJECT if names_it[name]]
-        of_shape = grants.where(shape == F.struct(*map(F.lit, names_it)))
-        column = f"_grants_{number}"
-        by_subject = of_shape.groupBy(*named).agg(
-            F.collect_set(F.struct(*ACCESS_GRANT)).alias(column)
+    named = [F.when(F.col(name) != WILDCARD, name) for name in _GRANT_SUBJECT]
+    shape = F.array_compact(F.array(*named))
+    no_grants = F.array().cast(f"array<struct<{ddl(ACCESS_GRANT)}>>")
+    joined, candidates = requests, [no_grants]
+    for keys, count in sorted(grants.groupBy(shape).count().collect()):
+        column = "_".join(["_grants_by", *keys])
+        by_subject = (
+            grants.where(shape == F.lit(keys))
+            .groupBy(*keys)
+            .agg(F.collect_set(F.struct(*ACCESS_GRANT)).alias(column))
         )
-        if named:
-            joined = joined.join(by_subject, named, "left")
-        else:
+        if not keys:
             joined = joined.withColumn(column, by_subject.scalar())
-        candidates.append(F.coalesce(column, candidates[0]))
+        elif count <= broadcast_limit:
+            joined = joined.join(F.broadcast(by_subject), keys, "left")
+        else:
+            joined = skew_join(joined, by_subject, keys, "left", HotKeys.find(requests, keys))
+        candidates.append(F.coalesce(column, no_grants))
 
     def applies(grant: Column) -> Column:
         in_prefix = F.coalesce("object_key", F.lit("")).startswith(grant["key_prefix"])

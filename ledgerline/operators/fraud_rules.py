@@ -27,6 +27,7 @@ from ledgerline.operators.time_windows import (
     before,
     with_time_windows,
 )
+from ledgerline.scratch import materialize
 
 
 def velocity_features(transactions: DataFrame) -> DataFrame:
@@ -70,6 +71,9 @@ def outlying_amounts(
         .withColumn("distance", F.abs(excess))
         .drop("group_size")
     )
+    if hot:
+        # Hot accounts get new cuts for the second median, which would recompute the first.
+        centred = materialize(centred)
     spread = F.col("median_deviation")
     return (
         _with_median(centred, hot.reordered(centred, ["distance", "id"]), "median_deviation")

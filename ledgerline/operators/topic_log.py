@@ -6,10 +6,16 @@ A topic has few partitions, so each is a hot group, and all scans along one are
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.utc import MICROS_PER_SECOND, format_utc, period_start, plus_seconds
+from ledgerline.functions.utc import (
+    MICROS_PER_SECOND,
+    format_utc,
+    period_start,
+    plus_seconds,
+    utc_day,
+)
 from ledgerline.operators.hot_keys import HotKeys
 from ledgerline.operators.kernels import block_batches, block_transitions, chain_blocks
 from ledgerline.operators.ordered import position, previous, running_sum, scan_groups, scan_slices
@@ -22,6 +28,9 @@ RETENTION_BYTES = 268_435_456
 
 RECORD_KEY = ["partition_no", "record_offset"]
 
+# A block of a partition is held in a task's memory, at about 50 bytes a record.
+MAX_BLOCK_RECORDS = 2_000_000
+
 
 def _partition_slices(records: DataFrame) -> HotKeys:
     return HotKeys.find(records, ["partition_no"], ["record_offset"])
@@ -62,6 +71,27 @@ def retained_records(
     return scanned.select(limits, "*").where("retained_bytes <= max_bytes")
 
 
+def partition_load(records: DataFrame, max_bytes: int = RETENTION_BYTES) -> DataFrame:
+    """Each partition's records and bytes per day, and how much of its size limit a day fills.
+
+    Above a `limit_used` of 1 the size limit drops records before they are a day old.
+    """
+    size = F.zeroifnull(F.octet_length("record_value")).alias("size_bytes")
+    day_bytes = F.sum("payload_bytes").over(Window.partitionBy("dt"))
+    return (
+        records.groupBy(utc_day("record_ts").alias("dt"), *RECORD_KEY, size)
+        .count()
+        .groupBy("dt", "partition_no")
+        .agg(
+            F.count("*").alias("record_count"),
+            F.expr("sum(count - 1) as redelivered_count"),
+            F.sum("size_bytes").alias("payload_bytes"),
+        )
+        .withColumn("day_share", F.try_divide("payload_bytes", day_bytes))
+        .withColumn("limit_used", F.col("payload_bytes") / max_bytes)
+    )
+
+
 def assign_flush_batches(
     records: DataFrame, size: int = BATCH_SIZE, seconds: int = FLUSH_SECONDS
 ) -> DataFrame:
@@ -89,7 +119,7 @@ def batch_manifest(batched: DataFrame) -> DataFrame:
 def _blocks_with_lookahead(records: DataFrame, size: int) -> DataFrame:
     """Cut partitions into equal blocks. Each also borrows the first `size` records of the next."""
     slices = _partition_slices(records)
-    block_rows = max(slices.limit, size)
+    block_rows = max(min(slices.limit, MAX_BLOCK_RECORDS), size)
     timed = records.select(*RECORD_KEY, F.unix_micros("record_ts").alias("micros")).distinct()
     numbered = scan_slices(timed, slices, {"place": position()})
     own, borrower = (f"(place - 1 - {lag}) div {block_rows}" for lag in (0, size))
@@ -116,7 +146,7 @@ def consumer_batches(
         lambda block: block_transitions(block, size, age),
         "partition_no bigint, block_no bigint, exits array<bigint>, opened array<bigint>",
     )
-    # The whole table has about MAX_SLICES blocks at most, which bounds these groups.
+    # A partition of a hundred billion records comes to 50,000 such summaries.
     starts = transitions.groupBy("partition_no").applyInPandas(
         chain_blocks, "partition_no bigint, block_no bigint, entry bigint, earlier bigint"
     )

@@ -73,6 +73,18 @@ def archive_delivery_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.delivery_lag(archived_transactions(lines, "created_at"))
 
 
+def hourly_archive_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many published transactions awaited the archive after each hour, which shows outages."""
+    return reconcile.hourly_backlog(
+        load(spark, data_dir, "topic_records"), load(spark, data_dir, "archive_lines")
+    )
+
+
+def repeated_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive files that only repeat transactions of earlier files, and the space they take."""
+    return reconcile.repeated_files(load(spark, data_dir, "archive_lines"))
+
+
 def stream_topic_archive_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream topic and archive together, and return whether each id was archived in a minute."""
     output = new_folder(spark, "deliveries")

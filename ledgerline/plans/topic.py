@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import topic_log
 from ledgerline.operators.messages import decode_envelope
+from ledgerline.operators.reconcile import conflicting_copies
 from ledgerline.operators.sketches import heavy_keys
-from ledgerline.schemas import TRANSACTION
 from ledgerline.scratch import new_folder
 from ledgerline.sources.datasets import load, topic_location
 from ledgerline.streaming import summaries, transactions
@@ -41,6 +41,16 @@ def size_or_age_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_log.consumer_batches(load(spark, data_dir, "topic_records"))
 
 
+def topic_partition_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly each day's records spread over the partitions, and how near the size limit is."""
+    return topic_log.partition_load(load(spark, data_dir, "topic_records"))
+
+
+def conflicting_message_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that were sent again with other values, and the fields that differ."""
+    return conflicting_copies(load(spark, data_dir, "topic_records"))
+
+
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keys with at least 1% of all deliveries, which skew the topic's partitions."""
     return heavy_keys(load(spark, data_dir, "topic_records"))

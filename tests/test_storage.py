@@ -5,6 +5,7 @@ from datetime import date
 from ledgerline.operators import access, object_versions
 from ledgerline.plans import storage
 from ledgerline.schemas import ACCESS_LOG_LINE, OBJECT_VERSION
+from ledgerline.sources.datasets import load
 from tests.support import START, add_file, assert_same, at, expected, frame, log_line, tuples
 
 
@@ -107,3 +108,13 @@ def test_requests_are_held_against_wildcards_prefixes_and_the_endpoint(spark, tm
     assert tuples(audit.select("line_no", "access_label")) == list(enumerate(labels.values()))
     usage = storage.grant_usage_review(spark, str(tmp_path))
     assert_same(usage, expected(tmp_path, "grant_usage_review"))
+
+
+def test_grants_too_many_to_broadcast_cover_the_same_requests(spark, small_data, tiny_slices):
+    requests = access.parse_log_lines(load(spark, small_data, "access_log_lines"))
+    grants = load(spark, small_data, "access_grants")
+    salted, broadcast = (
+        access.with_covering_grants(requests, grants, limit).selectExpr("line", "sort_array(grants)")
+        for limit in (0, 1000)
+    )
+    assert_same(salted, broadcast)
