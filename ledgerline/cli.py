@@ -31,6 +31,7 @@ JOBS = (
     operational.load_sales,
     operational.load_payment_events,
     operational.count_orders,
+    operational.refresh_order_counts,
     reports.build_account_features,
     reports.build_account_sketches,
     reports.audit_access,
@@ -90,7 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
     names = query.add_subparsers(required=True, dest="query", metavar="name")
     for name, function in QUERIES.items():
         _add_command(names, name, function).add_argument(
-            "--save-to", help="a new folder for the result as Parquet; else its first rows are shown"
+            "--save-to", help="a new folder for the result as Parquet; by default it is shown"
         )
     return parser
 

@@ -1,4 +1,4 @@
-"""The consumer, which copies the topic into the JSON archive, and the jobs that tend the archive."""
+"""The consumer, which copies the topic into the JSON archive, and the jobs that tend it."""
 
 import math
 from dataclasses import dataclass
@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import files
 from ledgerline.functions.utc import utc_day
-from ledgerline.operators.hot_keys import parallelism
 from ledgerline.operators.keyed import first_per_key, within_range, without_keys_of
 from ledgerline.operators.messages import ARCHIVE_ORDER, archived_transactions, triage_messages
+from ledgerline.operators.parallel import parallelism
 from ledgerline.operators.topic_log import (
     BATCH_SIZE,
     FLUSH_SECONDS,
@@ -67,11 +67,12 @@ class Archive:
 
     def lines(self) -> DataFrame:
         """The archived lines with the day that they are filed under and their file."""
-        folder = f"{self.raw}/{ARCHIVE_FOLDER}"
-        if not files.exists(self.spark, folder):
-            return no_rows(self.spark, {"dt": "date", "line": "string", "file_name": "string"})
-        stored = self.spark.read.schema("value string, dt date").text(folder)
-        return stored.selectExpr("dt", "value as line", "_metadata.file_path as file_name")
+        if files.exists(self.spark, f"{self.raw}/{ARCHIVE_FOLDER}"):
+            lines = read_archive(self.spark, self.raw)
+        else:
+            lines = no_rows(self.spark, ARCHIVE_LINE)
+        day = F.expr("date(left(substring_index(object_key, '/dt=', -1), 10))")
+        return lines.select(day.alias("dt"), "line", F.col("object_key").alias("file_name"))
 
     def append(self, records: DataFrame, manifest_seconds: int | None = None) -> None:
         """Archive the new records. With `manifest_seconds`, list their batches in the manifest."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline import files
 from ledgerline.jobs.archive import archive_topic, quarantine_lines
 from ledgerline.jobs.ingest import ingest_requests
-from ledgerline.operators.keyed import first_per_key
+from ledgerline.operators.keyed import first_per_key, without_keys_of
 from ledgerline.operators.messages import ARCHIVE_ORDER, triage_messages
 from ledgerline.operators.totals import TOTALS_FIELDS, daily_totals, with_day
 from ledgerline.schemas import ARCHIVE_LINE, DAILY_TOTALS, TRANSACTION, pick
@@ -81,7 +81,8 @@ class IncrementalTotals:
 
     def _recompute_touched_days(self, batch_no: int) -> None:
         table = self.transactions()
-        gaining, losing = _days_of(table.added_by(batch_no)), _days_of(table.removed_by_last_batch())
+        gaining = _days_of(table.added_by(batch_no))
+        losing = _days_of(table.removed_by_last_batch())
         if gaining or losing:
             totals = lake.daily_totals_table(self.spark, self.analytics)
             transactions = table.read().where(F.col("dt").isin(gaining | losing))
@@ -117,10 +118,12 @@ def refresh_totals(
 def load_database(
     spark: SparkSession, *, table: str, url: str, source: str = "transactions", connections: int = 8
 ) -> None:
-    """Make the transaction table the content of the database table `source`."""
-    transactions = read_parquet(spark, table, TRANSACTION).repartition(connections)
+    """Insert into the database table `source` the transactions that it lacks, creating it first."""
+    transactions = read_parquet(spark, table, TRANSACTION)
     database = Database(spark, url, connections)
-    database.write(transactions, source, _TRANSACTION_COLUMN_TYPES, mode="overwrite")
+    database.write(transactions.limit(0), source, _TRANSACTION_COLUMN_TYPES)
+    stored = database.read(source, TRANSACTION, split_by="id")
+    database.write(without_keys_of(transactions, stored, ["id"]), source, _TRANSACTION_COLUMN_TYPES)
 
 
 def totals_in_database(

@@ -8,7 +8,7 @@ from ledgerline.models.fraud import size
 from ledgerline.operators.hot_keys import skew_join
 from ledgerline.operators.ordered import position, scan_groups
 from ledgerline.operators.requests import default_currency
-from ledgerline.operators.time_windows import Sum, around, with_time_windows
+from ledgerline.operators.time_windows import ALL_TIME, Sum, around, with_time_windows
 from ledgerline.operators.totals import SERIES
 from ledgerline.scratch import materialize
 
@@ -19,44 +19,44 @@ MIN_SIZE_SPREAD = 0.25
 # Pace is judged within these many seconds on either side of a transaction.
 PACE_RADII = (10 * MINUTE, 12 * HOUR)
 
-_ALL_TIME = around(10_000 * 366 * DAY)
 
-
-def _hour_surprise(transactions: DataFrame) -> tuple[Column, int]:
-    """The negative log share of a transaction's hour of day, and the table's span in seconds."""
+def _hour_surprise(transactions: DataFrame) -> Column:
+    """The log of how much quieter a transaction's hour of day is than the busiest hour."""
     hour = utc_hour_of_day("created_at")
-    seconds = F.unix_seconds("created_at")
-    hours = transactions.groupBy(hour).agg(F.count("*"), F.min(seconds), F.max(seconds)).collect()
-    counts = {row[0]: row[1] for row in hours}
+    counts = dict(transactions.groupBy(hour).count().collect())
     busiest = max(counts.values(), default=1)
-    span = max((row[3] for row in hours), default=0) - min((row[2] for row in hours), default=0)
-    return F.log(F.lit([busiest / counts.get(h, 1) for h in range(24)])[hour]), max(span, DAY)
+    return F.log(F.lit([busiest / counts.get(h, 1) for h in range(24)])[hour])
+
+
+def _seconds_covered(transactions: DataFrame) -> int:
+    seconds = F.unix_seconds("created_at")
+    return transactions.select(F.greatest(F.max(seconds) - F.min(seconds), F.lit(DAY))).first()[0]
 
 
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
     """`id` and `anomaly_score`: the summed surprise of a transaction's amount, hour and pace."""
-    rows = default_currency(transactions)
+    rows = default_currency(transactions).drop("description", "status")
     norms = rows.groupBy(*SERIES).agg(
         F.avg(size()).alias("mean_size"),
         F.greatest(F.stddev_pop(size()), F.lit(MIN_SIZE_SPREAD)).alias("size_spread"),
     )
     standard_size = (size() - F.col("mean_size")) / F.col("size_spread")
-    sized = skew_join(rows.drop("description", "status"), norms, SERIES).select(
+    sized = skew_join(rows, materialize(norms), SERIES).select(
         "id", "account_id", "created_at", standard_size.cast("decimal(12,6)").alias("size")
     )
     one = F.lit(1)
     described = with_time_windows(
         materialize(sized),
-        account_count=Sum(one, _ALL_TIME),
-        account_sizes=Sum(F.col("size"), _ALL_TIME),
+        account_count=Sum(one, ALL_TIME),
+        account_sizes=Sum(F.col("size"), ALL_TIME),
         **{f"within_{radius}": Sum(one, around(radius)) for radius in PACE_RADII},
     )
-    hour_surprise, span_seconds = _hour_surprise(transactions)
     others = F.col("account_count") - 1
     usual_size = F.expr("double(account_sizes - size)") / (others + PRIOR_TRANSACTIONS)
-    score = F.pow(F.col("size") - usual_size, 2) / 2 + hour_surprise
+    score = F.pow(F.col("size") - usual_size, 2) / 2 + _hour_surprise(transactions)
+    per_second = others / _seconds_covered(transactions)
     for radius in PACE_RADII:
-        expected = others * 2 * radius / span_seconds
+        expected = per_second * 2 * radius
         score += F.greatest(F.log(F.col(f"within_{radius}") / (1 + expected)), F.lit(0))
     return described.select("id", score.alias("anomaly_score"))
 

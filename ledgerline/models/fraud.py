@@ -119,7 +119,8 @@ class FraudModel:
         kept = [name for name in described.columns if name != "features"]
         if self.forest is None:
             return described.select(*kept, F.lit(self.base_rate).alias("fraud_score"))
-        scored = self.forest.transform(described.withColumn("features", array_to_vector("features")))
+        vectors = described.withColumn("features", array_to_vector("features"))
+        scored = self.forest.transform(vectors)
         return scored.select(*kept, vector_to_array("probability")[1].alias("fraud_score"))
 
 

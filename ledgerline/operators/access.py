@@ -7,6 +7,7 @@ from ledgerline.functions.evaluation import once
 from ledgerline.functions.utc import utc_day
 from ledgerline.operators.hot_keys import HotKeys, skew_join
 from ledgerline.operators.keyed import first_per_key
+from ledgerline.operators.parallel import spread
 from ledgerline.schemas import ACCESS_GRANT, ddl
 
 # Logged operations and the policy actions they need. Any other operation is its own action.
@@ -59,7 +60,8 @@ def parse_log_lines(lines: DataFrame) -> DataFrame:
     instant = F.try_to_timestamp(F.concat(word(3), word(4)), F.lit(_TIME_FORMAT))
     well_formed = F.isnotnull("_ts")
     return (
-        lines.withColumn("_words", once(F.split(F.regexp_extract("line", _LINE_START, 0), " ")))
+        spread(lines)
+        .withColumn("_words", once(F.split(F.regexp_extract("line", _LINE_START, 0), " ")))
         .withColumn("_ts", once(instant))
         .select(
             *lines.columns,

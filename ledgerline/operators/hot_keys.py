@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.operators.parallel import parallelism, will_be_broadcast
 from ledgerline.settings import MIN_SLICE_ROWS
 
 # These bound the sample to about half a million rows, and the collected cuts to about MAX_SLICES.
@@ -24,24 +25,18 @@ SLICES_PER_PARTITION = 4
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
-def parallelism(spark: SparkSession) -> int:
-    """The number of tasks into which the session is set up to split a large job."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
-
-
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """How many of a table's rows one group may bring to a task."""
     slices = min(SLICES_PER_PARTITION * parallelism(spark), MAX_SLICES)
     return max(int(MIN_SLICE_ROWS.get(spark)), math.ceil(total_rows / slices))
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(keys)})" if keys else "0L"
 
 
 def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(_key_hash(keys).alias("_key"), *order)
+    return F.struct(F.expr(_key_hash(keys)).alias("_key"), *order)
 
 
 @dataclass(frozen=True)
@@ -92,7 +87,8 @@ class HotKeys:
         return self._sample(rows.where(self.is_hot()), self.keys, order, self.limit)
 
     def is_hot(self) -> Column:
-        return _key_hash(self.keys).isin(list(self.cuts_per_key))
+        """True for the rows of hot keys. A key that shares a hash with one is just cut too."""
+        return F.expr(f"{_key_hash(self.keys)} in ({', '.join(map(str, self.cuts_per_key))})")
 
     def slice_count(self) -> Column:
         """A number of slices that is enough for the row's key."""
@@ -122,7 +118,7 @@ def skew_join(
 
     Only the lookup rows of hot keys are copied. Pass `hot` if `facts` is costly to sample.
     """
-    if hot is None:
+    if hot is None and not will_be_broadcast(lookup):
         hot = HotKeys.find(facts, keys)
     if not hot:
         return facts.join(lookup, list(keys), how)

@@ -17,6 +17,7 @@ from ledgerline.functions.text import (
     read_money,
 )
 from ledgerline.operators.keyed import first_per_key
+from ledgerline.operators.parallel import spread
 from ledgerline.schemas import TRANSACTION, ddl
 
 CREATE_ACTION = "create"
@@ -118,7 +119,8 @@ def decode_envelope(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIEL
 
     unusual = F.when(F.isnull("_usual.created_at"), _parse_any_layout(text))
     return (
-        rows.withColumn("_parts", once(_usual_parts(text, wanted)))
+        spread(rows)
+        .withColumn("_parts", once(_usual_parts(text, wanted)))
         .selectExpr(*rows.columns, f"struct({', '.join(map(usual, wanted))}) as _usual")
         .withColumn("_parsed", once(unusual))
         .selectExpr(

@@ -1,6 +1,8 @@
 """The network of users and the merchants they pay."""
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.operators.hot_keys import HotKeys, skew_join
@@ -10,9 +12,6 @@ from ledgerline.scratch import materialize
 # Contraction goes on until so few edges are left that one task merges them in under a second.
 RESIDUAL_EDGES = 100_000
 
-# A user of more merchants than this is heavy: too many pairs to list without need, or in one task.
-HEAVY_USER_MERCHANTS = 256
-
 
 def links(typed: DataFrame) -> DataFrame:
     """The number of events, and of chargebacks, between each user and merchant."""
@@ -31,11 +30,14 @@ def _as_nodes(rows: DataFrame, kind: str, *columns: Column | str) -> DataFrame:
     return rows.select(F.lit(kind).alias("node_kind"), node_id, *columns)
 
 
-def _relabel(rows: DataFrame, column: str, leaders: DataFrame, like: DataFrame) -> DataFrame:
-    """Replace the nodes in `column` by their leaders. `like` is sampled for hot nodes."""
-    lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-    joined = skew_join(rows, lookup, [column], "left", HotKeys.find(like, [column]))
-    return joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+def _relabel(rows: DataFrame, columns: Sequence[str], leaders: DataFrame) -> DataFrame:
+    """Replace the nodes in `columns` by their leaders, where they have one."""
+    result = rows
+    for column in columns:
+        lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
+        joined = skew_join(result, lookup, [column], "left", HotKeys.find(rows, [column]))
+        result = joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
+    return result
 
 
 def component_leaders(edges: DataFrame, residual_edges: int, depth: int = 0) -> DataFrame:
@@ -50,15 +52,15 @@ def component_leaders(edges: DataFrame, residual_edges: int, depth: int = 0) ->
     )
     if edges.count() <= residual_edges:
         return edges.groupBy().applyInPandas(least_connected_nodes, "node bigint, leader bigint")
-    preferred = F.least(*[F.struct(F.xxhash64(end, F.lit(depth)), F.col(end).alias("id")) for end in "ab"])
+    ranked_ends = [F.expr(f"struct(xxhash64({end}, {depth}), {end} as id)") for end in "ab"]
+    preferred = F.least(*ranked_ends)
     leaders = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("preferred"))
         .groupBy("node")
         .agg(F.min("preferred")["id"].alias("leader"))
     )
-    contracted = _relabel(_relabel(edges, "a", leaders, edges), "b", leaders, edges)
-    above = component_leaders(contracted, residual_edges, depth + 1)
-    return materialize(_relabel(leaders, "leader", above, leaders))
+    above = component_leaders(_relabel(edges, ["a", "b"], leaders), residual_edges, depth + 1)
+    return materialize(_relabel(leaders, ["leader"], above))
 
 
 def components(
@@ -123,93 +125,3 @@ def chargeback_risk(typed: DataFrame, steps: int = 10, damping: float = 0.85) ->
     state = materialize(state)
     last_side = _as_nodes(state, side, F.col("next_risk").alias("risk"))
     return last_side.union(_as_nodes(push(state, side, other), other, "risk"))
-
-
-def _count_shared(visits: DataFrame, block_size: int) -> DataFrame:
-    """For each pair of merchants, the number of users who visit both.
-
-    A user's merchants are hashed into blocks of about `block_size`, and each pair of blocks is a
-    unit of work of its own, so no task takes on a whole heavy user.
-    """
-    blocks = (
-        visits.withColumn("blocks", F.ceil(F.col("user_merchants") / block_size))
-        .groupBy("user_id", "blocks", F.pmod(F.hash("merchant_id"), "blocks").alias("block"))
-        .agg(F.collect_list("merchant_id").alias("merchants"))
-    )
-    whole = blocks.where("blocks = 1").selectExpr("merchants as lower", "merchants as upper")
-    grid = blocks.where("blocks > 1").withColumn("other", F.expr("explode(sequence(0, blocks - 1))"))
-    cells = grid.selectExpr("user_id", "block as row", "other as col", "merchants as lower").join(
-        grid.selectExpr("user_id", "other as row", "block as col", "merchants as upper"),
-        ["user_id", "row", "col"],
-    )
-    parallelism = visits.sparkSession.sparkContext.defaultParallelism
-    return (
-        whole.union(cells.repartition(parallelism, "user_id", "row", "col").select("lower", "upper"))
-        .select(F.explode("lower").alias("merchant_a"), "upper")
-        .select("merchant_a", F.explode("upper").alias("merchant_b"))
-        .where("merchant_a < merchant_b")
-        .groupBy("merchant_a", "merchant_b")
-        .agg(F.count("*").alias("shared_users"))
-    )
-
-
-def merchant_overlap(
-    typed: DataFrame, min_shared: int = 3, heavy_user_merchants: int = HEAVY_USER_MERCHANTS
-) -> DataFrame:
-    """Pairs of merchants with at least `min_shared` common users, and their Jaccard overlap.
-
-    Prefix filtering keeps a user of all merchants from making every pair a candidate. Each
-    merchant holds back its `min_shared - 1` heaviest heavy users. A pair that qualifies still
-    meets through its lightest common user, and the held users are then looked up, so the counts
-    are exact.
-    """
-    edges = materialize(links(typed).select("user_id", "merchant_id"))
-    users = edges.groupBy("user_id").agg(F.count("*").alias("user_merchants"))
-    visits = skew_join(edges, users.where("user_merchants > 1"), ["user_id"])
-    is_heavy = F.col("user_merchants") > heavy_user_merchants
-    heaviest_first = Window.partitionBy("merchant_id").orderBy(F.desc("user_merchants"), "user_id")
-    held = (
-        visits.where(is_heavy)
-        .withColumn("place", F.row_number().over(heaviest_first))
-        .where(F.col("place") < min_shared)
-    )
-    released = visits.where(is_heavy).join(held, ["user_id", "merchant_id"], "left_anti")
-    candidates = materialize(
-        _count_shared(visits.where(~is_heavy).unionByName(released), heavy_user_merchants)
-    )
-    merchants = (
-        edges.select("merchant_id", "user_id")
-        .unionByName(held.selectExpr("merchant_id", "user_id as held"), allowMissingColumns=True)
-        .groupBy("merchant_id")
-        .agg(F.count("user_id"), F.collect_list("held"))
-    )
-    pairs = candidates
-    for end in "ab":
-        key = [f"merchant_{end}"]
-        described = merchants.toDF(*key, f"users_{end}", f"held_{end}")
-        pairs = skew_join(pairs, described, key, hot=HotKeys.find(candidates, key))
-    return (
-        _add_held_users(pairs, visits.where(is_heavy), min_shared)
-        .where(F.col("shared_users") >= min_shared)
-        .withColumn("overlap", F.expr("shared_users / (users_a + users_b - shared_users)"))
-        .select("merchant_a", "merchant_b", "shared_users", "overlap")
-    )
-
-
-def _add_held_users(pairs: DataFrame, heavy_visits: DataFrame, min_shared: int) -> DataFrame:
-    """Add to `shared_users` the users that one merchant held back and the other has too."""
-    lookups = F.expr(
-        """concat(
-            transform(held_a, user -> struct(user as user_id, merchant_b as merchant_id)),
-            transform(array_except(held_b, held_a),
-                      user -> struct(user as user_id, merchant_a as merchant_id)))"""
-    )
-    return (
-        pairs.where(F.col("shared_users") + F.size(lookups) >= min_shared)
-        .select("*", F.inline_outer(lookups))
-        # A pair with nothing to look up gets a key of its own that matches no visit.
-        .withColumn("merchant_id", F.expr("coalesce(merchant_id, xxhash64(merchant_a, merchant_b))"))
-        .join(heavy_visits, ["user_id", "merchant_id"], "left")
-        .groupBy("merchant_a", "merchant_b", "users_a", "users_b")
-        .agg((F.max("shared_users") + F.count("user_merchants")).alias("shared_users"))
-    )

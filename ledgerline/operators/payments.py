@@ -56,8 +56,8 @@ def match_to_sales(sale: DataFrame, typed: DataFrame) -> DataFrame:
     if not crowded:
         pairs = skew_join(sales, events, MATCH_KEY, "left")
     else:
-        # A left join cannot spread its right side, so keys with very many payments are turned
-        # round into an inner join, and an anti join finds their orders that still have none.
+        # A left join cannot spread its right side, so keys with very many payments get an
+        # inner join instead, and an anti join finds their orders that still have none.
         hot = crowded.is_hot()
         hot_sales, hot_events = sales.where(hot), events.where(hot)
         matched = skew_join(hot_events, hot_sales, MATCH_KEY, hot=crowded)

@@ -9,6 +9,7 @@ from ledgerline.functions.money import DEFAULT_CURRENCY, TRANSACTION_TYPES
 from ledgerline.functions.text import first_reason, read_money
 from ledgerline.functions.utc import period_start, utc_day
 from ledgerline.operators.hot_keys import skew_join
+from ledgerline.operators.parallel import spread
 from ledgerline.scratch import materialize
 
 REQUEST_FIELDS = ("account_id", "amount", "currency", "transaction_type", "description")
@@ -29,9 +30,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     texts = read_object(F.col("body"), REQUEST_FIELDS, exact_numbers=REQUEST_FIELDS)
     given = F.col("_given")
     fields = {name: given[name] for name in REQUEST_FIELDS}
-    typed = requests.withColumn("_given", once(texts)).withColumns(
-        {**fields, "amount": read_money(given["amount"])}
-    )
+    fields["amount"] = read_money(fields["amount"])
+    typed = spread(requests).withColumn("_given", once(texts)).withColumns(fields)
     reason = first_reason(
         malformed=given.isNull(),
         missing_account=given["account_id"].isNull(),
@@ -62,7 +62,8 @@ def field_drift(requests: DataFrame) -> DataFrame:
     # One extra entry without a name counts the request itself, so bodies are scanned only once.
     entries = F.when(is_object, F.array_append(top_level_kinds(body), F.lit(None)))
     counts = materialize(
-        requests.select(utc_day("received_at").alias("dt"), F.inline(entries))
+        spread(requests)
+        .select(utc_day("received_at").alias("dt"), F.inline(entries))
         .groupBy("dt", "field_name", "value_kind")
         .agg(F.count("*").alias("request_count"))
     )

@@ -25,6 +25,9 @@ class Span:
     last: int
 
 
+ALL_TIME = Span(None, 2**62)
+
+
 def before(seconds: int | None = None, own_instant: bool = False) -> Span:
     """The `seconds` before each row, or all earlier time."""
     return Span(None if seconds is None else -seconds * MICROS_PER_SECOND, 0 if own_instant else -1)

@@ -97,7 +97,8 @@ def assign_flush_batches(
 ) -> DataFrame:
     """Give distinct records a reproducible batch: `flush_at`, the end of their fixed period, and
     `chunk`, which cuts a partition's records of that period into runs of `size`."""
-    timed = records.withColumn("flush_at", plus_seconds(period_start("record_ts", seconds), seconds))
+    period_end = plus_seconds(period_start("record_ts", seconds), seconds)
+    timed = records.withColumn("flush_at", period_end)
     numbered = scan_groups(
         timed, ["partition_no", "flush_at"], ["record_offset"], {"place": position()}
     )
@@ -123,8 +124,9 @@ def _blocks_with_lookahead(records: DataFrame, size: int) -> DataFrame:
     timed = records.select(*RECORD_KEY, F.unix_micros("record_ts").alias("micros")).distinct()
     numbered = scan_slices(timed, slices, {"place": position()})
     own, borrower = (f"(place - 1 - {lag}) div {block_rows}" for lag in (0, size))
+    block_numbers = F.expr(f"sequence(greatest({borrower}, 0), {own})")
     return (
-        numbered.withColumn("block_no", F.expr(f"explode(sequence(greatest({borrower}, 0), {own}))"))
+        numbered.withColumn("block_no", F.explode(block_numbers))
         .withColumn("borrowed", F.expr(f"block_no < {own}"))
         .drop("place")
     )

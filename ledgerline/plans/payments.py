@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.operators import network, payments
+from ledgerline.operators import network, overlap, payments
 from ledgerline.sources.datasets import load
 
 
@@ -30,7 +30,7 @@ def merchant_daily_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merchant_customer_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of merchants that share customers, a lead on linked or colluding merchants."""
-    return network.merchant_overlap(type_payment_events(spark, data_dir))
+    return overlap.merchant_overlap(type_payment_events(spark, data_dir))
 
 
 def payment_network_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import files
+from ledgerline.session import is_local
 from ledgerline.settings import CHECKPOINT_DIR
 
 
@@ -19,7 +20,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = CHECKPOINT_DIR.get(spark) or spark.sparkContext.getCheckpointDir()
     if root:
         return root
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise ValueError(f"Set {CHECKPOINT_DIR.key} to a folder that every executor can reach.")
     root = tempfile.mkdtemp(prefix="ledgerline-")
     spark.conf.set(CHECKPOINT_DIR.key, root)

@@ -19,3 +19,8 @@ def build_session(master: str | None = None, config: dict[str, str] | None = Non
     if master:
         builder = builder.master(master)
     return builder.config(map={**SESSION_CONFIG, **(config or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"

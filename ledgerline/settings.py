@@ -20,6 +20,9 @@ CHECKPOINT_DIR = Setting("spark.checkpoint.dir")
 # A group with at most this many rows is never worth splitting between tasks.
 MIN_SLICE_ROWS = Setting("spark.ledgerline.minSliceRows", "16384")
 
+# The seconds between micro-batches. The consumer has its own flush interval instead.
+TRIGGER_SECONDS = Setting("spark.ledgerline.stream.triggerSeconds", "30")
+
 # The most that a stream over files reads in one micro-batch.
 MAX_BATCH_BYTES = Setting("spark.ledgerline.stream.maxBatchBytes", str(256 * 2**30))
 

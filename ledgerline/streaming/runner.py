@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.keyed import first_per_key
 from ledgerline.operators.messages import TOPIC_ORDER
-from ledgerline.operators.topic_log import FLUSH_SECONDS
 from ledgerline.schemas import TOPIC_RECORD, Schema, pick
+from ledgerline.settings import TRIGGER_SECONDS
 from ledgerline.sources.batch_table import BatchTable
 
 
@@ -18,9 +18,10 @@ def start(
     handle: Callable[[DataFrame, int], None],
     checkpoint: str,
     once: bool,
-    seconds: int = FLUSH_SECONDS,
+    seconds: int | None = None,
 ) -> StreamingQuery:
     """Pass each micro-batch to `handle`, every `seconds`; with `once`, until the input runs dry."""
+    seconds = seconds or TRIGGER_SECONDS.get(stream.sparkSession)
     trigger = {"availableNow": True} if once else {"processingTime": f"{seconds} seconds"}
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()

@@ -32,10 +32,13 @@ def small_data() -> str:
 
 @pytest.fixture
 def tiny_slices(spark):
-    """Lets groups of a few rows count as hot, so that small tables take the large tables' path."""
-    spark.conf.set(MIN_SLICE_ROWS.key, "4")
+    """Makes small tables take the path of large ones: a few rows are hot, and no join is small."""
+    settings = {MIN_SLICE_ROWS.key: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     yield
-    spark.conf.unset(MIN_SLICE_ROWS.key)
+    for key in settings:
+        spark.conf.unset(key)
 
 
 @pytest.fixture(params=["whole groups", "sliced groups"])

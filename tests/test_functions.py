@@ -19,7 +19,8 @@ MONEY = {
     "99999999.994": Decimal("99999999.99"),
     "0e999": Decimal(0),
     "1e-999999999": Decimal(0),
-    **dict.fromkeys(["99999999.995", "1e999999999", "", " 1", "1\n", ".5", "5.", "1,5", "NaN", "١"]),
+    **dict.fromkeys(["99999999.995", "1e999999999"]),
+    **dict.fromkeys(["", " 1", "1\n", ".5", "5.", "1,5", "NaN", "١"]),
 }
 INTEGERS = {
     "+12": 12,
@@ -29,7 +30,8 @@ INTEGERS = {
 }
 DATES = {
     "2024-02-29": date(2024, 2, 29),
-    **dict.fromkeys(["2025-02-29", "2024", "2024-2-9", "2024-01-19 ", "2024-01-19T00", "0000-01-01"]),
+    **dict.fromkeys(["2025-02-29", "0000-01-01"]),
+    **dict.fromkeys(["2024", "2024-2-9", "2024-01-19 ", "2024-01-19T00"]),
 }
 INSTANTS = {
     "2025-03-09T02:30:00Z": datetime(2025, 3, 9, 2, 30, tzinfo=UTC),

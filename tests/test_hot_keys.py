@@ -1,4 +1,4 @@
-"""The operators for hot keys against brute force, on tables where one key has a third of the rows."""
+"""The operators for hot keys against brute force, where one key has a third of the rows."""
 
 import random
 from collections import Counter

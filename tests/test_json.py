@@ -37,6 +37,11 @@ def as_text(value) -> str | None:
     return value if value is None or isinstance(value, str) else json.dumps(value)
 
 
+def as_integer(text: str | None) -> int | None:
+    is_integer = re.fullmatch(r"[+-]?[0-9]+", text or "")
+    return int(text) if is_integer and -(2**63) <= int(text) < 2**63 else None
+
+
 def as_money(text: str | None) -> Decimal | None:
     if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", text or ""):
         return None
@@ -80,8 +85,7 @@ def judge_message(text: str | None) -> tuple[str | None, dict]:
         return "unknown_action", {}
     data = envelope["data"] if isinstance(envelope.get("data"), dict) else {}
     fields = {name: as_text(data.get(name)) for name in ALL_FIELDS}
-    is_integer = re.fullmatch(r"[+-]?[0-9]+", fields["id"] or "")
-    fields["id"] = int(fields["id"]) if is_integer and -(2**63) <= int(fields["id"]) < 2**63 else None
+    fields["id"] = as_integer(fields["id"])
     fields.update(amount=as_money(fields["amount"]), created_at=as_instant(fields["created_at"]))
     if any(fields[name] is None for name in REQUIRED_FIELDS):
         return "bad_data", {}

@@ -47,7 +47,8 @@ def area_under_roc(scores: dict[int, float], labels: dict[int, bool]) -> float:
 
 
 def ids_from_cutoff(transactions) -> list[int]:
-    return sorted(r["id"] for r in records(transactions) if r["created_at"] >= fraud.TRAINING_CUTOFF)
+    rows = records(transactions)
+    return sorted(row["id"] for row in rows if row["created_at"] >= fraud.TRAINING_CUTOFF)
 
 
 def test_a_label_is_the_latest_decided_verdict_and_fraud_wins_ties(spark):
@@ -68,7 +69,8 @@ def test_the_fraud_model_ranks_unseen_frauds_and_stores_its_quality(
         cutoff=fraud.TRAINING_CUTOFF,
     )
     rows = tuples(scored)
-    assert [key for key, _ in rows] == ids_from_cutoff(run_sql(sample_data, "from bank_transactions"))
+    table = run_sql(sample_data, "from bank_transactions")
+    assert [key for key, _ in rows] == ids_from_cutoff(table)
     assert all(0 <= score <= 1 for _, score in rows)
     area = area_under_roc(dict(rows), labels)
     assert area >= 0.75

@@ -6,6 +6,7 @@ from itertools import combinations
 import pytest
 
 from ledgerline.operators import network
+from ledgerline.operators.overlap import merchant_overlap
 from ledgerline.plans.payments import type_payment_events
 from tests.support import add_file, assert_same, expected, records, tuples
 
@@ -18,7 +19,7 @@ def events_of(spark, folder, visits: list[tuple], kind=lambda merchant: "transac
 
 def visits_with_heavy_users() -> list[tuple]:
     rng = random.Random(7)
-    light = [(user, rng.randrange(25)) for user in range(10, 90) for _ in range(rng.randrange(1, 4))]
+    light = [(user, rng.randrange(25)) for user in range(10, 90) for _ in range(rng.randint(1, 3))]
     heavy = [(user, m) for user in range(5) for m in rng.sample(range(30), 30 - 5 * user)]
     return light + heavy + [(user, 0) for user in range(10, 70)]
 
@@ -51,14 +52,14 @@ def test_overlap_is_exact_when_heavy_users_are_held_back(spark, tmp_path, tiny_s
         if len(shared := customers[a] & customers[b]) >= min_shared
     ]
     events = events_of(spark, tmp_path, visits)
-    assert tuples(network.merchant_overlap(events, min_shared, heavy_user_merchants=4)) == wanted
+    assert tuples(merchant_overlap(events, min_shared, heavy_user_merchants=4)) == wanted
 
 
 def test_a_user_of_every_merchant_does_not_make_every_pair_a_candidate(spark):
     everywhere = spark.range(200_000).selectExpr("0L as user_id", "id as merchant_id")
     regulars = spark.range(1, 3).selectExpr("id as user_id", "explode(array(5L, 6L))")
     events = everywhere.union(regulars).selectExpr("*", "'transaction' as type")
-    assert tuples(network.merchant_overlap(events)) == [(5, 6, 3, 1.0)]
+    assert tuples(merchant_overlap(events)) == [(5, 6, 3, 1.0)]
 
 
 def test_risk_spreads_exactly_through_hubs(spark, tmp_path, tiny_slices):

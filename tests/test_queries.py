@@ -42,5 +42,6 @@ def test_filters_and_projections_reach_the_scan(
 
 
 def test_a_filter_on_verdicts_does_not_parse_a_body_again(spark, small_data, capsys):
-    accepted = QUERIES["validate_requests"](spark, small_data).where("reason is null and amount > 0")
+    verdicts = QUERIES["validate_requests"](spark, small_data)
+    accepted = verdicts.where("reason is null and amount > 0")
     assert plan_of(accepted, capsys).count("from_json(") == 1

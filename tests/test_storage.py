@@ -32,7 +32,8 @@ def test_a_delete_marker_hides_a_key_from_its_own_instant(spark):
     rows = [(5, "k", at(days=-1), 1, False), (2, "k", START, None, True), (1, "k", START, 3, False)]
     versions = frame(spark, OBJECT_VERSION, rows)
     just_before = at(microseconds=-1)
-    assert tuples(object_versions.listing_as_of(versions, just_before)) == [("k", 5, at(days=-1), 1)]
+    earlier = object_versions.listing_as_of(versions, just_before)
+    assert tuples(earlier) == [("k", 5, at(days=-1), 1)]
     assert object_versions.listing_as_of(versions, START).isEmpty()
     plan = object_versions.restore_plan(versions, just_before, START)
     assert tuples(plan) == [("k", "undelete", 5, None, 1)]
@@ -113,8 +114,6 @@ def test_requests_are_held_against_wildcards_prefixes_and_the_endpoint(spark, tm
 def test_grants_too_many_to_broadcast_cover_the_same_requests(spark, small_data, tiny_slices):
     requests = access.parse_log_lines(load(spark, small_data, "access_log_lines"))
     grants = load(spark, small_data, "access_grants")
-    salted, broadcast = (
-        access.with_covering_grants(requests, grants, limit).selectExpr("line", "sort_array(grants)")
-        for limit in (0, 1000)
-    )
-    assert_same(salted, broadcast)
+    salted, broadcast = (access.with_covering_grants(requests, grants, n) for n in (0, 1000))
+    compared = ("line", "sort_array(grants)")
+    assert_same(salted.selectExpr(*compared), broadcast.selectExpr(*compared))

@@ -200,7 +200,8 @@ def test_a_running_consumer_flushes_on_its_interval_and_feeds_the_etl(spark, tmp
         consumer.stop()
     assert len(data_files(f"{raw}/archive")) >= 3
     flow.stream_totals(spark, raw=raw, analytics=analytics, once=True).awaitTermination()
-    assert [row[3:] for row in tuples(lake.daily_totals_table(spark, analytics).read())] == [(5, 50, 1)]
+    stored = lake.daily_totals_table(spark, analytics).read()
+    assert [row[3:] for row in tuples(stored)] == [(5, 50, 1)]
 
 
 @pytest.fixture
