@@ -9,7 +9,7 @@ decides only how evenly work is spread; results are exact whatever it contains.
 import math
 from collections import Counter
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,79 +31,76 @@ def slice_rows(spark: SparkSession, total_rows: int) -> int:
     return max(int(MIN_SLICE_ROWS.get(spark)), math.ceil(total_rows / slices))
 
 
-def _key_hash(keys: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(keys)})" if keys else "0L"
-
-
-def _position(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.expr(_key_hash(keys)).alias("_key"), *order)
-
-
 @dataclass(frozen=True)
 class HotKeys:
-    """The keys with more than `limit` rows, each cut into ranges of `order`. False if none."""
+    """The keys with more than `limit` rows, each cut into ranges of `order`. False if none.
+
+    `cuts` holds the key's hash and the position as JSON for every cut, in ascending order.
+    """
 
     keys: Sequence[str]
     order: Sequence[str]
     limit: int
-    cuts_per_key: Counter
-    cuts: Column | None = None
+    cuts: Sequence[tuple[int, str]] = ()
 
     @classmethod
     def find(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "HotKeys":
         """Count and sample `rows`, which should be cheap to read. No keys means one group."""
         total_rows = rows.count()
-        limit = slice_rows(rows.sparkSession, total_rows)
-        if total_rows <= limit:
-            return cls(keys, order, limit, Counter())
-        return cls._sample(rows, keys, order, limit)
+        uncut = cls(keys, order, slice_rows(rows.sparkSession, total_rows))
+        return uncut._cut(rows) if total_rows > uncut.limit else uncut
 
-    @classmethod
-    def _sample(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
-    ) -> "HotKeys":
-        step = min(SAMPLES_PER_SLICE, limit)
-        sample = rows.select(*keys, *order).sample(step / limit, seed=0)
-        positions = sample.select(_position(keys, order).alias("at"))
+    def reordered(self, rows: DataFrame, order: Sequence[str]) -> "HotKeys":
+        """The same keys cut along another order. Only their own rows are sampled."""
+        uncut = HotKeys(self.keys, order, self.limit)
+        return uncut._cut(rows.where(self.is_hot())) if self else uncut
+
+    def _cut(self, rows: DataFrame) -> "HotKeys":
+        step = min(SAMPLES_PER_SLICE, self.limit)
+        sample = rows.select(*self.keys, *self.order).sample(step / self.limit, seed=0)
         rank = F.row_number().over(Window.partitionBy("at._key").orderBy("at")) - 1
         found = (
-            positions.withColumn("rank", rank)
+            sample.select(self._position().alias("at"))
+            .withColumn("rank", rank)
             .where(f"rank > 0 and rank % {step} = 0")
-            .select("at._key", F.to_json("at", _EXACT_TIMES))
+            .select("at._key", "rank", F.to_json("at", _EXACT_TIMES))
             .collect()
         )
-        as_json = F.lit(f"[{','.join(cut for _, cut in found)}]")
-        array_type = f"array<{positions.schema['at'].dataType.simpleString()}>"
-        cuts = F.sort_array(F.from_json(as_json, array_type, _EXACT_TIMES))
-        return cls(keys, order, limit, Counter(key for key, _ in found), cuts)
+        return replace(self, cuts=[(key, position) for key, _, position in sorted(found)])
 
     def __bool__(self) -> bool:
-        return bool(self.cuts_per_key)
+        return bool(self.cuts)
 
-    def reordered(self, rows: DataFrame, order: Sequence[str]) -> "HotKeys":
-        """The same keys cut along another order. Only their own rows are sampled."""
-        if not self:
-            return HotKeys(self.keys, order, self.limit, Counter())
-        return self._sample(rows.where(self.is_hot()), self.keys, order, self.limit)
+    def _key_hash(self) -> str:
+        return f"xxhash64({', '.join(self.keys)})" if self.keys else "0L"
+
+    def _position(self) -> Column:
+        return F.struct(F.expr(self._key_hash()).alias("_key"), *self.order)
+
+    def _cuts_per_key(self) -> Counter:
+        return Counter(key for key, _ in self.cuts)
 
     def is_hot(self) -> Column:
         """True for the rows of hot keys. A key that shares a hash with one is just cut too."""
-        return F.expr(f"{_key_hash(self.keys)} in ({', '.join(map(str, self.cuts_per_key))})")
+        return F.expr(f"{self._key_hash()} in ({', '.join(map(str, self._cuts_per_key()))})")
 
     def slice_count(self) -> Column:
         """A number of slices that is enough for the row's key."""
-        return F.when(self.is_hot(), max(self.cuts_per_key.values()) + 1).otherwise(1)
+        return F.when(self.is_hot(), max(self._cuts_per_key().values()) + 1).otherwise(1)
 
     def with_slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, which never falls as `order` rises within a key, and is 0 unless it is hot.
 
-        It counts the cuts up to the row, by a binary search with one projection per halving.
+        It counts the cuts up to the row by binary search, finding one bit per projection.
         """
-        position = F.when(self.is_hot(), _position(self.keys, self.order))
+        position = F.when(self.is_hot(), self._position())
         rows = rows.withColumns({"_position": position, "_slice": F.lit(0)})
-        for bit in reversed(range(self.cuts_per_key.total().bit_length())):
-            reached = F.get(self.cuts, F.expr(f"_slice + {2**bit - 1}")) <= F.col("_position")
-            rows = rows.withColumn("_slice", F.when(reached, 2**bit).otherwise(0) + F.col("_slice"))
+        array_type = f"array<{rows.schema['_position'].dataType.simpleString()}>"
+        for bit in reversed(range(len(self.cuts).bit_length())):
+            midpoints = ",".join(cut for _, cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            level = F.from_json(F.lit(f"[{midpoints}]"), array_type, _EXACT_TIMES)
+            is_above = F.when(F.get(level, "_slice") <= F.col("_position"), 1).otherwise(0)
+            rows = rows.withColumn("_slice", 2 * F.col("_slice") + is_above)
         return rows.drop("_position")
 
 

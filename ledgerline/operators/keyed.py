@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.parallel import will_be_broadcast
+
 
 def _one_per_key(
     extreme: Callable[[Column], Column],
@@ -36,12 +38,15 @@ def last_per_key(
 
 
 def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` is between its least and greatest value in `other`.
+    """Before a join, narrow a large table to the range that `column` has in `other`.
 
-    The bounds reach the scan, so a lookup of recent keys skips the files of older ones.
+    The bounds reach the scan as constants, so a lookup of recent keys skips the files of older
+    ones. A table small enough to broadcast is not worth the extra job and comes back whole.
     """
-    least, greatest = (other.select(bound(column)).scalar() for bound in (F.min, F.max))
-    return rows.where(F.col(column).between(least, greatest))
+    if will_be_broadcast(rows):
+        return rows
+    bounds = other.select(F.min(column), F.max(column)).toArrow()
+    return rows.where(F.col(column).between(*[bound[0].as_py() for bound in bounds.columns]))
 
 
 def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -7,7 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.text import first_reason
 from ledgerline.functions.utc import plus_seconds
 from ledgerline.models.fraud import MessageScorer
-from ledgerline.operators.messages import triage_messages, valid_messages
+from ledgerline.operators.keyed import first_per_key
+from ledgerline.operators.messages import TOPIC_ORDER, triage_messages, valid_messages
 from ledgerline.operators.topic_log import FLUSH_SECONDS, RECORD_KEY
 from ledgerline.schemas import TOPIC_RECORD, TRANSACTION
 from ledgerline.scratch import staged
@@ -74,7 +75,7 @@ def stream_scores(
     def score(records: DataFrame, batch_no: int) -> None:
         decoded = valid_messages(records.drop("record_key"), "record_value", MessageScorer.FIELDS)
         is_recent = F.col("created_at") >= scorer.cutoff
-        with staged(decoded) as messages:
+        with staged(first_per_key(decoded, ["id"], TOPIC_ORDER)) as messages:
             scored, older = scorer.score(messages.where(is_recent)), messages.where(~is_recent)
             scores.absorb(scored.unionByName(older, allowMissingColumns=True), batch_no)
 

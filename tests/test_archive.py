@@ -52,7 +52,7 @@ def test_batches_hold_at_most_100_records_and_are_named_by_their_flush_time(spar
     assert max(lines_per_file.values()) <= 100
 
 
-def test_each_record_is_archived_once_across_stops_reruns_and_filled_gaps(spark, tmp_path):
+def test_a_record_is_archived_once_across_stops_reruns_and_gaps(spark, tmp_path, tiny_slices):
     target = archive.Archive(spark, str(tmp_path))
     target.append(topic_records(spark, [0, 63, 63, 64, 200]), manifest_seconds=30)
     with stopping_at(Table, "replace", call_no=2):

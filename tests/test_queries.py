@@ -2,8 +2,10 @@
 
 import pytest
 
+from ledgerline.operators.keyed import with_keys_of
 from ledgerline.plans.catalog import QUERIES
 from ledgerline.plans.expected import expected_sql
+from ledgerline.sources.datasets import load
 from tests.support import assert_same, expected
 
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -41,6 +43,17 @@ def test_filters_and_projections_reach_the_scan(
     assert unread_column not in plan
 
 
+@pytest.mark.parametrize("key", ["id", "created_at", "account_id"])
+def test_a_lookup_pushes_its_range_of_keys_to_the_scan(spark, small_data, capsys, tiny_slices, key):
+    table = load(spark, small_data, "bank_transactions")
+    wanted = table.where("transaction_type = 'transfer' and amount > 1000")
+    found = with_keys_of(table, wanted, [key])
+    plan = plan_of(found, capsys)
+    assert f"GreaterThanOrEqual({key}," in plan
+    assert "Subquery" not in plan
+    assert_same(found, table.join(wanted, key, "left_semi"))
+
+
 def test_a_filter_on_verdicts_does_not_parse_a_body_again(spark, small_data, capsys):
     verdicts = QUERIES["validate_requests"](spark, small_data)
     accepted = verdicts.where("reason is null and amount > 0")

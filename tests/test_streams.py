@@ -104,7 +104,9 @@ def test_summaries_take_back_what_a_replaced_copy_added(spark, tmp_path, job, ta
     assert_same(table(spark, output).read(), wanted)
 
 
-def test_a_late_transaction_merges_bursts_and_its_replacement_splits_them(spark, tmp_path):
+def test_a_late_transaction_merges_bursts_and_its_replacement_splits_them(
+    spark, tmp_path, tiny_slices
+):
     output = str(tmp_path / "out")
 
     def alerts_after(sent_at: int, minutes_by_id: dict[int, int]) -> list[tuple]:
@@ -134,7 +136,7 @@ def test_either_side_of_a_delivery_may_come_first(spark, small_data, tmp_path):
     assert_same(stored, expected(small_data, "stream_topic_archive_match"))
 
 
-def test_denials_count_once_even_if_delivered_late_or_twice(spark, sample_data, tmp_path):
+def test_denials_count_once_if_delivered_late_or_twice(spark, sample_data, tmp_path, tiny_slices):
     output, logs = str(tmp_path / "out"), table_path(tmp_path, "access_log_lines")
     parts = [("access_log_lines", part) for part in shuffled_parts(sample_data, "access_log_lines")]
     run_in_parts(
