@@ -41,6 +41,7 @@ MANIFEST = {
 _ARCHIVED_OFFSETS = {"partition_no": "bigint", "word": "bigint", "bits": "bigint", "dt": "date"}
 _WORD_KEY = ["partition_no", "word"]
 
+_FILES_PER_TASK = 20
 _LINE_FILE_OPTIONS = {
     "partitionOverwriteMode": "static",
     # On a mounted disk, Hadoop would otherwise pair each small file with a checksum file.
@@ -105,7 +106,7 @@ class Archive:
 
     def _write_lines(self, records: DataFrame, count: int, batch_no: int) -> None:
         # The cost is in making files, so tasks get equal ranges of lines however small those are.
-        tasks = min(parallelism(self.spark), math.ceil(count / self.batch_size))
+        tasks = min(parallelism(self.spark), math.ceil(count / self.batch_size / _FILES_PER_TASK))
         in_order = ["dt", "record_ts", *RECORD_KEY]
         lines = (
             records.repartitionByRange(tasks, *in_order)

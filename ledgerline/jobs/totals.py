@@ -1,7 +1,7 @@
 """The ETL that keeps daily transaction totals: in full, incrementally, or through a database."""
 
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline import files
 from ledgerline.jobs.archive import archive_topic, quarantine_lines
 from ledgerline.jobs.ingest import ingest_requests
-from ledgerline.operators.keyed import first_per_key, without_keys_of
+from ledgerline.operators.keyed import days_of, first_per_key, on_days, without_keys_of
 from ledgerline.operators.messages import ARCHIVE_ORDER, triage_messages
 from ledgerline.operators.totals import TOTALS_FIELDS, daily_totals, with_day
 from ledgerline.schemas import ARCHIVE_LINE, DAILY_TOTALS, TRANSACTION, pick
@@ -34,10 +34,6 @@ def _first_copies(messages: DataFrame) -> DataFrame:
     return first_per_key(messages, ["id"], ARCHIVE_ORDER)
 
 
-def _days_of(rows: DataFrame | None) -> set[date]:
-    return set() if rows is None else {day for (day,) in rows.select("dt").distinct().collect()}
-
-
 def totals_from_archive(spark: SparkSession, *, raw: str, analytics: str) -> None:
     """Compute daily totals from the whole archive, replacing the days that it covers."""
     with staged(_triage_for_totals(read_archive(spark, raw))) as triaged:
@@ -81,14 +77,15 @@ class IncrementalTotals:
 
     def _recompute_touched_days(self, batch_no: int) -> None:
         table = self.transactions()
-        gaining = _days_of(table.added_by(batch_no))
-        losing = _days_of(table.removed_by_last_batch())
+        gaining = days_of(table.added_by(batch_no))
+        removed = table.removed_by_last_batch()
+        losing = set() if removed is None else days_of(removed)
         if gaining or losing:
             totals = lake.daily_totals_table(self.spark, self.analytics)
-            transactions = table.read().where(F.col("dt").isin(gaining | losing))
+            transactions = on_days(table.read(), gaining | losing)
             totals.replace(daily_totals(transactions))
             if losing - gaining:
-                totals.clear_days(losing - _days_of(transactions))
+                totals.clear_days(losing - days_of(transactions))
         files.touch(self.spark, self._done_marker(batch_no))
 
     def _done_marker(self, batch_no: int) -> str:

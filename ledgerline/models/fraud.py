@@ -1,5 +1,6 @@
 """Supervised fraud models: one with account history for tables, one for single messages."""
 
+import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -14,12 +15,14 @@ from ledgerline.operators.accounts import WALLET
 from ledgerline.operators.hot_keys import skew_join
 from ledgerline.operators.keyed import last_per_key
 from ledgerline.operators.ordered import running_sum, scan_groups
+from ledgerline.operators.parallel import parallelism
 from ledgerline.operators.requests import default_currency
 from ledgerline.operators.time_windows import Latest, Sum, before, with_time_windows
 from ledgerline.scratch import materialize, staged
 from ledgerline.sources.tables import Table
 
 _FOREST = {"numTrees": 24, "maxDepth": 8, "minInstancesPerNode": 3, "seed": 1}
+_EXAMPLES_PER_TASK = 20_000
 _MODEL_CARD = {"cutoff": "timestamp", "examples": "bigint", "frauds": "bigint"}
 _HABIT = {
     "account_id": "string",
@@ -84,6 +87,14 @@ def with_history_features(transactions: DataFrame) -> DataFrame:
     return described.select("id", "created_at", features)
 
 
+def _fit_forest(examples: DataFrame, count: int) -> RandomForestClassificationModel:
+    # Bagging follows the order of rows, so a fixed order makes training reproducible.
+    tasks = min(math.ceil(count / _EXAMPLES_PER_TASK), parallelism(examples.sparkSession))
+    in_order = examples.repartition(tasks, "id").sortWithinPartitions("id")
+    vectors = in_order.withColumn("features", array_to_vector("features"))
+    return RandomForestClassifier(**_FOREST).fit(vectors)
+
+
 @dataclass(frozen=True)
 class FraudModel:
     """A random forest over `features`; just the base rate if the examples were all of one class."""
@@ -97,15 +108,13 @@ class FraudModel:
         """Fit on what was created and labelled before `cutoff`, and save the model at `path`."""
         earlier = described.where(F.col("created_at") < cutoff)
         labelled = earlier.join(latest_labels(verdicts, cutoff), "id")
-        with staged(labelled.selectExpr("features", "double(is_fraud) as label")) as examples:
+        with staged(labelled.selectExpr("id", "features", "double(is_fraud) as label")) as examples:
             card = Table(described.sparkSession, f"{path}/card", _MODEL_CARD)
             counts = examples.selectExpr("count(*) as examples", "count_if(label = 1) as frauds")
             card.replace(counts.withColumn("cutoff", F.lit(cutoff)))
             _, total, frauds = card.read().first()
             if 0 < frauds < total:
-                vectors = examples.withColumn("features", array_to_vector("features"))
-                forest = RandomForestClassifier(**_FOREST).fit(vectors)
-                forest.write().overwrite().save(f"{path}/forest")
+                _fit_forest(examples, total).write().overwrite().save(f"{path}/forest")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":

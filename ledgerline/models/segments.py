@@ -12,7 +12,10 @@ _SHARES = [f"{kind}_share" for kind in TRANSACTION_TYPES]
 
 
 def segment_accounts(transactions: DataFrame, segments: int = 4) -> DataFrame:
-    """Cluster accounts by k-means on their standardised log count and shares of each type."""
+    """Cluster accounts by k-means on their standardised log count and shares of each type.
+
+    Segments are numbered from the least active to the most, so numbers keep their meaning.
+    """
     shares = [F.avg(is_type(k).cast("double")).alias(n) for k, n in zip(TRANSACTION_TYPES, _SHARES)]
     accounts = materialize(
         transactions.groupBy("account_id").agg(F.count("*").alias("txn_count"), *shares)
@@ -25,5 +28,8 @@ def segment_accounts(transactions: DataFrame, segments: int = 4) -> DataFrame:
     features = array_to_vector(F.array(*scaled)).alias("features")
     # Very many accounts share a point, so the model is fitted on distinct points with weights.
     points = accounts.groupBy("txn_count", *_SHARES).count().select(features, "count")
-    model = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=1).fit(points)
-    return model.transform(accounts.select("*", features)).drop("features")
+    model = KMeans(k=segments, weightCol="count", seed=1).fit(points)
+    centres = [tuple(centre) for centre in model.clusterCenters()]
+    segment = F.lit([sorted(centres).index(centre) for centre in centres])[F.col("prediction")]
+    clustered = model.transform(accounts.select("*", features))
+    return clustered.select(*accounts.columns, segment.alias("segment"))

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.utc import EXACT_JSON_TIMES
 from ledgerline.operators.parallel import parallelism, will_be_broadcast
 from ledgerline.settings import MIN_SLICE_ROWS
 
@@ -22,8 +23,6 @@ MAX_SLICES = 16_384
 SAMPLES_PER_SLICE = 32
 SLICES_PER_PARTITION = 4
 
-_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-
 
 def slice_rows(spark: SparkSession, total_rows: int) -> int:
     """How many of a table's rows one group may bring to a task."""
@@ -63,7 +62,7 @@ class HotKeys:
             sample.select(self._position().alias("at"))
             .withColumn("rank", rank)
             .where(f"rank > 0 and rank % {step} = 0")
-            .select("at._key", "rank", F.to_json("at", _EXACT_TIMES))
+            .select("at._key", "rank", F.to_json("at", EXACT_JSON_TIMES))
             .collect()
         )
         return replace(self, cuts=[(key, position) for key, _, position in sorted(found)])
@@ -98,7 +97,7 @@ class HotKeys:
         array_type = f"array<{rows.schema['_position'].dataType.simpleString()}>"
         for bit in reversed(range(len(self.cuts).bit_length())):
             midpoints = ",".join(cut for _, cut in self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
-            level = F.from_json(F.lit(f"[{midpoints}]"), array_type, _EXACT_TIMES)
+            level = F.from_json(F.lit(f"[{midpoints}]"), array_type, EXACT_JSON_TIMES)
             is_above = F.when(F.get(level, "_slice") <= F.col("_position"), 1).otherwise(0)
             rows = rows.withColumn("_slice", 2 * F.col("_slice") + is_above)
         return rows.drop("_position")

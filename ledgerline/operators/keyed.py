@@ -1,10 +1,12 @@
 """Picking and matching rows by key."""
 
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.functions.utc import EXACT_JSON_TIMES
 from ledgerline.operators.parallel import will_be_broadcast
 
 
@@ -45,8 +47,22 @@ def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     """
     if will_be_broadcast(rows):
         return rows
-    bounds = other.select(F.min(column), F.max(column)).toArrow()
-    return rows.where(F.col(column).between(*[bound[0].as_py() for bound in bounds.columns]))
+    # As JSON the bounds stay exact; Python's dates and times would shift with calendar and zone.
+    bounds = other.select(F.array(F.min(column), F.max(column)).alias("ends"))
+    (as_json,) = bounds.select(F.to_json("ends", EXACT_JSON_TIMES)).first()
+    ends = F.from_json(F.lit(as_json), bounds.schema["ends"].dataType, EXACT_JSON_TIMES)
+    return rows.where(F.col(column).between(ends[0], ends[1]))
+
+
+def days_of(rows: DataFrame, column: str = "dt") -> set[date]:
+    """The distinct days in a date column, which the calendar keeps few enough to collect."""
+    return {day for (day,) in rows.select(column).dropna().distinct().collect()}
+
+
+def on_days(rows: DataFrame, days: set[date], column: str = "dt") -> DataFrame:
+    """The rows of the given days, by a filter that prunes partitions and row groups."""
+    listed = ", ".join(f"date '{day}'" for day in sorted(days))
+    return rows.where(f"{column} in ({listed or 'null'})")
 
 
 def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

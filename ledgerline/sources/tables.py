@@ -7,18 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerline import files
+from ledgerline.functions.utc import EXACT_JSON_TIMES
 from ledgerline.operators.keyed import within_range, without_keys_of
 from ledgerline.schemas import Schema, conform, ddl, no_rows
 
 # With these options a JSON table reads back exactly as it was written.
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {
-        "ignoreNullFields": "false",
-        "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-        "timeZone": "UTC",
-        "mode": "FAILFAST",
-    },
+    "json": {**EXACT_JSON_TIMES, "ignoreNullFields": "false", "mode": "FAILFAST"},
 }
 
 
