@@ -14,9 +14,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to `folder` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, location = locate(spark, path)
+    system.mkdirs(location)
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -29,17 +29,12 @@ def batch_folder(path: str, batch_no: int) -> str:
     return f"{path}/batch={batch_no}"
 
 
-def complete_batches(spark: SparkSession, path: str) -> int:
-    """The number of finished `batch=N` folders under `path`, which count up from 0.
-
-    Batches are written one after another, so only the last folder can be unfinished.
-    """
+def last_batch(spark: SparkSession, path: str) -> int:
+    """The greatest N among the `batch=N` folders under `path`, which count up from 0; else -1."""
     system, pattern = locate(spark, f"{path}/batch=*")
-    last = len(system.globStatus(pattern) or ()) - 1
+    count = len(system.globStatus(pattern) or ())
     # A stop in the middle of a rewrite can leave one older folder missing until the replay.
-    if exists(spark, batch_folder(path, last + 1)):
-        last += 1
-    return last + 1 if last < 0 or is_complete(spark, batch_folder(path, last)) else last
+    return count if exists(spark, batch_folder(path, count)) else count - 1
 
 
 def as_pattern(path: str) -> str:

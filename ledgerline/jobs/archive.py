@@ -1,147 +1,19 @@
 """The consumer, which copies the topic into the JSON archive, and the jobs that tend it."""
 
-import math
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline import files
-from ledgerline.functions.utc import utc_day
-from ledgerline.operators.keyed import first_per_key, within_range, without_keys_of
+from ledgerline.operators.keyed import first_per_key, without_keys_of
 from ledgerline.operators.messages import ARCHIVE_ORDER, archived_transactions, triage_messages
-from ledgerline.operators.parallel import parallelism
-from ledgerline.operators.topic_log import (
-    BATCH_SIZE,
-    FLUSH_SECONDS,
-    RECORD_KEY,
-    assign_flush_batches,
-    batch_manifest,
-)
+from ledgerline.operators.topic_log import BATCH_SIZE, FLUSH_SECONDS
 from ledgerline.operators.totals import with_day
-from ledgerline.schemas import ARCHIVE_LINE, TRANSACTION, Schema, no_rows
+from ledgerline.schemas import ARCHIVE_LINE, TRANSACTION
 from ledgerline.scratch import staged
 from ledgerline.sources import lake
-from ledgerline.sources.inputs import ARCHIVE_FOLDER, read_archive
-from ledgerline.sources.tables import Table
+from ledgerline.sources.archive import Archive
+from ledgerline.sources.inputs import read_archive
 from ledgerline.sources.topic import DEFAULT_TOPIC, open_topic
 
-MANIFEST = {
-    "partition_no": "bigint",
-    "flush_at": "timestamp",
-    "chunk": "int",
-    "file_name": "string",
-    "record_count": "bigint",
-    "first_offset": "bigint",
-    "last_offset": "bigint",
-    "payload_bytes": "bigint",
-}
-
-# Archived offsets are remembered as a bitmap: one row per 64 consecutive offsets of a partition.
-_ARCHIVED_OFFSETS = {"partition_no": "bigint", "word": "bigint", "bits": "bigint", "dt": "date"}
-_WORD_KEY = ["partition_no", "word"]
-
-_FILES_PER_TASK = 20
-_LINE_FILE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    # On a mounted disk, Hadoop would otherwise pair each small file with a checksum file.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-
-
-@dataclass(frozen=True)
-class Archive:
-    """Writes each topic record once under `<raw>/archive/batch=N/dt=.../`.
-
-    A write counts as done when its offsets are stored. Until then a new attempt takes the same
-    number and replaces the files, and afterwards its records are skipped, in whatever order and
-    however late they are delivered again.
-    """
-
-    spark: SparkSession
-    raw: str
-    batch_size: int = BATCH_SIZE
-
-    def manifest(self) -> Table:
-        return Table(self.spark, f"{self.raw}/archive_manifest", MANIFEST)
-
-    def lines(self) -> DataFrame:
-        """The archived lines with the day that they are filed under and their file."""
-        if files.exists(self.spark, f"{self.raw}/{ARCHIVE_FOLDER}"):
-            lines = read_archive(self.spark, self.raw)
-        else:
-            lines = no_rows(self.spark, ARCHIVE_LINE)
-        day = F.expr("date(left(substring_index(object_key, '/dt=', -1), 10))")
-        return lines.select(day.alias("dt"), "line", F.col("object_key").alias("file_name"))
-
-    def append(self, records: DataFrame, manifest_seconds: int | None = None) -> None:
-        """Archive the new records. With `manifest_seconds`, list their batches in the manifest."""
-        offsets = Table(self.spark, f"{self.raw}/archive_offsets", _ARCHIVED_OFFSETS)
-        batch_no = files.complete_batches(self.spark, offsets.path)
-        unique = (
-            records.where("record_value != ''")
-            .select(*RECORD_KEY, "record_ts", "record_value")
-            .distinct()
-            .withColumns(
-                {
-                    "dt": utc_day("record_ts"),
-                    "word": F.expr("record_offset >> 6"),
-                    "bit": F.expr("shiftleft(1L, int(record_offset & 63))"),
-                    "size_bytes": F.octet_length("record_value"),
-                }
-            )
-        )
-        if batch_no:
-            unique = _not_yet_archived(unique, _before(offsets, batch_no))
-        with staged(unique) as new:
-            count = new.count()
-            if not count:
-                return
-            self._write_lines(new, count, batch_no)
-            if manifest_seconds:
-                self._write_manifest(new, batch_no, manifest_seconds)
-            bitmaps = new.groupBy(*_WORD_KEY, "dt").agg(F.bit_or("bit").alias("bits"))
-            _batch_of(offsets, batch_no).replace(bitmaps)
-
-    def _write_lines(self, records: DataFrame, count: int, batch_no: int) -> None:
-        # The cost is in making files, so tasks get equal ranges of lines however small those are.
-        tasks = min(parallelism(self.spark), math.ceil(count / self.batch_size / _FILES_PER_TASK))
-        in_order = ["dt", "record_ts", *RECORD_KEY]
-        lines = (
-            records.repartitionByRange(tasks, *in_order)
-            .sortWithinPartitions(*in_order)
-            .select("dt", F.regexp_replace("record_value", r"[\r\n]", " "))
-        )
-        writer = lines.write.partitionBy("dt").options(**_LINE_FILE_OPTIONS)
-        folder = files.batch_folder(f"{self.raw}/{ARCHIVE_FOLDER}", batch_no)
-        writer.option("maxRecordsPerFile", self.batch_size).mode("overwrite").text(folder)
-
-    def _write_manifest(self, records: DataFrame, batch_no: int, seconds: int) -> None:
-        batches = batch_manifest(assign_flush_batches(records, self.batch_size, seconds))
-        if batch_no:
-            # A period that an earlier run began goes on with its next chunk number.
-            period = ["partition_no", "flush_at"]
-            listed = _before(self.manifest(), batch_no).groupBy(*period).count()
-            batches = batches.join(listed, period, "left")
-            batches = batches.withColumn("chunk", F.col("chunk") + F.zeroifnull("count"))
-        _batch_of(self.manifest(), batch_no).replace(batches)
-
-
-def _batch_of(table: Table, batch_no: int) -> Table:
-    return Table(table.spark, files.batch_folder(table.path, batch_no), table.schema)
-
-
-def _before(table: Table, batch_no: int) -> DataFrame:
-    numbered: Schema = {**table.schema, "batch": "int"}
-    return Table(table.spark, table.path, numbered).read().where(F.col("batch") < batch_no)
-
-
-def _not_yet_archived(records: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    of_these_days = within_range(bitmaps, records, "dt")
-    archived = of_these_days.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
-    return records.join(archived, _WORD_KEY, "left").where("(zeroifnull(bits) & bit) = 0")
-
 
 def archive_topic(
     spark: SparkSession,

@@ -15,9 +15,10 @@ from ledgerline.operators.totals import TOTALS_FIELDS, daily_totals, with_day
 from ledgerline.schemas import ARCHIVE_LINE, DAILY_TOTALS, TRANSACTION, pick
 from ledgerline.scratch import staged
 from ledgerline.sources import lake
+from ledgerline.sources.archive import Archive
 from ledgerline.sources.batch_table import BatchTable
 from ledgerline.sources.database import Database
-from ledgerline.sources.inputs import ARCHIVE_FOLDER, read_archive, read_parquet
+from ledgerline.sources.inputs import read_archive, read_parquet
 from ledgerline.sources.topic import DEFAULT_TOPIC
 
 # The longest VARCHAR that the embedded database has, so that no text is cut on its way through.
@@ -69,7 +70,7 @@ class IncrementalTotals:
     def absorb_next(self, lines: DataFrame) -> None:
         """`absorb` for scheduled runs, which have no stream to number and replay their batches."""
         table = self.transactions()
-        last = table.batch_count() - 1
+        last = table.batches.batch_count() - 1
         if last >= 0 and not files.exists(self.spark, self._done_marker(last)):
             table.finish(last)
             self._recompute_touched_days(last)
@@ -89,7 +90,7 @@ class IncrementalTotals:
         files.touch(self.spark, self._done_marker(batch_no))
 
     def _done_marker(self, batch_no: int) -> str:
-        return f"{files.batch_folder(self.transactions().path, batch_no)}/_TOTALLED"
+        return f"{self.transactions().batches.batch(batch_no).path}/_TOTALLED"
 
 
 def refresh_totals(
@@ -153,5 +154,5 @@ def requests_to_totals(
     """
     ingest_requests(spark, requests=requests, table=table, broker=broker, raw=raw, topic=topic)
     archive_topic(spark, broker=broker, raw=raw, topic=topic)
-    if files.exists(spark, f"{raw}/{ARCHIVE_FOLDER}"):
+    if Archive(spark, raw).exists():
         totals_from_archive(spark, raw=raw, analytics=analytics)

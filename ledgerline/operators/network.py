@@ -11,6 +11,8 @@ from ledgerline.scratch import materialize
 
 # Contraction goes on until so few edges are left that one task merges them in under a second.
 RESIDUAL_EDGES = 100_000
+# Steps in one plan share the shuffled links. After this many the lineage is cut.
+STEPS_PER_PLAN = 10
 
 
 def links(typed: DataFrame) -> DataFrame:
@@ -120,8 +122,9 @@ def chargeback_risk(typed: DataFrame, steps: int = 10, damping: float = 0.85) ->
     state = edges.groupBy("merchant_id").agg(
         weight, base[side].alias("risk"), ((1 - damping) * base[side]).alias("next_risk")
     )
-    for _ in range(steps - 1):
+    for step in range(1, steps):
         state, side, other = push(state, side, other), other, side
-    state = materialize(state)
+        if step % STEPS_PER_PLAN == 0 or step == steps - 1:
+            state = materialize(state)
     last_side = _as_nodes(state, side, F.col("next_risk").alias("risk"))
     return last_side.union(_as_nodes(push(state, side, other), other, "risk"))

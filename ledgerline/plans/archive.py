@@ -12,6 +12,7 @@ from ledgerline.plans.ingestion import copy_transaction_table
 from ledgerline.plans.topic import RETENTION_AS_OF
 from ledgerline.scratch import new_folder
 from ledgerline.sources import lake
+from ledgerline.sources.archive import Archive
 from ledgerline.sources.datasets import load, table_path, topic_location
 from ledgerline.streaming.flow import stream_consumer
 from ledgerline.streaming.transactions import deliveries, stream_deliveries
@@ -21,14 +22,14 @@ def stream_archive_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the consumer as a stream and return the archive's lines with their day and file."""
     raw = new_folder(spark, "raw")
     stream_consumer(spark, **topic_location(data_dir), raw=raw, once=True).awaitTermination()
-    return archive.Archive(spark, raw).lines()
+    return Archive(spark, raw).lines()
 
 
 def archive_topic_with_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the topic's backlog and return the manifest of its batches."""
     raw = new_folder(spark, "raw")
     archive.archive_topic(spark, **topic_location(data_dir), raw=raw)
-    return archive.Archive(spark, raw).manifest().read()
+    return Archive(spark, raw).manifest().read()
 
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from ledgerline import files
 from ledgerline.operators.keyed import with_keys_of, without_keys_of
 from ledgerline.schemas import Schema, conform, no_rows
 from ledgerline.scratch import staged
-from ledgerline.sources.tables import Table
+from ledgerline.sources.tables import NumberedTable, Table
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -29,15 +29,16 @@ class BatchTable:
     schema: Schema
     keys: Sequence[str]
 
-    def batch_count(self) -> int:
-        return files.complete_batches(self.spark, self.path)
+    @property
+    def batches(self) -> NumberedTable:
+        return NumberedTable(self.spark, self.path, self.schema)
 
     def read(self) -> DataFrame:
-        return Table(self.spark, self.path, self.schema).read()
+        return self.batches.read()
 
     def added_by(self, batch_no: int) -> DataFrame:
         """The rows that the latest batch added."""
-        return self._folder(batch_no).read()
+        return self.batches.batch(batch_no).read()
 
     def removed_by_last_batch(self) -> DataFrame | None:
         """The rows that the latest batch replaced or removed; None if there were none."""
@@ -60,13 +61,13 @@ class BatchTable:
 
     def revise(self, batch_no: int, affected: Transform, rebuild: Transform) -> None:
         """Replace `affected(stored rows)` by `rebuild(those rows)`, as batch `batch_no`."""
-        finished = self.batch_count()
+        finished = self.batches.batch_count()
         if batch_no not in (finished - 1, finished):
             raise ValueError(
                 f"{self.path} holds {finished} batches, so batch {batch_no} is not its stream's."
             )
         if batch_no == finished == 0:
-            self._folder(0).replace(rebuild(no_rows(self.spark, self.schema)))
+            self.batches.batch(0).replace(rebuild(no_rows(self.spark, self.schema)))
         elif batch_no == finished:
             self._record_change(batch_no, affected, rebuild)
         self.finish(batch_no)
@@ -76,13 +77,13 @@ class BatchTable:
             whole = F.struct(*self.schema).alias("_row")
             return rows.select("*", whole).join(others.select(whole), "_row", "left_anti")
 
-        stored = self._with_batch(self.path).read().where(F.col("batch") < batch_no)
+        stored = self.batches.read_before(batch_no)
         with (
             staged(affected(stored)) as old,
             staged(conform(rebuild(old.drop("batch")), self.schema)) as new,
         ):
             self._journal("removed").replace(differing(old, new))
-            self._folder(batch_no).replace(differing(new, old))
+            self.batches.batch(batch_no).replace(differing(new, old))
 
     def finish(self, batch_no: int) -> None:
         """Drop the rows that the latest batch replaced from their older folders."""
@@ -93,23 +94,17 @@ class BatchTable:
         survivors = self._journal("survivors")
         saved = f"{survivors.path}/_of_batch_{batch_no}"
         if not files.exists(self.spark, saved):
-            stored = self._with_batch(self.path).read().where(F.col("batch").isin(losing))
+            stored = self.batches.read_before(batch_no).where(F.col("batch").isin(losing))
             survivors.replace(without_keys_of(stored, removed, self.keys))
             files.touch(self.spark, saved)
         kept = survivors.read()
         writer = kept.hint("rebalance", "batch").write.partitionBy("batch").mode("overwrite")
         writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for emptied in losing - _batches_of(kept):
-            self._folder(emptied).replace(no_rows(self.spark, self.schema))
-
-    def _folder(self, batch_no: int) -> Table:
-        return Table(self.spark, files.batch_folder(self.path, batch_no), self.schema)
-
-    def _with_batch(self, path: str) -> Table:
-        return Table(self.spark, path, {**self.schema, "batch": "int"})
+            self.batches.batch(emptied).replace(no_rows(self.spark, self.schema))
 
     def _journal(self, name: str) -> Table:
-        return self._with_batch(f"{self.path}/_journal/{name}")
+        return Table(self.spark, f"{self.path}/_journal/{name}", {**self.schema, "batch": "int"})
 
 
 def _batches_of(rows: DataFrame) -> set[int]:

@@ -45,6 +45,8 @@ def _array_items(content: Column) -> Column:
 def _file_entries(spark: SparkSession, folder: str, stream: bool, split=_text_lines) -> DataFrame:
     """Numbered entries of many small files. Each file is read whole, to number them in order."""
     options = {"wholetext": "true", "recursiveFileLookup": "true"}
+    # A consumer that stopped replaces its last files, and a stream then finds the new ones.
+    options["ignoreMissingFiles"] = str(stream)
     contents = _scan(spark, folder, "text", {"value": "string"}, stream, **options)
     return contents.select("_metadata", F.posexplode(split(F.col("value")))).selectExpr(
         "_metadata.file_path as object_key",

@@ -16,6 +16,8 @@ _FORMAT_OPTIONS = {
     "parquet": {},
     "json": {**EXACT_JSON_TIMES, "ignoreNullFields": "false", "mode": "FAILFAST"},
 }
+# Clusters often switch this marker off, but it is how a finished batch is recognised.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,25 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         writer = conform(rows, self.schema).write.format(self.file_format)
-        return writer.options(**_FORMAT_OPTIONS[self.file_format])
+        return writer.options(**_FORMAT_OPTIONS[self.file_format], **_MARK_SUCCESS)
+
+
+class NumberedTable(Table):
+    """A table that is written as `batch=N` folders, one after another."""
+
+    def batch(self, batch_no: int) -> Table:
+        return Table(self.spark, files.batch_folder(self.path, batch_no), self.schema)
+
+    def batch_count(self) -> int:
+        """The number of finished batches. Only the last folder can be unfinished."""
+        last = files.last_batch(self.spark, self.path)
+        is_finished = last < 0 or files.exists(self.spark, f"{self.batch(last).path}/_SUCCESS")
+        return last + 1 if is_finished else last
+
+    def read_before(self, batch_no: int) -> DataFrame:
+        """The rows of earlier batches, each with its `batch`."""
+        numbered = Table(self.spark, self.path, {**self.schema, "batch": "int"})
+        return numbered.read().where(f"batch < {batch_no}")
 
 
 class DailyTable(Table):

@@ -3,10 +3,10 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.jobs.archive import Archive
 from ledgerline.jobs.ingest import Producer
 from ledgerline.jobs.totals import IncrementalTotals
 from ledgerline.operators.topic_log import BATCH_SIZE, FLUSH_SECONDS
+from ledgerline.sources.archive import Archive
 from ledgerline.sources.inputs import read_archive, read_requests
 from ledgerline.sources.topic import DEFAULT_TOPIC, open_topic
 from ledgerline.streaming.runner import start

@@ -9,10 +9,11 @@ from ledgerline.settings import MIN_SLICE_ROWS
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session in a zone with daylight saving and an odd offset, to expose any reliance on UTC."""
+    """A session with an odd time zone and no success markers, to expose reliance on defaults."""
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
+        "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
         "spark.driver.memory": "4g",
     }
     session = build_session("local[*]", config)

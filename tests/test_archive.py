@@ -5,11 +5,14 @@ from collections import Counter
 from datetime import UTC, datetime
 from decimal import Decimal
 
+import pytest
+
 from ledgerline.jobs import archive
 from ledgerline.operators.messages import valid_messages
 from ledgerline.operators.reconcile import compare_with_archive
 from ledgerline.schemas import ARCHIVE_LINE, TOPIC_RECORD, TRANSACTION
 from ledgerline.sources import lake
+from ledgerline.sources.archive import Archive
 from ledgerline.sources.inputs import read_archive
 from ledgerline.sources.tables import Table
 from tests.support import (
@@ -35,7 +38,7 @@ def write_archive_file(raw, name: str, text: str) -> None:
 
 
 def test_batches_hold_at_most_100_records_and_are_named_by_their_flush_time(spark, tmp_path):
-    target = archive.Archive(spark, str(tmp_path))
+    target = Archive(spark, str(tmp_path))
     backlog = topic_records(spark, range(250), datetime(2024, 7, 21, 12, 34, 56, tzinfo=UTC)).union(
         topic_records(spark, [250], datetime(2024, 7, 21, 12, 35, tzinfo=UTC))
     )
@@ -53,7 +56,7 @@ def test_batches_hold_at_most_100_records_and_are_named_by_their_flush_time(spar
 
 
 def test_a_record_is_archived_once_across_stops_reruns_and_gaps(spark, tmp_path, tiny_slices):
-    target = archive.Archive(spark, str(tmp_path))
+    target = Archive(spark, str(tmp_path))
     target.append(topic_records(spark, [0, 63, 63, 64, 200]), manifest_seconds=30)
     with stopping_at(Table, "replace", call_no=2):
         target.append(topic_records(spark, [300], at(days=1)), manifest_seconds=30)
@@ -68,6 +71,12 @@ def test_a_record_is_archived_once_across_stops_reruns_and_gaps(spark, tmp_path,
     assert [row[1:] for row in tuples(manifest)] == [(0, 4), (1, 2), (0, 1)]
 
 
+def test_an_archive_that_lost_its_offsets_is_not_written_over(spark, tmp_path):
+    (tmp_path / "archive" / "batch=0").mkdir(parents=True)
+    with pytest.raises(ValueError, match="archive_offsets is gone"):
+        Archive(spark, str(tmp_path)).append(topic_records(spark, [0]))
+
+
 def test_archive_files_are_read_as_numbered_lines_or_as_arrays(spark, tmp_path):
     write_archive_file(tmp_path, "lines.json", f"{message(1)}\r\n\n{message(2)}\n")
     items = [json.loads(message(n)) for n in (3, 4)]

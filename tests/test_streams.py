@@ -6,11 +6,11 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from ledgerline.jobs.archive import Archive
 from ledgerline.operators.messages import valid_messages
 from ledgerline.schemas import TRANSACTION
 from ledgerline.settings import MAX_BATCH_BYTES
 from ledgerline.sources import lake
+from ledgerline.sources.archive import Archive
 from ledgerline.sources.datasets import load, table_path, topic_location
 from ledgerline.sources.topic import open_topic
 from ledgerline.streaming import alerts, flow, summaries, transactions
