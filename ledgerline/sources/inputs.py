@@ -35,7 +35,9 @@ def _is_table(location: str) -> bool:
 
 
 def _text_lines(content: Column) -> Column:
-    return F.split(F.regexp_replace(content, r"\r?\n\z", ""), r"\r?\n")
+    text = F.replace(content, F.lit("\r\n"), F.lit("\n"))
+    without_last_break = F.left(text, F.length(text) - text.endswith("\n").cast("int"))
+    return F.split(without_last_break, "\n")
 
 
 def _array_items(content: Column) -> Column:
