@@ -1,8 +1,10 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
+from ledgerline.plans.catalog import QUERIES
 from ledgerline.session import build_session
 from ledgerline.settings import MIN_SLICE_ROWS
 
@@ -46,3 +48,23 @@ def tiny_slices(spark):
 def either_path(request):
     if request.param == "sliced groups":
         request.getfixturevalue("tiny_slices")
+
+
+@pytest.fixture(scope="session")
+def run_queries(spark):
+    """Runs, several at a time, the queries named by the selected tests that use a fixture.
+
+    On small tables a query mostly waits. Each future gives the query's frame and its rows.
+    """
+
+    def run(request: pytest.FixtureRequest, data_dir: Path | str) -> dict[str, Future]:
+        def evaluate(name: str) -> tuple:
+            result = QUERIES[name](spark, str(data_dir))
+            return result, result.toArrow()
+
+        users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+        with ThreadPoolExecutor(4) as pool:
+            names = [item.callspec.params["name"] for item in users]
+            return {name: pool.submit(evaluate, name) for name in names}
+
+    return run

@@ -6,6 +6,7 @@ from ledgerline.operators.keyed import with_keys_of
 from ledgerline.plans.catalog import QUERIES
 from ledgerline.plans.expected import expected_sql
 from ledgerline.sources.datasets import load
+from tests.awkward_tables import AwkwardTables
 from tests.support import assert_same, expected
 
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -16,16 +17,41 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def on_samples(request, run_queries, sample_data):
+    return run_queries(request, sample_data)
+
+
 @pytest.mark.parametrize("name", expected_sql())
-def test_query_agrees_with_its_sql(spark, sample_data, capsys, name):
-    result = QUERIES[name](spark, sample_data)
-    plan = plan_of(result, capsys)
+def test_query_agrees_with_its_sql(on_samples, sample_data, capsys, name):
+    result, rows = on_samples[name].result()
     wanted = expected(sample_data, name)
     assert wanted.num_rows > 0
-    assert_same(result, wanted)
+    assert_same(rows, wanted)
+    plan = plan_of(result, capsys)
     assert not [operator for operator in NEVER_IN_A_PLAN if operator in plan]
 
 
+@pytest.fixture(scope="module")
+def awkward_data(tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    AwkwardTables(seed=1).write(folder)
+    return folder
+
+
+@pytest.fixture(scope="module")
+def on_awkward_data(request, run_queries, awkward_data):
+    return run_queries(request, awkward_data)
+
+
+@pytest.mark.parametrize("name", expected_sql())
+def test_query_agrees_with_its_sql_on_boundary_cases(on_awkward_data, awkward_data, name):
+    _, rows = on_awkward_data[name].result()
+    wanted = expected(awkward_data, name)
+    assert wanted.num_rows > 0
+    assert_same(rows, wanted)
+
+
 @pytest.mark.parametrize(
     ("name", "pushed_filter", "unread_column"),
     [
