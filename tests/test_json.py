@@ -174,6 +174,14 @@ def test_decoding_undoes_encoding(spark):
     assert_same(decode_envelope(messages, "record_value").select(*TRANSACTION), transactions)
 
 
+def test_a_very_long_text_full_of_escapes_is_read_whole(spark):
+    description = 'é"\\\n' * 200_000
+    requests = frame(spark, REQUEST, [(1, START, message(7, description=description))])
+    for field, value in {"id": 7, "description": description}.items():
+        assert tuples(decode_envelope(requests, "body", [field]).select(field)) == [(value,)]
+    assert tuples(field_drift(requests).select("value_kind")) == [("object",), ("string",)]
+
+
 def test_field_drift_tells_kinds_by_how_values_are_written(spark):
     bodies = [
         '{"a": 1, "b": "1", "c": "{", "d": {"a": true}, "e": [], "f": null, "g": false, "": 1e999}',
