@@ -1,7 +1,7 @@
 """The message that carries a transaction: `{"action": "create", "data": {...}}`."""
 
 from collections.abc import Sequence
-from functools import cache, reduce
+from functools import lru_cache, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -76,9 +76,12 @@ def _usual_parts(text: str, wanted: Sequence[str]) -> Column:
     return F.split(F.regexp_replace(text, rf"\A(?:{layout}|(?s:.*+))", groups), "\t")
 
 
-@cache
-def _parse_any_layout(text: str) -> Column:
-    """A struct of `reason` and the typed `data`, for any text at all. One of the two is null."""
+@lru_cache
+def _parse_any_layout(text: str, _application_id: str) -> Column:
+    """A struct of `reason` and the typed `data`, for any text at all. One of the two is null.
+
+    The expression is slow to build, so it is kept for the application in whose JVM it lives.
+    """
 
     def with_types(data: Column) -> Column:
         values = [_READERS.get(n, lambda as_is: as_is)(data[n]).alias(n) for n in ALL_FIELDS]
@@ -117,7 +120,8 @@ def decode_envelope(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIEL
             return f"try_cast({part} as {TRANSACTION[name]}) as {name}"
         return f"if({part} = '', null, substr({part}, 2)) as {name}"
 
-    unusual = F.when(F.isnull("_usual.created_at"), _parse_any_layout(text))
+    parsed = _parse_any_layout(text, rows.sparkSession.sparkContext.applicationId)
+    unusual = F.when(F.isnull("_usual.created_at"), parsed)
     return (
         spread(rows)
         .withColumn("_parts", once(_usual_parts(text, wanted)))
