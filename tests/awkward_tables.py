@@ -20,7 +20,7 @@ LANDMARKS = [
         "2025-03-09T06:00 2025-03-18 2025-03-29 2025-03-31 2025-04-01"
     ).split()
 ]
-TEXTS = ["", "  ", "a", "A", "é", "é", "😀", "￿", "null", "-", "*", "a\nb", 'q"\\']
+TEXTS = ["", "  ", "a", "A", "\u00e9", "e\u0301", "😀", "\uffff", "null", "-", "*", "a\nb", 'q"\\']
 AMOUNTS = ["0", "-0.01", "99999999.99", "-99999999.99", "5000", "5000", "4000", "9999.99", "10000"]
 DAYS = [None, date(2025, 1, 1), date(2025, 1, 1), date.min, date(1582, 10, 10), date.max]
 OBJECT_KEYS = ["a"] * 20 + ["a/", "/a", "a/b/c", "archive/1", *[f"t/{n}" for n in range(60)]]
