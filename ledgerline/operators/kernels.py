@@ -1,4 +1,4 @@
-"""The only Python that runs inside tasks: short sequential steps over blocks of bounded size."""
+"""The sequential steps of cutting a topic into batches, run in tasks on blocks of bounded size."""
 
 import sys
 
@@ -10,21 +10,6 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def least_connected_nodes(edges: pd.DataFrame) -> pd.DataFrame:
-    """Label the ends of the edges (`a`, `b`) with the least node they connect to (union-find)."""
-    parent: dict[int, int] = {}
-
-    def root(node: int) -> int:
-        while (above := parent.setdefault(node, node)) != node:
-            parent[node] = node = parent[above]
-        return node
-
-    for a, b in zip(edges["a"].tolist(), edges["b"].tolist()):
-        low, high = sorted((root(a), root(b)))
-        parent[high] = low
-    return pd.DataFrame({"node": list(parent), "leader": [root(node) for node in parent]})
-
-
 def _batch_ends(micros: np.ndarray, size: int, age_micros: int) -> np.ndarray:
     """For a batch opened at each record, the index of the record that opens the next."""
     count = len(micros)

@@ -1,16 +1,12 @@
 """The network of users and the merchants they pay."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.components import component_leaders
 from ledgerline.operators.hot_keys import HotKeys, skew_join
-from ledgerline.operators.kernels import least_connected_nodes
 from ledgerline.scratch import materialize
 
-# Contraction goes on until so few edges are left that one task merges them in under a second.
-RESIDUAL_EDGES = 100_000
 # Steps in one plan share the shuffled links. After this many the lineage is cut.
 STEPS_PER_PLAN = 10
 
@@ -32,42 +28,7 @@ def _as_nodes(rows: DataFrame, kind: str, *columns: Column | str) -> DataFrame:
     return rows.select(F.lit(kind).alias("node_kind"), node_id, *columns)
 
 
-def _relabel(rows: DataFrame, columns: Sequence[str], leaders: DataFrame) -> DataFrame:
-    """Replace the nodes in `columns` by their leaders, where they have one."""
-    result = rows
-    for column in columns:
-        lookup = leaders.select(F.col("node").alias(column), F.col("leader").alias("_leader"))
-        joined = skew_join(result, lookup, [column], "left", HotKeys.find(rows, [column]))
-        result = joined.withColumn(column, F.coalesce("_leader", column)).drop("_leader")
-    return result
-
-
-def component_leaders(edges: DataFrame, residual_edges: int, depth: int = 0) -> DataFrame:
-    """Rows of `node` and `leader`, in which connected ends of the edges (`a`, `b`) share a leader.
-
-    Randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the
-    neighbour with the least hash, which shrinks any graph, even one long chain, by a constant
-    factor per level. A node without an edge to another is its own leader and gets no row.
-    """
-    edges = materialize(
-        edges.where("a != b").selectExpr("least(a, b) as a", "greatest(a, b) as b").distinct()
-    )
-    if edges.count() <= residual_edges:
-        return edges.groupBy().applyInPandas(least_connected_nodes, "node bigint, leader bigint")
-    ranked_ends = [F.expr(f"struct(xxhash64({end}, {depth}), {end} as id)") for end in "ab"]
-    preferred = F.least(*ranked_ends)
-    leaders = materialize(
-        edges.select(F.explode(F.array("a", "b")).alias("node"), preferred.alias("preferred"))
-        .groupBy("node")
-        .agg(F.min("preferred")["id"].alias("leader"))
-    )
-    above = component_leaders(_relabel(edges, ["a", "b"], leaders), residual_edges, depth + 1)
-    return materialize(_relabel(leaders, ["leader"], above))
-
-
-def components(
-    typed: DataFrame, min_events: int = 3, residual_edges: int = RESIDUAL_EDGES
-) -> DataFrame:
+def components(typed: DataFrame, min_events: int = 3) -> DataFrame:
     """Circles of users and merchants tied by repeated payments, named by their least merchant.
 
     Each user is first folded onto one of their merchants, which leaves a far smaller graph of
@@ -76,7 +37,7 @@ def components(
     ties = materialize(links(typed).where(F.col("events") >= min_events))
     users = ties.groupBy("user_id").agg(F.min("merchant_id").alias("home"))
     edges = skew_join(ties, users, ["user_id"]).selectExpr("merchant_id as a", "home as b")
-    leaders = component_leaders(edges, residual_edges).withColumnRenamed("node", "merchant_id")
+    leaders = component_leaders(edges).withColumnRenamed("node", "merchant_id")
     users = users.withColumnRenamed("home", "merchant_id")
     merchants = materialize(
         ties.select("merchant_id")
@@ -84,14 +45,12 @@ def components(
         .groupBy("merchant_id")
         .agg(F.count("user_id").alias("own_users"))
         .join(leaders, "merchant_id", "left")
-        .withColumn("leader", F.coalesce("leader", "merchant_id"))
+        .withColumn("component_id", F.coalesce("leader", "merchant_id"))
     )
-    circles = merchants.groupBy("leader").agg(
-        F.min("merchant_id").alias("component_id"),
-        F.sum("own_users").alias("user_count"),
-        F.count("*").alias("merchant_count"),
+    circles = merchants.groupBy("component_id").agg(
+        F.sum("own_users").alias("user_count"), F.count("*").alias("merchant_count")
     )
-    merchants = skew_join(merchants, circles, ["leader"])
+    merchants = skew_join(merchants, circles, ["component_id"])
     users = skew_join(users, merchants, ["merchant_id"], hot=HotKeys.find(ties, ["merchant_id"]))
     described = ("component_id", "user_count", "merchant_count")
     return _as_nodes(users, "user", *described).union(_as_nodes(merchants, "merchant", *described))

@@ -6,14 +6,19 @@ pruning and true sizes. Only folders that this module named itself are ever remo
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline import files
 from ledgerline.session import is_local
-from ledgerline.settings import CHECKPOINT_DIR
+from ledgerline.settings import CHECKPOINT_DIR, overridden
+
+Stage = Callable[[DataFrame], DataFrame]
+
+# Otherwise a finished step's shuffle files stay until the JVM happens to collect its garbage.
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def _shared_root(spark: SparkSession) -> str:
@@ -56,3 +61,10 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
         system, location = files.locate(rows.sparkSession, folder)
         system.delete(location, True)
         system.cancelDeleteOnExit(location)
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Stage]:
+    """A function that stages rows until the block ends, for a job of many large steps."""
+    with overridden(spark, _FREE_SHUFFLES_AT_ONCE), ExitStack() as tables:
+        yield lambda rows: tables.enter_context(staged(rows))

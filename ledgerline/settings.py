@@ -1,5 +1,7 @@
 """The library's settings, which are read from the Spark session's configuration."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -14,6 +16,22 @@ class Setting:
         return spark.conf.get(self.key, self.default)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 # The folder, shared by all machines, for intermediate tables.
 CHECKPOINT_DIR = Setting("spark.checkpoint.dir")
 

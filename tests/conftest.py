@@ -6,7 +6,7 @@ import pytest
 
 from ledgerline.plans.catalog import QUERIES
 from ledgerline.session import build_session
-from ledgerline.settings import MIN_SLICE_ROWS
+from ledgerline.settings import MIN_SLICE_ROWS, overridden
 
 
 @pytest.fixture(scope="session")
@@ -37,11 +37,15 @@ def small_data() -> str:
 def tiny_slices(spark):
     """Makes small tables take the path of large ones: a few rows are hot, and no join is small."""
     settings = {MIN_SLICE_ROWS.key: "4", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
-        spark.conf.unset(key)
+    with overridden(spark, settings):
+        yield
+
+
+@pytest.fixture
+def fixed_partitions(spark):
+    """Keeps small shuffle partitions apart, so that a test can see how rows are dealt out."""
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(params=["whole groups", "sliced groups"])

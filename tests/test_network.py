@@ -4,8 +4,11 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators import network
+from ledgerline.operators.components import large_star, small_star
+from ledgerline.operators.hot_keys import HotKeys
 from ledgerline.operators.overlap import merchant_overlap
 from ledgerline.plans.payments import type_payment_events
 from tests.support import add_file, assert_same, expected, records, tuples
@@ -24,14 +27,13 @@ def visits_with_heavy_users() -> list[tuple]:
     return light + heavy + [(user, 0) for user in range(10, 70)]
 
 
-@pytest.mark.parametrize("residual_edges", [12, 1000], ids=["contracted", "merged at once"])
-def test_components_follow_chains_of_any_length(spark, tmp_path, tiny_slices, residual_edges):
+def test_components_follow_chains_of_any_length(spark, tmp_path, tiny_slices):
     merchants = random.Random(8).sample(range(100, 1000), 80)
     chain = [(user, merchants[user + end]) for user in range(79) for end in (0, 1)]
     star = [(1000 + n, merchant) for n in range(20) for merchant in (2000, 2001 + n)]
     too_weak = [(1000, merchants[0])] * 2
     events = events_of(spark, tmp_path, (chain + star + [(5000, 5000)]) * 3 + too_weak)
-    found = network.components(events, residual_edges=residual_edges).toArrow()
+    found = network.components(events).toArrow()
     assert {row[2:] for row in tuples(found)} == {
         (min(merchants), 79, 80),
         (2000, 20, 21),
@@ -40,6 +42,16 @@ def test_components_follow_chains_of_any_length(spark, tmp_path, tiny_slices, re
     assert_same(found, expected(tmp_path, "payment_network_components"))
 
 
+@pytest.mark.parametrize("hub", [-1, 10_000], ids=["least node", "greatest node"])
+def test_the_links_of_a_hub_are_split_between_tasks(spark, tiny_slices, fixed_partitions, hub):
+    links = spark.range(4000).selectExpr(f"greatest(id, {hub}) node", f"least(id, {hub}) leader")
+    hubs = HotKeys.find(links.selectExpr("explode(array(node, leader)) as node"), ["node"])
+    moved = large_star(links, hubs)
+    for step in (moved, small_star(moved, hubs)):
+        loads = step.groupBy(F.spark_partition_id()).agg(F.count("leader").alias("links"))
+        assert max(row["links"] for row in loads.collect()) < 2000
+
+
 @pytest.mark.parametrize("min_shared", [1, 3])
 def test_overlap_is_exact_when_heavy_users_are_held_back(spark, tmp_path, tiny_slices, min_shared):
     visits = visits_with_heavy_users()
