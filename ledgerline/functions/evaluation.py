@@ -1,8 +1,9 @@
 """Ways to evaluate a costly expression once per row, however often its value is used."""
 
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -18,3 +19,14 @@ def once(value: Column) -> Column:
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` within one expression, where `use` may mention its argument many times."""
     return F.transform(F.array(value), use)[0]
+
+
+def built_once(build: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep an expression that is slow to build, for the application in whose JVM it lives."""
+    cached = lru_cache(lambda _application_id, *arguments: build(*arguments))
+
+    @wraps(build)
+    def recall(*arguments) -> Column:
+        return cached(SparkSession.active().sparkContext.applicationId, *arguments)
+
+    return recall

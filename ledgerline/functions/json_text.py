@@ -1,77 +1,132 @@
-"""Strict reading of JSON objects on top of `from_json`.
+"""Strict reading of JSON objects, with every value exactly as it was written.
 
-Left to itself `from_json` accepts single quotes, ignores whatever follows the first value, and
-passes fractions through a double. None of that is acceptable for money.
+Left to itself `from_json` accepts single quotes, ignores whatever follows the first value, passes
+fractions through a double and reformats nested values. None of that is acceptable for money. So it
+only decides whether a text is well formed, and the values are then cut from the text itself.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from ledgerline.functions.evaluation import bind
-from ledgerline.schemas import ddl
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_error",
 }
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# A bracket, a comma, or all that lies between two of them.
+_TOKEN = rf'(?:{_STRING}|[^"\[\]{{}},]++)++|.'
+_SPACE_OR_COLON = " \t\r\n:"
 
 
-def _quote_numbers(text: Column, names: Iterable[str]) -> Column:
-    """Turn the named fields' numbers into strings, so that every digit is kept as written."""
-    return F.regexp_replace(text, rf'("(?:{"|".join(names)})"\s*+:\s*+)({_NUMBER})', '$1"$2"')
-
-
-def read_object(text: Column, fields: Iterable[str], exact_numbers: Iterable[str] = ()) -> Column:
-    """A struct of the `fields` as text if the text is exactly one JSON object, else null.
-
-    The text is parsed as the first of two array items. The second holds a hash of the text, so
-    the parser reaches it only if the text is one value with nothing left over.
-    """
+def _is_one_object(text: Column) -> Column:
+    """The text is parsed as the first of two array items. The second holds a hash of the text, so
+    the parser reaches it only if the text is one value with nothing left over."""
     seal = F.xxhash64(text).cast("string")
-    body = _quote_numbers(text, exact_numbers) if exact_numbers else text
-    item = ddl(dict.fromkeys([*fields, "_seal"], "string"))
     parsed = F.from_json(
-        F.concat(F.lit('{"items":['), body, F.lit(',{"_seal":"'), seal, F.lit('"}]}')),
-        f"items array<struct<{item}>>, _error string",
+        F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}')),
+        "items array<struct<_seal: string>>, _error string",
         _STRICT,
     )
 
-    def first_item(result: Column) -> Column:
-        items = result["items"]
-        sealed = result["_error"].isNull() & (F.get(items, 1)["_seal"] == seal)
-        return F.when(sealed, F.get(items, 0))
+    def is_sealed(result: Column) -> Column:
+        first, second = (F.get(result["items"], place) for place in (0, 1))
+        return result["_error"].isNull() & first.isNotNull() & (second["_seal"] == seal)
 
-    return bind(parsed, first_item)
+    return bind(parsed, is_sealed)
 
 
-def top_level_kinds(text: Column) -> Column:
-    """An array of (`field_name`, `value_kind`) for a text known to be a JSON object.
+def _split_members(tokens: Column) -> Column:
+    """The texts between an object's braces and its own commas, which a count of depth tells."""
+
+    def scan(state: Column, token: Column) -> Column:
+        change = F.when(token.isin("{", "["), 1).when(token.isin("}", "]"), -1).otherwise(0)
+        depth, at, cuts = state["depth"], state["at"] + 1, state["cuts"]
+        separates = F.when(depth == 0, token == "{").when(depth == 1, token.isin(",", "}"))
+        cuts = F.when(separates, F.concat(cuts, F.array(at))).otherwise(cuts)
+        return F.struct((depth + change).alias("depth"), at.alias("at"), cuts.alias("cuts"))
+
+    def between_cuts(state: Column) -> Column:
+        def member(cut: Column, place: Column) -> Column:
+            return F.concat_ws("", F.slice(tokens, cut + 1, state["cuts"][place + 1] - cut - 1))
+
+        return F.transform(F.slice(state["cuts"], 1, F.size(state["cuts"]) - 1), member)
+
+    start = F.expr("named_struct('depth', 0, 'at', 0, 'cuts', cast(array() as array<int>))")
+    is_flat = F.size(F.array_remove(F.array_remove(tokens, "{"), "[")) == F.size(tokens) - 1
+    parts = F.when(is_flat, tokens).otherwise(F.aggregate(tokens, start, scan, between_cuts))
+    return F.filter(parts, lambda part: part.contains(":"))
+
+
+def as_text(written: Column) -> Column:
+    """A string's content, null for `null`, and any other value as it is written."""
+    unescaped = F.from_json(F.concat(F.lit("["), written, F.lit("]")), "array<string>")[0]
+    return (
+        F.when(~written.startswith('"'), F.when(written != "null", written))
+        .when(written.contains("\\"), unescaped)
+        .otherwise(F.btrim(written, F.lit('"')))
+    )
+
+
+def object_members(text: Column) -> Column:
+    """If the text is exactly one JSON object, each member's `name` and its value as `written`.
 
-    Of a repeated name, the last counts. Every string first gets an `s` in front, so that the
-    first character of any value read as text tells how it was written.
+    They are listed last first, since of a repeated name the last counts. Any other text gives null.
     """
-    tagged = F.regexp_replace(text, _STRING, '"s$1"')
-    last_first = F.reverse(F.map_entries(F.from_json(tagged, "map<string,string>")))
 
-    def describe(entry: Column) -> Column:
-        initial = F.substring(entry["value"], 1, 1)
+    def split(member: Column) -> Column:
+        def at(name: Column) -> Column:
+            value = F.substr(member, F.length(name) + 1)
+            name, value = (F.btrim(part, F.lit(_SPACE_OR_COLON)) for part in (name, value))
+            return F.struct(bind(name, as_text).alias("name"), value.alias("written"))
+
+        return bind(F.regexp_extract(member, rf"\s*+{_STRING}", 0), at)
+
+    members = bind(F.regexp_extract_all(text, F.lit(_TOKEN), 0), _split_members)
+    return F.when(_is_one_object(text), F.reverse(F.transform(members, split)))
+
+
+def written_values(text: Column, fields: Sequence[str]) -> Column:
+    """An array with each field's value as written, or null if the text is not one JSON object."""
+
+    def pick(members: Column) -> Column:
+        places = (F.array_position(members["name"], name).cast("int") - 1 for name in fields)
+        values = F.array(*(F.get(members, place)["written"] for place in places))
+        return F.when(members.isNotNull(), values)
+
+    return bind(object_members(text), pick)
+
+
+def read_object(text: Column, fields: Sequence[str]) -> Column:
+    """A struct of the `fields` as text if the text is exactly one JSON object, else null."""
+
+    def named(values: Column) -> Column:
+        record = F.struct(*(values[place].alias(name) for place, name in enumerate(fields)))
+        return F.when(values.isNotNull(), record)
+
+    return bind(F.transform(written_values(text, fields), as_text), named)
+
+
+def top_level_kinds(text: Column) -> Column:
+    """An object's distinct `field_name`s, each with its `value_kind`; null for any other text."""
+
+    def describe(member: Column) -> Column:
+        initial = F.substring(member["written"], 1, 1)
         kind = (
-            F.when(initial.isNull(), "null")
-            .when(initial == "s", "string")
+            F.when(initial == "n", "null")
+            .when(initial == '"', "string")
             .when(initial == "{", "object")
             .when(initial == "[", "array")
             .when(initial.isin("t", "f"), "boolean")
             .otherwise("number")
         )
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), kind.alias("value_kind"))
+        return F.struct(member["name"].alias("field_name"), kind.alias("value_kind"))
 
-    def first_of_each_name(entries: Column) -> Column:
-        return F.filter(entries, lambda e, i: F.array_position(entries["key"], e["key"]) == i + 1)
+    def first_of_each_name(members: Column) -> Column:
+        return F.filter(members, lambda m, i: F.array_position(members["name"], m["name"]) == i + 1)
 
-    return F.transform(bind(last_first, first_of_each_name), describe)
+    return F.transform(bind(object_members(text), first_of_each_name), describe)

@@ -1,14 +1,14 @@
 """The message that carries a transaction: `{"action": "create", "data": {...}}`."""
 
 from collections.abc import Sequence
-from functools import lru_cache, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.evaluation import bind, once
-from ledgerline.functions.json_text import read_object
+from ledgerline.functions.evaluation import bind, built_once, once
+from ledgerline.functions.json_text import as_text, read_object, written_values
 from ledgerline.functions.text import (
     INSTANT_PATTERN,
     first_reason,
@@ -18,7 +18,7 @@ from ledgerline.functions.text import (
 )
 from ledgerline.operators.keyed import first_per_key
 from ledgerline.operators.parallel import spread
-from ledgerline.schemas import TRANSACTION, ddl
+from ledgerline.schemas import TRANSACTION
 
 CREATE_ACTION = "create"
 ALL_FIELDS = tuple(TRANSACTION)
@@ -33,7 +33,6 @@ _WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss'Z'",
     "timeZone": "UTC",
 }
-_DATA_AS_TEXT = ddl(dict.fromkeys(TRANSACTION, "string"))
 _READERS = {"id": read_integer, "amount": read_money, "created_at": read_instant}
 
 # How the producer usually writes each value. Every pattern has one group. That of an optional
@@ -76,12 +75,9 @@ def _usual_parts(text: str, wanted: Sequence[str]) -> Column:
     return F.split(F.regexp_replace(text, rf"\A(?:{layout}|(?s:.*+))", groups), "\t")
 
 
-@lru_cache
-def _parse_any_layout(text: str, _application_id: str) -> Column:
-    """A struct of `reason` and the typed `data`, for any text at all. One of the two is null.
-
-    The expression is slow to build, so it is kept for the application in whose JVM it lives.
-    """
+@built_once
+def _parse_any_layout(text: str) -> Column:
+    """A struct of `reason` and the typed `data`, for any text at all. One of the two is null."""
 
     def with_types(data: Column) -> Column:
         values = [_READERS.get(n, lambda as_is: as_is)(data[n]).alias(n) for n in ALL_FIELDS]
@@ -90,18 +86,16 @@ def _parse_any_layout(text: str, _application_id: str) -> Column:
     def judge(envelope: Column, data: Column) -> Column:
         reason = first_reason(
             malformed=envelope.isNull(),
-            unknown_action=~envelope["action"].eqNullSafe(CREATE_ACTION),
+            unknown_action=~as_text(envelope[0]).eqNullSafe(CREATE_ACTION),
             bad_data=reduce(or_, [data[name].isNull() for name in REQUIRED_FIELDS]),
         )
         return F.struct(reason.alias("reason"), F.when(reason.isNull(), data).alias("data"))
 
     def unpack(envelope: Column) -> Column:
-        typed = bind(F.from_json(envelope["data"], _DATA_AS_TEXT), with_types)
+        typed = bind(read_object(envelope[1], ALL_FIELDS), with_types)
         return bind(typed, lambda data: judge(envelope, data))
 
-    # `data` is first read as text. A letter in front keeps a string from passing for an object.
-    marked = F.regexp_replace(text, r'"data"\s*+:\s*+"', "$0s")
-    return bind(read_object(marked, ["action", "data"], exact_numbers=ALL_FIELDS), unpack)
+    return bind(written_values(F.col(text), ["action", "data"]), unpack)
 
 
 def decode_envelope(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
@@ -120,11 +114,9 @@ def decode_envelope(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIEL
             return f"try_cast({part} as {TRANSACTION[name]}) as {name}"
         return f"if({part} = '', null, substr({part}, 2)) as {name}"
 
-    parsed = _parse_any_layout(text, rows.sparkSession.sparkContext.applicationId)
-    unusual = F.when(F.isnull("_usual.created_at"), parsed)
+    unusual = F.when(F.isnull("_usual.created_at"), _parse_any_layout(text))
     return (
-        spread(rows)
-        .withColumn("_parts", once(_usual_parts(text, wanted)))
+        rows.withColumn("_parts", once(_usual_parts(text, wanted)))
         .selectExpr(*rows.columns, f"struct({', '.join(map(usual, wanted))}) as _usual")
         .withColumn("_parsed", once(unusual))
         .selectExpr(
@@ -137,13 +129,13 @@ def decode_envelope(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIEL
 
 def valid_messages(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """The rows whose message is valid, with its `fields` in place of the text."""
-    return decode_envelope(rows, text, fields).where("reason is null").drop("reason", text)
+    return decode_envelope(spread(rows), text, fields).where("reason is null").drop("reason", text)
 
 
 def triage_messages(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIELDS) -> DataFrame:
     """`decode_envelope`, keeping the text only of rejected messages, for their quarantine."""
     rejected_text = F.when(F.col("reason").isNotNull(), F.col(text))
-    return decode_envelope(rows, text, fields).withColumn(text, rejected_text)
+    return decode_envelope(spread(rows), text, fields).withColumn(text, rejected_text)
 
 
 def published_transactions(records: DataFrame, *fields: str) -> DataFrame:

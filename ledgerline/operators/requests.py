@@ -1,9 +1,9 @@
 """From JSON request bodies to transactions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.functions.evaluation import once
+from ledgerline.functions.evaluation import built_once, once
 from ledgerline.functions.json_text import read_object, top_level_kinds
 from ledgerline.functions.money import DEFAULT_CURRENCY, TRANSACTION_TYPES
 from ledgerline.functions.text import first_reason, read_money
@@ -21,17 +21,21 @@ def default_currency(rows: DataFrame, default: str = DEFAULT_CURRENCY) -> DataFr
     return rows.withColumn("currency", F.coalesce("currency", F.lit(default)))
 
 
+@built_once
+def _body_fields() -> Column:
+    return read_object(F.col("body"), REQUEST_FIELDS)
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Add `reason` and the request's fields to rows with a JSON `body`.
 
     An accepted request has a null reason, an amount rounded to cents and a currency. A rejected
     one has null fields. No rule forbids a zero or negative amount. Works on streams too.
     """
-    texts = read_object(F.col("body"), REQUEST_FIELDS, exact_numbers=REQUEST_FIELDS)
     given = F.col("_given")
     fields = {name: given[name] for name in REQUEST_FIELDS}
     fields["amount"] = read_money(fields["amount"])
-    typed = spread(requests).withColumn("_given", once(texts)).withColumns(fields)
+    typed = spread(requests).withColumn("_given", once(_body_fields())).withColumns(fields)
     reason = first_reason(
         malformed=given.isNull(),
         missing_account=given["account_id"].isNull(),
@@ -57,10 +61,8 @@ def stamp_transactions(accepted: DataFrame, received_at: str = "received_at") ->
 
 def field_drift(requests: DataFrame) -> DataFrame:
     """Count, per day, the JSON bodies that have each top-level field with each kind of value."""
-    body = F.col("body")
-    is_object = read_object(body, fields=[]).isNotNull()
     # One extra entry without a name counts the request itself, so bodies are scanned only once.
-    entries = F.when(is_object, F.array_append(top_level_kinds(body), F.lit(None)))
+    entries = F.array_append(top_level_kinds(F.col("body")), F.lit(None))
     counts = materialize(
         spread(requests)
         .select(utc_day("received_at").alias("dt"), F.inline(entries))

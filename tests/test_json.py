@@ -164,6 +164,31 @@ def test_messages_get_the_verdicts_of_a_strict_parser(spark, fields):
         assert verdict == {"text": verdict["text"], "reason": reason, **wanted}
 
 
+def test_nested_values_and_escaped_names_are_read_as_written(spark):
+    members = [
+        '"description":{"amount": 5, "fee": 1.50}',
+        '"description" :\n[ "]", {"a":[1E2 ,{}]}, "\\"," ]\t',
+        r'"\u0061mount":1.0049999999999999999',
+    ]
+    bodies = [(n, START, with_member(BODY, member)) for n, member in enumerate(members)]
+    requests = frame(spark, REQUEST, bodies)
+    assert tuples(validate_requests(requests).select("request_id", "amount", "description")) == [
+        (0, Decimal("12.50"), '{"amount": 5, "fee": 1.50}'),
+        (1, Decimal("12.50"), '[ "]", {"a":[1E2 ,{}]}, "\\"," ]'),
+        (2, Decimal("1.00"), "x"),
+    ]
+    data_as_string = json.dumps(json.dumps(json.loads(message(2))["data"]))
+    texts = [
+        with_member(message(1), '"description":{"data":"x","id":7}', depth=2),
+        rf'{{"action":"create","d\u0061ta":{data_as_string}}}',
+    ]
+    decoded = decode_envelope(frame(spark, {"text": "string"}, [(t,) for t in texts]), "text")
+    assert tuples(decoded.select("reason", "description")) == [
+        (None, '{"data":"x","id":7}'),
+        ("bad_data", None),
+    ]
+
+
 def test_decoding_undoes_encoding(spark):
     rows = [
         transaction(n, account_id=text or "", currency=text, description=text, amount=Decimal(-n))
