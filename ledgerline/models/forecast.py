@@ -10,8 +10,9 @@ from ledgerline.operators.requests import default_currency
 from ledgerline.operators.totals import with_day
 from ledgerline.scratch import materialize
 
-# With less history than this, a trend cannot be told from the weekly rhythm and is left out.
-MIN_DAYS_FOR_TREND = 21
+# The ridge penalty on the trend's slope. It halves the slope of three weeks of history, in which a
+# trend is hard to tell from the weekly rhythm, and hardly touches that of a quarter.
+TREND_PENALTY = 770
 
 
 def _daily_shape(counts: DataFrame, first_day: date, days: int) -> DataFrame:
@@ -30,14 +31,14 @@ def _daily_shape(counts: DataFrame, first_day: date, days: int) -> DataFrame:
         F.datediff("dt", F.lit(first_day)).alias("day_no"),
         F.when(F.col("dt") < first_day, F.zeroifnull("count")).alias("observed"),
     ).withColumn("weekday_mean", F.avg("observed").over(Window.partitionBy(F.weekday("dt"))))
-    fit = series.selectExpr(
-        """struct(
+    fit = series.withColumn("ratio", F.try_divide("observed", "weekday_mean")).selectExpr(
+        f"""struct(
             count(observed) as days,
             avg(observed) as mean,
-            regr_intercept(try_divide(observed, weekday_mean), day_no) as level,
-            regr_slope(try_divide(observed, weekday_mean), day_no) as slope)"""
+            regr_avgx(ratio, day_no) as middle,
+            regr_sxy(ratio, day_no) / (regr_sxx(ratio, day_no) + {TREND_PENALTY}) as slope)"""
     )
-    trend = f"if(fit.days < {MIN_DAYS_FOR_TREND}, 1, nvl(fit.level + fit.slope * day_no, 1))"
+    trend = "1 + fit.slope * (day_no - fit.middle)"
     return (
         series.where("day_no >= 0")
         .withColumn("fit", fit.scalar())
