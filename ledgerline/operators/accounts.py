@@ -44,8 +44,9 @@ def features_as_of(transactions: DataFrame, as_of: datetime) -> DataFrame:
 
 def running_net_flow(transactions: DataFrame) -> DataFrame:
     """Each transaction's place in its account and currency, the net flow so far and its low."""
+    columns = ("id", *WALLET, "created_at", "transaction_type", "amount")
     scanned = scan_groups(
-        default_currency(transactions),
+        default_currency(transactions).select(*columns),
         WALLET,
         ["created_at", "id"],
         {"entry_no": position(), "running_net": running_sum(F.coalesce(net_flow(), F.lit(0)))},

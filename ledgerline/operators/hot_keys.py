@@ -112,7 +112,9 @@ def skew_join(
 ) -> DataFrame:
     """An inner, left, semi or anti join in which the hot keys of `facts` are salted.
 
-    Only the lookup rows of hot keys are copied. Pass `hot` if `facts` is costly to sample.
+    Only the lookup rows of hot keys are copied. Pass `hot` if `facts` is costly to sample. The salt
+    is a hash of the row, so that a repeated task deals it alike; `facts` should therefore keep a
+    column that tells its rows apart.
     """
     if hot is None and not will_be_broadcast(lookup):
         hot = HotKeys.find(facts, keys)

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ledgerline.operators.hot_keys import HotKeys
+from ledgerline.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -119,25 +120,36 @@ def scan_groups(
 
 def scan_slices(rows: DataFrame, hot: HotKeys, *steps: dict[str, Measure]) -> DataFrame:
     """`scan_groups` with cuts found beforehand, say on a table that is cheaper to sample."""
-    if hot:
-        rows = hot.with_slice(rows)
-    groups = Groups([*hot.keys, "_slice"] if hot else hot.keys, hot.order)
+    if not hot:
+        for measures in steps:
+            rows = _scan(rows, Groups(hot.keys, hot.order), measures)
+        return rows
+    rows, groups = hot.with_slice(rows), Groups([*hot.keys, "_slice"], hot.order)
+    hot_rows = rows.where(hot.is_hot())
+    if len(steps) > 1:
+        # Each step's carries build on those before, and would derive the input again.
+        hot_rows = materialize(hot_rows)
     for measures in steps:
-        scanned = rows.withColumns({name: m.within_slice(groups) for name, m in measures.items()})
-        if hot:
-            scanned = _add_carries(scanned, _carries(rows, hot, groups, measures), groups, measures)
-        rows = scanned.withColumns({name: m.unwrap(F.col(name)) for name, m in measures.items()})
+        carries = _carries(hot_rows, hot, groups, measures)
+        rows, hot_rows = (_scan(part, groups, measures, carries) for part in (rows, hot_rows))
     return rows.drop("_slice")
 
 
+def _scan(
+    rows: DataFrame, groups: Groups, measures: dict[str, Measure], carries: DataFrame | None = None
+) -> DataFrame:
+    scanned = rows.withColumns({name: m.within_slice(groups) for name, m in measures.items()})
+    if carries is not None:
+        scanned = _add_carries(scanned, carries, groups, measures)
+    return scanned.withColumns({name: m.unwrap(F.col(name)) for name, m in measures.items()})
+
+
 def _carries(
-    rows: DataFrame, hot: HotKeys, groups: Groups, measures: dict[str, Measure]
+    hot_rows: DataFrame, hot: HotKeys, groups: Groups, measures: dict[str, Measure]
 ) -> DataFrame:
     """What each slice of a hot key takes over from the key's other slices."""
-    summaries = (
-        rows.where(hot.is_hot())
-        .groupBy(*groups.keys)
-        .agg(*[m.summarise_slice(groups).alias(name) for name, m in measures.items()])
+    summaries = hot_rows.groupBy(*groups.keys).agg(
+        *[m.summarise_slice(groups).alias(name) for name, m in measures.items()]
     )
     slices = Groups(hot.keys, ["_slice"])
     return summaries.select(

@@ -7,7 +7,7 @@ up, so no task needs more of the account than its own slice.
 """
 
 from collections import defaultdict
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.utc import MICROS_PER_SECOND
 from ledgerline.operators.hot_keys import HotKeys
 from ledgerline.operators.ordered import Measure, running_max, running_min, running_sum, scan_groups
+from ledgerline.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -124,12 +125,16 @@ def _by_frames(transactions: DataFrame, windows: dict[str, TimeWindow]) -> DataF
 
 
 def _by_events(transactions: DataFrame, windows: dict[str, TimeWindow]) -> DataFrame:
-    by_grouping = defaultdict(dict)
+    """The few values that the windows need are stored once, and every scan starts from them."""
+    values, by_grouping = [], defaultdict(dict)
     for name, window in windows.items():
-        by_grouping[window.per][name] = window
+        values.append(window.value.alias(f"_of_{name}"))
+        by_grouping[window.per][name] = replace(window, value=F.col(f"_of_{name}"))
+    groupings = sorted({column for per in by_grouping for column in per})
+    narrow = materialize(transactions.select("id", "account_id", "created_at", *groupings, *values))
     result = transactions
     for per, alike in by_grouping.items():
-        result = result.join(_scan_events(transactions, ["account_id", *per], alike), "id")
+        result = result.join(_scan_events(narrow, ["account_id", *per], alike), "id")
     return result
 
 

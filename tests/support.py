@@ -13,7 +13,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerline.plans.expected import expected_sql
 from ledgerline.schemas import Schema
@@ -150,6 +150,23 @@ def stopping_at(owner: object, method: str, call_no: int = 1):
         yield
 
 
+def physical_plan(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans():
+    """Gives a list that collects the physical plan of everything that the block writes."""
+    plans, create = [], DataFrameWriter.__init__
+
+    def record(writer: DataFrameWriter, rows: DataFrame) -> None:
+        plans.append(physical_plan(rows))
+        create(writer, rows)
+
+    with patch.object(DataFrameWriter, "__init__", record):
+        yield plans
+
+
 def data_files(folder: Path | str) -> set[str]:
     """The data files under a folder. Spark never reuses a name, so a rewrite changes this set."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("part-*")}

@@ -20,6 +20,7 @@ from ledgerline.operators.time_windows import (
 )
 from ledgerline.plans.catalog import QUERIES
 from ledgerline.schemas import TRANSACTION
+from ledgerline.settings import overridden
 from tests.support import (
     add_file,
     assert_same,
@@ -27,6 +28,7 @@ from tests.support import (
     expected,
     frame,
     log_line,
+    physical_plan,
     records,
     transaction,
     tuples,
@@ -222,3 +224,11 @@ def test_query_is_exact_when_its_groups_are_sliced(spark, tiny_slices, skewed_da
     wanted = expected(skewed_data, name)
     assert wanted.num_rows > 0
     assert_same(QUERIES[name](spark, skewed_data), wanted)
+
+
+@pytest.mark.parametrize("name", ["account_running_net_flow", "transaction_velocity_features"])
+def test_a_sliced_plan_scans_its_source_at_most_twice(spark, tiny_slices, skewed_data, name):
+    with overridden(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(QUERIES[name](spark, str(skewed_data)))
+    assert "_slice" in plan
+    assert plan.count("bank_transactions.parquet") in (1, 2)
