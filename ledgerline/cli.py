@@ -5,11 +5,12 @@ import inspect
 import typing
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.jobs import archive, fraud, ingest, operational, reports, totals
+from ledgerline.jobs import archive, database, fraud, ingest, operational, reports, totals
 from ledgerline.plans.catalog import QUERIES
 from ledgerline.session import build_session
 from ledgerline.streaming import alerts, flow, summaries, transactions
@@ -20,21 +21,30 @@ JOBS = (
     ingest.republish_missing,
     ingest.export_raw,
     archive.archive_topic,
+    archive.fetch_archived,
     archive.compact,
     archive.restore_table,
     totals.totals_from_archive,
     totals.refresh_totals,
-    totals.load_database,
-    totals.totals_in_database,
     totals.requests_to_totals,
     operational.init_tables,
     operational.load_sales,
     operational.load_payment_events,
     operational.count_orders,
     operational.refresh_order_counts,
+    database.load_database,
+    database.ingest_into_database,
+    database.totals_in_database,
+    database.sync_totals_with_archive,
+    database.sync_totals_with_table,
+    database.seed_database_orders,
+    database.load_database_orders,
+    database.count_database_orders,
+    reports.export_pseudonymous,
     reports.build_account_features,
     reports.build_account_sketches,
     reports.audit_access,
+    fraud.backtest_rules,
     fraud.train_and_score,
     fraud.train_message_scorer,
     flow.stream_producer,
@@ -56,7 +66,12 @@ def instant(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=UTC)
 
 
-_CONVERTERS = {datetime: instant, date: date.fromisoformat}
+def secret_file(path: str) -> bytes:
+    """A file's content. Secrets are passed so, since other users can see a command line."""
+    return Path(path).read_bytes()
+
+
+_CONVERTERS = {datetime: instant, date: date.fromisoformat, bytes: secret_file}
 
 
 def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentParser:

@@ -1,5 +1,11 @@
 """Small metadata operations on any file system that Spark can reach."""
 
+import uuid
+from bisect import bisect_left
+from collections.abc import Callable
+from contextlib import closing
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -25,16 +31,34 @@ def touch(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
-def batch_folder(path: str, batch_no: int) -> str:
-    return f"{path}/batch={batch_no}"
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file unless it is there already. No reader sees it half written."""
+    system, location = locate(spark, path)
+    if system.exists(location):
+        return
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    system.rename(draft, location)
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    system, location = locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
 
+def count_numbered(spark: SparkSession, path_of: Callable[[int], str]) -> int:
+    """How many paths of a gapless series from 0 exist. A binary search needs no listing."""
+    bound = 1
+    while exists(spark, path_of(bound)):
+        bound *= 2
+    return bisect_left(range(bound), True, key=lambda number: not exists(spark, path_of(number)))
 
-def last_batch(spark: SparkSession, path: str) -> int:
-    """The greatest N among the `batch=N` folders under `path`, which count up from 0; else -1."""
-    system, pattern = locate(spark, f"{path}/batch=*")
-    count = len(system.globStatus(pattern) or ())
-    # A stop in the middle of a rewrite can leave one older folder missing until the replay.
-    return count if exists(spark, batch_folder(path, count)) else count - 1
+
+def modified_at(spark: SparkSession, path: str) -> datetime:
+    system, location = locate(spark, path)
+    return datetime.fromtimestamp(system.getFileStatus(location).getModificationTime() / 1000, UTC)
 
 
 def as_pattern(path: str) -> str:

@@ -42,6 +42,12 @@ def read_instant(text: Column) -> Column:
     return F.when(_is(text, INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
+def read_zoned_time(text: Column) -> Column:
+    """An ISO-8601 time, with or without a fraction of a second, that names its offset from UTC."""
+    zoned = INSTANT_PATTERN.removesuffix("Z") + r"(?:\.\d++)?(?:Z|[+-]\d\d:\d\d)"
+    return F.when(_is(text, zoned), text.try_cast("timestamp"))
+
+
 def read_tagged_id(text: Column, tag: str) -> Column:
     """The number in a name such as `user_123`, where `tag` is `user`."""
     return F.regexp_extract(text, rf"\A{tag}_(\d{{1,18}})\z", 1).try_cast("bigint")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.jobs.reports import save_report
 from ledgerline.operators.keyed import first_per_key, without_keys_of
 from ledgerline.operators.messages import ARCHIVE_ORDER, archived_transactions, triage_messages
 from ledgerline.operators.topic_log import BATCH_SIZE, FLUSH_SECONDS
@@ -11,6 +12,7 @@ from ledgerline.schemas import ARCHIVE_LINE, TRANSACTION
 from ledgerline.scratch import staged
 from ledgerline.sources import lake
 from ledgerline.sources.archive import Archive
+from ledgerline.sources.archive_fetch import fetch_batches
 from ledgerline.sources.inputs import read_archive
 from ledgerline.sources.topic import DEFAULT_TOPIC, open_topic
 
@@ -29,6 +31,14 @@ def archive_topic(
     Archive(spark, raw, batch_size).append(backlog, manifest_seconds=flush_seconds)
 
 
+def fetch_archived(spark: SparkSession, *, raw: str, names: str, analytics: str) -> None:
+    """Store the lines of the batches with the comma-separated `names`, and what was not found."""
+    wanted = spark.range(1).select(F.explode(F.split(F.lit(names), ",")).alias("file_name"))
+    fetched = fetch_batches(Archive(spark, raw), wanted)
+    save_report(fetched.lines, analytics, "fetched_lines")
+    save_report(fetched.problems, analytics, "fetch_problems")
+
+
 def quarantine_lines(triaged: DataFrame, analytics: str) -> DataFrame:
     """Set aside the invalid archive lines with their file and reason, and return the others."""
     table = lake.quarantine(triaged.sparkSession, analytics, "archive_lines", ARCHIVE_LINE)
@@ -41,7 +51,7 @@ def compact(spark: SparkSession, *, raw: str, analytics: str) -> None:
     with staged(triage_messages(read_archive(spark, raw), "line")) as triaged:
         messages = quarantine_lines(triaged, analytics)
         firsts = first_per_key(messages, ["id"], ARCHIVE_ORDER, F.count("*").alias("copies"))
-        lake.compacted_archive(spark, analytics).replace(with_day(firsts))
+        lake.compacted_archive(spark, analytics).replace_all(with_day(firsts))
 
 
 def restore_table(spark: SparkSession, *, raw: str, table: str) -> None:

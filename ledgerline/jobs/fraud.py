@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.jobs.reports import save_report
+from ledgerline.models.backtest import rule_alerts, rule_scorecard
 from ledgerline.models.fraud import (
+    TRAINING_PARTITIONS,
     FraudModel,
     MessageScorer,
     latest_labels,
@@ -19,7 +21,13 @@ from ledgerline.sources.inputs import read_parquet
 
 
 def train_and_score(
-    spark: SparkSession, *, table: str, labels: str, analytics: str, cutoff: datetime
+    spark: SparkSession,
+    *,
+    table: str,
+    labels: str,
+    analytics: str,
+    cutoff: datetime,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> DataFrame:
     """Train on what was known before `cutoff`, then score all later transactions.
 
@@ -29,7 +37,7 @@ def train_and_score(
     verdicts = read_parquet(spark, labels, FRAUD_LABEL)
     model_path = f"{analytics}/fraud_model"
     with staged(with_history_features(read_parquet(spark, table, TRANSACTION))) as described:
-        FraudModel.train(described, verdicts, cutoff, model_path)
+        FraudModel.train(described, verdicts, cutoff, model_path, partitions)
         later = described.where(F.col("created_at") >= cutoff).drop("created_at")
         scored = FraudModel.load(spark, model_path).score(later)
         scores = save_report(scored, analytics, "fraud_scores")
@@ -38,8 +46,23 @@ def train_and_score(
 
 
 def train_message_scorer(
-    spark: SparkSession, *, table: str, labels: str, model: str, cutoff: datetime
+    spark: SparkSession,
+    *,
+    table: str,
+    labels: str,
+    model: str,
+    cutoff: datetime,
+    partitions: int = TRAINING_PARTITIONS,
 ) -> None:
     """Train and save the model with which a stream scores messages."""
     transactions = read_parquet(spark, table, TRANSACTION)
-    MessageScorer.train(transactions, read_parquet(spark, labels, FRAUD_LABEL), cutoff, model)
+    verdicts = read_parquet(spark, labels, FRAUD_LABEL)
+    MessageScorer.train(transactions, verdicts, cutoff, model, partitions)
+
+
+def backtest_rules(spark: SparkSession, *, table: str, labels: str, analytics: str) -> DataFrame:
+    """Store the alerts of all fraud rules with their labels, and how well each rule does."""
+    transactions = read_parquet(spark, table, TRANSACTION)
+    latest = latest_labels(read_parquet(spark, labels, FRAUD_LABEL))
+    alerts = save_report(rule_alerts(transactions, latest), analytics, "fraud_rule_alerts")
+    return save_report(rule_scorecard(alerts, transactions, latest), analytics, "fraud_rule_scores")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.access import label_requests, parse_log_lines
 from ledgerline.operators.accounts import features_as_of
+from ledgerline.operators.pseudonyms import with_account_token
 from ledgerline.operators.sketches import daily_account_sketches
 from ledgerline.schemas import ACCESS_GRANT, ACCESS_LOG_LINE, TRANSACTION
 from ledgerline.scratch import staged
@@ -36,6 +37,22 @@ def build_account_sketches(spark: SparkSession, *, table: str, analytics: str) -
     return save_report(sketches, analytics, "daily_account_sketches")
 
 
+def export_pseudonymous(
+    spark: SparkSession, *, table: str, raw: str, analytics: str, secret: bytes
+) -> DataFrame:
+    """Copy the transactions to analytics with tokens for accounts and without descriptions.
+
+    Which account a token stands for is stored only in the private location `raw`. On the command
+    line, the secret is the path of a file that holds it.
+    """
+    transactions = read_parquet(spark, table, TRANSACTION)
+    accounts = with_account_token(transactions.select("account_id").distinct(), secret)
+    save_report(accounts, raw, "account_tokens")
+    shown = transactions.drop("id", "account_id", "description").columns
+    copy = with_account_token(transactions, secret).select("id", "account_token", *shown)
+    return save_report(copy, analytics, "pseudonymous_transactions")
+
+
 def audit_access(spark: SparkSession, *, logs: str, grants: str, analytics: str) -> DataFrame:
     """Store each logged bucket request with the kind of policy that allows it."""
     parsed = parse_log_lines(read_access_logs(spark, logs))

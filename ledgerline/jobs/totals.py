@@ -1,4 +1,4 @@
-"""The ETL that keeps daily transaction totals: in full, incrementally, or through a database."""
+"""The ETL that keeps daily transaction totals: in full or incrementally."""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -9,22 +9,23 @@ from pyspark.sql import functions as F
 from ledgerline import files
 from ledgerline.jobs.archive import archive_topic, quarantine_lines
 from ledgerline.jobs.ingest import ingest_requests
-from ledgerline.operators.keyed import days_of, first_per_key, on_days, without_keys_of
+from ledgerline.operators.keyed import days_of, first_per_key, on_days
 from ledgerline.operators.messages import ARCHIVE_ORDER, triage_messages
-from ledgerline.operators.totals import TOTALS_FIELDS, daily_totals, with_day
-from ledgerline.schemas import ARCHIVE_LINE, DAILY_TOTALS, TRANSACTION, pick
+from ledgerline.operators.requests import default_currency
+from ledgerline.operators.totals import SERIES, TOTALS_FIELDS, daily_totals, with_day
+from ledgerline.schemas import ARCHIVE_LINE, DAILY_TOTALS, TRANSACTION, Schema, pick
 from ledgerline.scratch import staged
 from ledgerline.sources import lake
 from ledgerline.sources.archive import Archive
 from ledgerline.sources.batch_table import BatchTable
-from ledgerline.sources.database import Database
-from ledgerline.sources.inputs import read_archive, read_parquet
+from ledgerline.sources.inputs import read_archive
 from ledgerline.sources.topic import DEFAULT_TOPIC
 
-# The longest VARCHAR that the embedded database has, so that no text is cut on its way through.
-_KEY_TEXT = "varchar(32672)"
-_TRANSACTION_COLUMN_TYPES = dict.fromkeys(("account_id", "transaction_type", "status"), _KEY_TEXT)
-_TOTALS_COLUMN_TYPES = {**DAILY_TOTALS, "currency": _KEY_TEXT, "transaction_type": _KEY_TEXT}
+_MEASURES = ("txn_count", "total_amount", "account_count")
+_ACCOUNT_TOTALS = {
+    **pick(DAILY_TOTALS, "dt", *SERIES, "txn_count", "total_amount"),
+    **pick(TRANSACTION, "account_id"),
+}
 
 
 def _triage_for_totals(lines: DataFrame) -> DataFrame:
@@ -46,8 +47,9 @@ def totals_from_archive(spark: SparkSession, *, raw: str, analytics: str) -> Non
 class IncrementalTotals:
     """Daily totals that take in archive lines batch by batch.
 
-    A table of first copies tells new transactions from repeats. Distinct accounts cannot be added
-    up, so the days that a batch touches are recomputed from that table, and no other day is.
+    A table of first copies tells new transactions from repeats. What it gains and loses is passed
+    on to totals per account, and from there to the daily totals, whose distinct accounts so become
+    a plain sum. No step rereads the transactions that are counted already.
     """
 
     spark: SparkSession
@@ -65,30 +67,41 @@ class IncrementalTotals:
         with staged(_triage_for_totals(lines)) as triaged:
             messages = with_day(quarantine_lines(triaged, self.analytics))
             self.transactions().merge(batch_no, messages, _first_copies)
-        self._recompute_touched_days(batch_no)
+        self._pass_on(batch_no)
 
     def absorb_next(self, lines: DataFrame) -> None:
         """`absorb` for scheduled runs, which have no stream to number and replay their batches."""
-        table = self.transactions()
-        last = table.batches.batch_count() - 1
+        last = self.transactions().batches.batch_count() - 1
         if last >= 0 and not files.exists(self.spark, self._done_marker(last)):
-            table.finish(last)
-            self._recompute_touched_days(last)
+            self._pass_on(last)
         self.absorb(lines, last + 1)
 
-    def _recompute_touched_days(self, batch_no: int) -> None:
-        table = self.transactions()
-        gaining = days_of(table.added_by(batch_no))
-        removed = table.removed_by_last_batch()
-        losing = set() if removed is None else days_of(removed)
-        if gaining or losing:
-            totals = lake.daily_totals_table(self.spark, self.analytics)
-            transactions = on_days(table.read(), gaining | losing)
-            totals.replace(daily_totals(transactions))
-            if losing - gaining:
-                totals.clear_days(losing - days_of(transactions))
+    def _pass_on(self, batch_no: int) -> None:
+        changes = default_currency(self.transactions().changes_of(batch_no))
+        singles = changes.withColumns({"txn_count": F.lit(1), "total_amount": F.col("amount")})
+        accounts = self._add_up("account_totals", _ACCOUNT_TOTALS, singles, batch_no)
+        counted = accounts.changes_of(batch_no).withColumn("account_count", F.lit(1))
+        totals = self._add_up("running_totals", DAILY_TOTALS, counted, batch_no)
+        if touched := days_of(totals.changes_of(batch_no)):
+            current = totals.read(lambda rows: on_days(rows, touched))
+            published = lake.daily_totals_table(self.spark, self.analytics)
+            published.replace(current)
+            published.clear_days(touched - days_of(current))
         files.touch(self.spark, self._done_marker(batch_no))
 
+    def _add_up(self, name: str, schema: Schema, changes: DataFrame, batch_no: int) -> BatchTable:
+        """Add signed changes to a table of sums. A key without transactions leaves it."""
+        keys = [column for column in schema if column not in _MEASURES]
+        signed = {column: F.col(column) * F.col("sign") for column in schema if column in _MEASURES}
+
+        def combine(rows: DataFrame) -> DataFrame:
+            sums = rows.groupBy(*keys).agg(*(F.sum(column).alias(column) for column in signed))
+            return sums.where(" or ".join(f"{column} != 0" for column in signed))
+
+        table = BatchTable(self.spark, f"{self.analytics}/{name}", schema, keys)
+        table.merge(batch_no, changes.withColumns(signed), combine)
+        return table
+
     def _done_marker(self, batch_no: int) -> str:
         return f"{self.transactions().batches.batch(batch_no).path}/_TOTALLED"
 
@@ -105,39 +118,12 @@ def refresh_totals(
 
     Intervals may overlap or repeat, since a transaction that is known already changes nothing.
     """
-    lines = read_archive(spark, raw)
-    if since:
-        lines = lines.where(F.col("written_at") >= since)
+    lines = Archive(spark, raw).written_since(since) if since else read_archive(spark, raw)
     if until:
         lines = lines.where(F.col("written_at") < until)
     IncrementalTotals(spark, analytics).absorb_next(lines)
 
 
-def load_database(
-    spark: SparkSession, *, table: str, url: str, source: str = "transactions", connections: int = 8
-) -> None:
-    """Insert into the database table `source` the transactions that it lacks, creating it first."""
-    transactions = read_parquet(spark, table, TRANSACTION)
-    database = Database(spark, url, connections)
-    database.write(transactions.limit(0), source, _TRANSACTION_COLUMN_TYPES)
-    stored = database.read(source, TRANSACTION, split_by="id")
-    database.write(without_keys_of(transactions, stored, ["id"]), source, _TRANSACTION_COLUMN_TYPES)
-
-
-def totals_in_database(
-    spark: SparkSession,
-    *,
-    url: str,
-    source: str = "transactions",
-    target: str = "daily_totals",
-    connections: int = 8,
-) -> None:
-    """Read a database's transactions in parallel and store their daily totals in it."""
-    database = Database(spark, url, connections)
-    totals = daily_totals(database.read(source, TRANSACTION, split_by="id"))
-    database.write(totals, target, _TOTALS_COLUMN_TYPES, mode="overwrite")
-
-
 def requests_to_totals(
     spark: SparkSession,
     *,

@@ -1,6 +1,5 @@
 """Supervised fraud models: one with account history for tables, one for single messages."""
 
-import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
@@ -15,14 +14,16 @@ from ledgerline.operators.accounts import WALLET
 from ledgerline.operators.hot_keys import skew_join
 from ledgerline.operators.keyed import last_per_key
 from ledgerline.operators.ordered import running_sum, scan_groups
-from ledgerline.operators.parallel import parallelism
 from ledgerline.operators.requests import default_currency
 from ledgerline.operators.time_windows import Latest, Sum, before, with_time_windows
 from ledgerline.scratch import materialize, staged
 from ledgerline.sources.tables import Table
 
+# Bagging follows the partitions, so their number is a part of the model, like the seed: the same
+# number gives the same forest on any cluster. Raise it to train on more cores.
+TRAINING_PARTITIONS = 8
+
 _FOREST = {"numTrees": 24, "maxDepth": 8, "minInstancesPerNode": 3, "seed": 1}
-_EXAMPLES_PER_TASK = 20_000
 _MODEL_CARD = {"cutoff": "timestamp", "examples": "bigint", "frauds": "bigint"}
 _HABIT = {
     "account_id": "string",
@@ -87,10 +88,8 @@ def with_history_features(transactions: DataFrame) -> DataFrame:
     return described.select("id", "created_at", features)
 
 
-def _fit_forest(examples: DataFrame, count: int) -> RandomForestClassificationModel:
-    # Bagging follows the order of rows, so a fixed order makes training reproducible.
-    tasks = min(math.ceil(count / _EXAMPLES_PER_TASK), parallelism(examples.sparkSession))
-    in_order = examples.repartition(tasks, "id").sortWithinPartitions("id")
+def _fit_forest(examples: DataFrame, partitions: int) -> RandomForestClassificationModel:
+    in_order = examples.repartition(partitions, "id").sortWithinPartitions("id")
     vectors = in_order.withColumn("features", array_to_vector("features"))
     return RandomForestClassifier(**_FOREST).fit(vectors)
 
@@ -104,7 +103,9 @@ class FraudModel:
     forest: RandomForestClassificationModel | None
 
     @staticmethod
-    def train(described: DataFrame, verdicts: DataFrame, cutoff: datetime, path: str) -> None:
+    def train(
+        described: DataFrame, verdicts: DataFrame, cutoff: datetime, path: str, partitions: int
+    ) -> None:
         """Fit on what was created and labelled before `cutoff`, and save the model at `path`."""
         earlier = described.where(F.col("created_at") < cutoff)
         labelled = earlier.join(latest_labels(verdicts, cutoff), "id")
@@ -114,7 +115,7 @@ class FraudModel:
             card.replace(counts.withColumn("cutoff", F.lit(cutoff)))
             _, total, frauds = card.read().first()
             if 0 < frauds < total:
-                _fit_forest(examples, total).write().overwrite().save(f"{path}/forest")
+                _fit_forest(examples, partitions).write().overwrite().save(f"{path}/forest")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModel":
@@ -156,7 +157,9 @@ class MessageScorer:
         return self.model.cutoff
 
     @staticmethod
-    def train(transactions: DataFrame, verdicts: DataFrame, cutoff: datetime, path: str) -> None:
+    def train(
+        transactions: DataFrame, verdicts: DataFrame, cutoff: datetime, path: str, partitions: int
+    ) -> None:
         earlier = default_currency(transactions.where(F.col("created_at") < cutoff))
         habits = Table(transactions.sparkSession, f"{path}/habits", _HABIT)
         habits.replace(
@@ -170,7 +173,7 @@ class MessageScorer:
             F.col("usual_count") - 1,
             F.col("usual_size") - size(),
         )
-        FraudModel.train(described, verdicts, cutoff, path)
+        FraudModel.train(described, verdicts, cutoff, path, partitions)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "MessageScorer":

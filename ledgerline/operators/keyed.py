@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.utc import EXACT_JSON_TIMES
 from ledgerline.operators.parallel import will_be_broadcast
 
+MAX_RANGES = 32
+_AS_NUMBER = {"int": F.col, "bigint": F.col, "date": F.unix_date, "timestamp": F.unix_micros}
+
 
 def _one_per_key(
     extreme: Callable[[Column], Column],
@@ -39,19 +44,37 @@ def last_per_key(
     return _one_per_key(F.max, rows, keys, order, also)
 
 
-def within_range(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """Before a join, narrow a large table to the range that `column` has in `other`.
+def _in_cells(values: DataFrame) -> DataFrame:
+    """Give each `value` a `cell` that rises with it. Only cells with no gap between them adjoin."""
+    as_number = _AS_NUMBER.get(values.dtypes[0][1])
+    if as_number is None:
+        quantiles = values.distinct().repartitionByRange(MAX_RANGES, "value")
+        return quantiles.withColumn("cell", 2 * F.spark_partition_id())
+    number = as_number("value").cast("double")
+    ends = values.select(F.array(F.min(number), F.max(number) - F.min(number) + 1)).scalar()
+    return values.withColumn("cell", F.floor((number - ends[0]) / ends[1] * (2 * MAX_RANGES - 1)))
+
+
+def within_ranges(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """Before a join, narrow a large table to the few ranges that `column` occupies in `other`.
 
-    The bounds reach the scan as constants, so a lookup of recent keys skips the files of older
-    ones. A table small enough to broadcast is not worth the extra job and comes back whole.
+    The bounds reach the scan as constants, so a lookup of recent keys and a stray old one skips the
+    row groups in between. A table small enough to broadcast is not worth the job and stays whole.
     """
     if will_be_broadcast(rows):
         return rows
+    values = other.select(F.col(column).alias("value")).dropna()
     # As JSON the bounds stay exact; Python's dates and times would shift with calendar and zone.
-    bounds = other.select(F.array(F.min(column), F.max(column)).alias("ends"))
-    (as_json,) = bounds.select(F.to_json("ends", EXACT_JSON_TIMES)).first()
-    ends = F.from_json(F.lit(as_json), bounds.schema["ends"].dataType, EXACT_JSON_TIMES)
-    return rows.where(F.col(column).between(ends[0], ends[1]))
+    bounds = F.to_json(F.array(F.min("value"), F.max("value")), EXACT_JSON_TIMES)
+    cells = dict(_in_cells(values).groupBy("cell").agg(bounds).collect())
+    firsts = sorted(cell for cell in cells if cell - 1 not in cells)
+    lasts = sorted(cell for cell in cells if cell + 1 not in cells)
+
+    def ends(cell: int) -> Column:
+        return F.from_json(F.lit(cells[cell]), f"array<{values.dtypes[0][1]}>", EXACT_JSON_TIMES)
+
+    ranges = (F.col(column).between(ends(a)[0], ends(b)[1]) for a, b in zip(firsts, lasts))
+    return rows.where(reduce(or_, ranges, F.lit(False)))
 
 
 def days_of(rows: DataFrame, column: str = "dt") -> set[date]:
@@ -67,7 +90,7 @@ def on_days(rows: DataFrame, days: set[date], column: str = "dt") -> DataFrame:
 
 def with_keys_of(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows of a keyed table whose key occurs in `wanted`."""
-    candidates = within_range(rows, wanted, keys[0])
+    candidates = within_ranges(rows, wanted, keys[0])
     return candidates.join(wanted.select(*keys).distinct(), list(keys), "left_semi")
 
 

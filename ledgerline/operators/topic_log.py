@@ -6,7 +6,7 @@ A topic has few partitions, so each is a hot group, and all scans along one are
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.utc import (
@@ -92,20 +92,24 @@ def partition_load(records: DataFrame, max_bytes: int = RETENTION_BYTES) -> Data
     )
 
 
+def flush_time(seconds: int) -> Column:
+    """The end of the fixed period in which a record arrived."""
+    return plus_seconds(period_start("record_ts", seconds), seconds)
+
+
 def assign_flush_batches(
     records: DataFrame, size: int = BATCH_SIZE, seconds: int = FLUSH_SECONDS
 ) -> DataFrame:
     """Give distinct records a reproducible batch: `flush_at`, the end of their fixed period, and
     `chunk`, which cuts a partition's records of that period into runs of `size`."""
-    period_end = plus_seconds(period_start("record_ts", seconds), seconds)
-    timed = records.withColumn("flush_at", period_end)
+    timed = records.withColumn("flush_at", flush_time(seconds))
     numbered = scan_groups(
         timed, ["partition_no", "flush_at"], ["record_offset"], {"place": position()}
     )
     return numbered.withColumn("chunk", F.expr(f"int((place - 1) div {size})")).drop("place")
 
 
-def batch_manifest(batched: DataFrame) -> DataFrame:
+def batch_manifest(batched: DataFrame, *also: Column) -> DataFrame:
     """One row per batch of `assign_flush_batches`, under a logical name made of its flush time."""
     stamp = format_utc("flush_at", "yyyy-MM-dd-HH-mm-ss")
     return batched.groupBy("partition_no", "flush_at", "chunk").agg(
@@ -114,6 +118,7 @@ def batch_manifest(batched: DataFrame) -> DataFrame:
         F.min("record_offset").alias("first_offset"),
         F.max("record_offset").alias("last_offset"),
         F.sum("size_bytes").alias("payload_bytes"),
+        *also,
     )
 
 

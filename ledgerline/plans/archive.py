@@ -13,6 +13,7 @@ from ledgerline.plans.topic import RETENTION_AS_OF
 from ledgerline.scratch import new_folder
 from ledgerline.sources import lake
 from ledgerline.sources.archive import Archive
+from ledgerline.sources.archive_fetch import fetch_batches
 from ledgerline.sources.datasets import load, table_path, topic_location
 from ledgerline.streaming.flow import stream_consumer
 from ledgerline.streaming.transactions import deliveries, stream_deliveries
@@ -29,7 +30,15 @@ def archive_topic_with_manifest(spark: SparkSession, data_dir: str) -> DataFrame
     """Archive the topic's backlog and return the manifest of its batches."""
     raw = new_folder(spark, "raw")
     archive.archive_topic(spark, **topic_location(data_dir), raw=raw)
-    return Archive(spark, raw).manifest().read()
+    return Archive(spark, raw).manifest().read().drop("links", "batch")
+
+
+def fetch_archive_batches_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic's backlog, and get every batch's lines back by its timestamped name."""
+    raw = new_folder(spark, "raw")
+    archive.archive_topic(spark, **topic_location(data_dir), raw=raw)
+    stored = Archive(spark, raw)
+    return fetch_batches(stored, stored.manifest().read()).lines
 
 
 def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:

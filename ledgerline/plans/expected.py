@@ -1,7 +1,7 @@
 """The exact queries restated in DuckDB's SQL, as an independent check of their results.
 
 `sql/<query>.sql` is one statement over the input tables. In it, `$name` stands for the subquery
-in `sql/shared/<name>.sql`.
+in `sql/shared/<name>.sql`, or for the query of that name.
 """
 
 import re
@@ -12,7 +12,9 @@ _SQL = files(__package__) / "sql"
 
 def _expand(statement: str) -> str:
     def subquery(found: re.Match) -> str:
-        return f"(\n{_expand((_SQL / 'shared' / f'{found[1]}.sql').read_text('utf-8'))})"
+        candidates = (folder / f"{found[1]}.sql" for folder in (_SQL / "shared", _SQL))
+        source = next(candidate for candidate in candidates if candidate.is_file())
+        return f"(\n{_expand(source.read_text('utf-8'))})"
 
     return re.sub(r"\$([a-z_]+)", subquery, statement)
 

@@ -4,8 +4,9 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerline.jobs.fraud import train_and_score, train_message_scorer
+from ledgerline.jobs.fraud import backtest_rules, train_and_score, train_message_scorer
 from ledgerline.models.anomalies import anomaly_scores, flag_top
+from ledgerline.models.drift import weekly_drift
 from ledgerline.operators import fraud_rules
 from ledgerline.scratch import new_folder
 from ledgerline.sources.datasets import load, table_path, topic_location
@@ -64,6 +65,19 @@ def _training_data(data_dir: str) -> dict[str, str]:
     }
 
 
+def backtest_fraud_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the alerts of five rules, and return each rule's precision and recall."""
+    analytics = new_folder(spark, "analytics")
+    return backtest_rules(spark, **_training_data(data_dir), analytics=analytics)
+
+
+def transaction_feature_drift(
+    spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
+) -> DataFrame:
+    """How far each week has drifted from the training period, to tell when to train again."""
+    return weekly_drift(load(spark, data_dir, "bank_transactions"), cutoff)
+
+
 def train_fraud_model(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:

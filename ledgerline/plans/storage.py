@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.jobs.reports import audit_access
 from ledgerline.operators import access, object_versions
+from ledgerline.operators.attribution import attribute_versions
 from ledgerline.scratch import new_folder
 from ledgerline.sources.datasets import load, table_path
 from ledgerline.streaming.alerts import denial_alerts, stream_denials
@@ -89,6 +90,14 @@ def reads_by_storage_tier(spark: SparkSession, data_dir: str, bucket: str = "pri
     return object_versions.reads_by_tier(reads, load(spark, data_dir, "object_versions"))
 
 
+def attribute_object_changes(
+    spark: SparkSession, data_dir: str, bucket: str = "private"
+) -> DataFrame:
+    """Who wrote or deleted each object version, and the changes that no request explains."""
+    versions = load(spark, data_dir, "object_versions")
+    return attribute_versions(versions, _parsed_logs(spark, data_dir), bucket)
+
+
 def stream_access_denial_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the logs into alerts for addresses that are denied five times in ten minutes."""
     output = new_folder(spark, "denials")

@@ -1,25 +1,39 @@
-"""The JSON archive as a sink: topic records in, files of one message per line out."""
+"""The JSON archive: topic records in, files of one message per line out."""
 
 import math
+from bisect import bisect_left
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import files
 from ledgerline.functions.utc import utc_day
-from ledgerline.operators.keyed import within_range
+from ledgerline.operators.hot_keys import HotKeys
+from ledgerline.operators.keyed import within_ranges
+from ledgerline.operators.ordered import position, scan_groups
 from ledgerline.operators.parallel import parallelism
 from ledgerline.operators.topic_log import (
     BATCH_SIZE,
+    FLUSH_SECONDS,
     RECORD_KEY,
     assign_flush_batches,
     batch_manifest,
+    flush_time,
 )
 from ledgerline.schemas import ARCHIVE_LINE, no_rows
 from ledgerline.scratch import staged
-from ledgerline.sources.inputs import ARCHIVE_FOLDER, read_archive
-from ledgerline.sources.tables import NumberedTable
+from ledgerline.sources.inputs import (
+    ARCHIVE_FOLDER,
+    is_table,
+    read_archive,
+    read_archive_files,
+    stream_notes,
+)
+from ledgerline.sources.numbered_table import NumberedTable
+from ledgerline.sources.tables import Table
 
 MANIFEST = {
     "partition_no": "bigint",
@@ -30,12 +44,17 @@ MANIFEST = {
     "first_offset": "bigint",
     "last_offset": "bigint",
     "payload_bytes": "bigint",
+    # For each of the batch's lines in order: its file under the archive, its place there, its CRC.
+    "links": "array<struct<stored_file: string, stored_line: bigint, crc: bigint>>",
 }
 
 # Archived offsets are remembered as a bitmap: one word per 64 consecutive offsets of a partition.
 _ARCHIVED_OFFSETS = {"partition_no": "bigint", "word": "bigint", "bits": "bigint", "dt": "date"}
 _WORD_KEY = ["partition_no", "word"]
 
+# A task is dealt blocks of one day, 8 partitions and 4,096 offsets, and writes them in this order.
+_BLOCK = "xxhash64(dt, partition_no >> 3, record_offset >> 12)"
+_LINE_ORDER = ["flush_at", *RECORD_KEY]
 _FILES_PER_TASK = 20
 _LINE_FILE_OPTIONS = {
     "partitionOverwriteMode": "static",
@@ -43,6 +62,8 @@ _LINE_FILE_OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": "true",
 }
+# Spark names a file by its task and by how many that task has written in the folder before.
+_LINE_FILE = r"(batch=\d+/dt=([^/]+)/part-(\d+)-[^/]*\.c(\d+)\.[^/]*)\z"
 
 
 @dataclass(frozen=True)
@@ -51,7 +72,7 @@ class Archive:
 
     A write counts as done when its offsets are stored. Until then a new attempt takes the same
     number and replaces the files, and afterwards its records are skipped, in whatever order and
-    however late they are delivered again.
+    however late they are delivered again. Readers follow these numbers and list only new folders.
     """
 
     spark: SparkSession
@@ -65,8 +86,22 @@ class Archive:
     def exists(self) -> bool:
         return files.exists(self.spark, self.folder)
 
-    def manifest(self) -> NumberedTable:
-        return NumberedTable(self.spark, f"{self.raw}/archive_manifest", MANIFEST)
+    def manifest(self) -> Table:
+        return Table(self.spark, f"{self.raw}/archive_manifest", {**MANIFEST, "batch": "int"})
+
+    def _offsets(self) -> NumberedTable:
+        path = f"{self.raw}/archive_offsets"
+        return NumberedTable(self.spark, path, _ARCHIVED_OFFSETS, "dt", _merge_words)
+
+    def _batch_folder(self, batch_no: int) -> str:
+        return f"{self.folder}/batch={batch_no}"
+
+    def _is_foreign(self) -> bool:
+        """Whether the lines are a table, or files that something else wrote without numbers."""
+        return is_table(self.raw) or (self.exists() and not self._offsets().exists())
+
+    def _lines_of_batches(self, numbers: Iterable[int]) -> DataFrame:
+        return read_archive_files(self.spark, [self._batch_folder(number) for number in numbers])
 
     def lines(self) -> DataFrame:
         """The archived lines with the day that they are filed under and their file."""
@@ -75,65 +110,140 @@ class Archive:
         day = F.regexp_extract("object_key", r".*/dt=([^/]+)/", 1).try_cast("date")
         return lines.select(day.alias("dt"), "line", F.col("object_key").alias("file_name"))
 
+    def written_since(self, since: datetime) -> DataFrame:
+        """The lines of the files that appeared from `since` on, whatever day they belong to."""
+
+        def finished_at(batch_no: int) -> datetime:
+            return files.modified_at(self.spark, self._announcement(batch_no))
+
+        if self._is_foreign():
+            lines = read_archive(self.spark, self.raw)
+        else:
+            batches = range(self._announce_last_batch())
+            lines = self._lines_of_batches(batches[bisect_left(batches, since, key=finished_at) :])
+        return lines.where(F.col("written_at") >= since)
+
+    def arrivals(self) -> DataFrame:
+        """A stream of what is new, which `lines_of` turns into lines within each micro-batch.
+
+        It follows a small note per finished write, so it neither lists nor remembers their files.
+        """
+        if self._is_foreign():
+            return read_archive(self.spark, self.raw, stream=True)
+        notes = stream_notes(self.spark, f"{self.raw}/archive_announcements")
+        return notes.selectExpr("bigint(value) as archive_batch")
+
+    def lines_of(self, arrivals: DataFrame) -> DataFrame:
+        if "archive_batch" not in arrivals.columns:
+            return arrivals.select(*ARCHIVE_LINE).where("line is not null")
+        numbers = arrivals.select("archive_batch").dropna().collect()
+        return self._lines_of_batches(number for (number,) in numbers)
+
+    def _announcement(self, batch_no: int) -> str:
+        return f"{self.raw}/archive_announcements/{batch_no}"
+
+    def _announce_last_batch(self) -> int:
+        """Tell readers of the last finished write if need be, and give the number of writes."""
+        count = self._offsets().batch_count()
+        if count:
+            files.write_note(self.spark, self._announcement(count - 1), str(count - 1))
+        return count
+
     def append(self, records: DataFrame, manifest_seconds: int | None = None) -> None:
         """Archive the new records. With `manifest_seconds`, list their batches in the manifest."""
-        offsets = NumberedTable(self.spark, f"{self.raw}/archive_offsets", _ARCHIVED_OFFSETS)
-        batch_no = offsets.batch_count()
+        offsets, batch_no = self._offsets(), self._announce_last_batch()
         if not offsets.exists():
-            if files.exists(self.spark, files.batch_folder(self.folder, 0)):
+            if files.exists(self.spark, self._batch_folder(0)):
                 raise ValueError(f"{offsets.path} is gone; a write would replace archived files.")
             files.make_folder(self.spark, offsets.path)
-        pending = _distinct_with_value(records)
+        pending = _as_lines(records, manifest_seconds or FLUSH_SECONDS)
         if batch_no:
-            delivered = records.select(utc_day("record_ts").alias("dt"))
-            bitmaps = within_range(offsets.read_before(batch_no), delivered, "dt")
-            pending = _not_in_bitmaps(pending, bitmaps)
+            pending = _not_in_bitmaps(pending, within_ranges(offsets.read(), pending, "dt"))
         with staged(pending) as new:
             count = new.count()
             if not count:
                 return
-            self._write_lines(new, count, batch_no)
+            # The cost is in making files, so even few lines are dealt to several tasks.
+            lines_per_task = self.batch_size * _FILES_PER_TASK
+            tasks = min(parallelism(self.spark), math.ceil(count / lines_per_task))
+            new = new.withColumn("task", F.expr(f"int(pmod({_BLOCK}, {tasks}))"))
+            self._write_lines(new, tasks, batch_no)
             if manifest_seconds:
                 self._write_manifest(new, batch_no, manifest_seconds)
-            words = new.groupBy(*_WORD_KEY, "dt").agg(F.bit_or("bit").alias("bits"))
-            offsets.batch(batch_no).replace(words)
-
-    def _write_lines(self, records: DataFrame, count: int, batch_no: int) -> None:
-        # The cost is in making files, so tasks get equal ranges of lines however small those are.
-        tasks = min(parallelism(self.spark), math.ceil(count / self.batch_size / _FILES_PER_TASK))
-        in_order = ["dt", "record_ts", *RECORD_KEY]
+            offsets.append(batch_no, _merge_words(new))
+        files.write_note(self.spark, self._announcement(batch_no), str(batch_no))
+
+    def _write_lines(self, records: DataFrame, tasks: int, batch_no: int) -> None:
+        """One shuffle deals out the lines and brings a record's repeats together."""
+        if flood := HotKeys.find(records, RECORD_KEY):
+            records = records.where(~flood.is_hot()).union(records.where(flood.is_hot()).distinct())
+        in_order = Window.partitionBy("task").orderBy("dt", *_LINE_ORDER)
+        record = F.struct(*RECORD_KEY)
         lines = (
-            records.repartitionByRange(tasks, *in_order)
-            .sortWithinPartitions(*in_order)
-            .select("dt", F.expr(r"replace(replace(record_value, '\r', ' '), '\n', ' ')"))
+            records.repartitionById(tasks, "task")
+            .withColumn("is_repeat", F.lag(record).over(in_order).eqNullSafe(record))
+            .where("not is_repeat")
+            .sortWithinPartitions("dt", *_LINE_ORDER)
+        )
+        writer = lines.select("dt", "line").write.partitionBy("dt").mode("overwrite")
+        writer.options(**_LINE_FILE_OPTIONS, maxRecordsPerFile=self.batch_size)
+        writer.text(self._batch_folder(batch_no))
+
+    def _with_links(self, records: DataFrame, batch_no: int) -> DataFrame:
+        """Work out where each line went by repeating the writer's count, without the lines."""
+
+        def part(group: int, kind: str) -> Column:
+            return F.regexp_extract("path", _LINE_FILE, group).cast(kind)
+
+        listing = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        stored = listing.load(self._batch_folder(batch_no)).select(
+            part(1, "string").alias("stored_file"),
+            part(2, "date").alias("dt"),
+            part(3, "int").alias("task"),
+            part(4, "bigint").alias("file_no"),
         )
-        writer = lines.write.partitionBy("dt").mode("overwrite")
-        writer.options(**_LINE_FILE_OPTIONS, maxRecordsPerFile=self.batch_size).text(
-            files.batch_folder(self.folder, batch_no)
+        return (
+            scan_groups(records, ["dt", "task"], _LINE_ORDER, {"written": position()})
+            .withColumn("file_no", F.expr(f"(written - 1) div {self.batch_size}"))
+            .withColumn("stored_line", F.expr(f"(written - 1) % {self.batch_size} + 1"))
+            .join(stored, ["dt", "task", "file_no"], "left")
         )
 
     def _write_manifest(self, records: DataFrame, batch_no: int, seconds: int) -> None:
-        batches = batch_manifest(assign_flush_batches(records, self.batch_size, seconds))
-        if batch_no:
-            # A period that an earlier run began goes on with its next chunk number.
-            period = ["partition_no", "flush_at"]
-            listed = self.manifest().read_before(batch_no).groupBy(*period).count()
-            batches = batches.join(listed, period, "left")
-            batches = batches.withColumn("chunk", F.col("chunk") + F.zeroifnull("count"))
-        self.manifest().batch(batch_no).replace(batches)
-
-
-def _distinct_with_value(records: DataFrame) -> DataFrame:
-    derived = {
-        "dt": utc_day("record_ts"),
-        "word": F.expr("record_offset >> 6"),
-        "bit": F.expr("shiftleft(1L, int(record_offset & 63))"),
-        "size_bytes": F.octet_length("record_value"),
-    }
-    with_value = records.where("record_value != ''").drop("record_key")
-    return with_value.distinct().withColumns(derived)
+        link = F.struct("stored_file", "stored_line", "crc").alias("link")
+        links = F.sort_array(F.collect_list(F.struct("record_offset", link)))["link"].alias("links")
+        with staged(self._with_links(records.drop("line").distinct(), batch_no)) as linked:
+            batches = batch_manifest(assign_flush_batches(linked, self.batch_size, seconds), links)
+            if batch_no:
+                # A period that an earlier run began goes on with its next chunk number.
+                period = ["partition_no", "flush_at"]
+                earlier = self.manifest().read().where(F.col("batch") < batch_no)
+                listed = within_ranges(earlier, linked, "flush_at").groupBy(*period).count()
+                batches = batches.join(listed, period, "left")
+                batches = batches.withColumn("chunk", F.col("chunk") + F.zeroifnull("count"))
+            Table(self.spark, f"{self.manifest().path}/batch={batch_no}", MANIFEST).replace(batches)
+
+
+def _as_lines(records: DataFrame, flush_seconds: int) -> DataFrame:
+    line = F.expr(r"replace(replace(record_value, '\r', ' '), '\n', ' ')")
+    return records.where("record_value != ''").select(
+        *RECORD_KEY,
+        "record_ts",
+        utc_day("record_ts").alias("dt"),
+        flush_time(flush_seconds).alias("flush_at"),
+        F.expr("record_offset >> 6 as word"),
+        F.expr("shiftleft(1L, int(record_offset & 63)) as bits"),
+        F.octet_length("record_value").alias("size_bytes"),
+        F.crc32(line).alias("crc"),
+        line.alias("line"),
+    )
+
+
+def _merge_words(words: DataFrame) -> DataFrame:
+    return words.groupBy(*_WORD_KEY, "dt").agg(F.bit_or("bits").alias("bits"))
 
 
 def _not_in_bitmaps(records: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    archived = bitmaps.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("bits"))
-    return records.join(archived, _WORD_KEY, "left").where("(zeroifnull(bits) & bit) = 0")
+    archived = bitmaps.groupBy(*_WORD_KEY).agg(F.bit_or("bits").alias("archived"))
+    joined = records.join(archived, _WORD_KEY, "left")
+    return joined.where("(zeroifnull(archived) & bits) = 0").drop("archived")

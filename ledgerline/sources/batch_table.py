@@ -1,51 +1,54 @@
 """An idempotent upsert sink for `foreachBatch`, on plain Parquet."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline import files
-from ledgerline.operators.keyed import with_keys_of, without_keys_of
+from ledgerline.operators.keyed import with_keys_of
 from ledgerline.schemas import Schema, conform, no_rows
 from ledgerline.scratch import staged
-from ledgerline.sources.tables import NumberedTable, Table
+from ledgerline.sources.numbered_table import NumberedTable, Transform
 
-Transform = Callable[[DataFrame], DataFrame]
+
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Rows with a `sign` of 1 or -1, without the additions and removals that cancel."""
+    summed = changes.groupBy(*changes.drop("sign").columns).agg(F.sum("sign").alias("sign"))
+    return summed.where("sign != 0")
 
 
 @dataclass(frozen=True)
 class BatchTable:
-    """A table with one row per key, kept in the `batch=N` folder of the batch that last changed it.
+    """A table with one row per key, to which a batch appends just the rows that it adds or removes.
 
-    A batch of new keys only adds a folder. Older folders are rewritten only if they lose a row.
-    What a batch adds and removes is written down before any older folder is touched, so a batch
-    that is replayed after a stop at any point finishes the same change and never applies it twice.
+    A batch is one write, so one that is replayed after a stop at any point applies exactly once.
+    Older rows end up sorted by `sorted_by`, which is the first key unless another is named.
     """
 
     spark: SparkSession
     path: str
     schema: Schema
     keys: Sequence[str]
+    sorted_by: str | None = None
 
     @property
     def batches(self) -> NumberedTable:
-        return NumberedTable(self.spark, self.path, self.schema)
+        """A removal repeats the row, with the batch that it was `added_in` and a `sign` of -1."""
+        schema = {**self.schema, "added_in": "bigint", "sign": "int"}
+        sorted_by = self.sorted_by or self.keys[0]
+        return NumberedTable(self.spark, self.path, schema, sorted_by, net_changes)
 
-    def read(self) -> DataFrame:
-        return self.batches.read()
+    def read(self, narrow: Transform = lambda rows: rows) -> DataFrame:
+        """The current rows that the filter `narrow` keeps."""
+        return self._current(narrow(self.batches.read())).select(*self.schema)
 
-    def added_by(self, batch_no: int) -> DataFrame:
-        """The rows that the latest batch added."""
-        return self.batches.batch(batch_no).read()
+    def changes_of(self, batch_no: int) -> DataFrame:
+        """The rows that the latest batch added and removed, told apart by their `sign`."""
+        return self.batches.batch(batch_no).read().drop("added_in")
 
-    def removed_by_last_batch(self) -> DataFrame | None:
-        """The rows that the latest batch replaced or removed; None if there were none."""
-        removed = self._journal("removed")
-        if not removed.exists() or removed.read().isEmpty():
-            return None
-        return removed.read()
+    def added_by(self, batch_no: int) -> DataFrame:
+        return self.changes_of(batch_no).where("sign > 0").drop("sign")
 
     def merge(self, batch_no: int, rows: DataFrame, combine: Transform) -> None:
         """Upsert `rows`. `combine` reduces any mix of stored and new rows to one row per key."""
@@ -60,52 +63,23 @@ class BatchTable:
             )
 
     def revise(self, batch_no: int, affected: Transform, rebuild: Transform) -> None:
-        """Replace `affected(stored rows)` by `rebuild(those rows)`, as batch `batch_no`."""
+        """Replace the rows that the filter `affected` keeps by `rebuild(those rows)`."""
         finished = self.batches.batch_count()
         if batch_no not in (finished - 1, finished):
             raise ValueError(
                 f"{self.path} holds {finished} batches, so batch {batch_no} is not its stream's."
             )
+        as_added = {"added_in": F.lit(batch_no), "sign": F.lit(1)}
         if batch_no == finished == 0:
-            self.batches.batch(0).replace(rebuild(no_rows(self.spark, self.schema)))
+            self.batches.append(0, rebuild(no_rows(self.spark, self.schema)).withColumns(as_added))
         elif batch_no == finished:
-            self._record_change(batch_no, affected, rebuild)
-        self.finish(batch_no)
-
-    def _record_change(self, batch_no: int, affected: Transform, rebuild: Transform) -> None:
-        def differing(rows: DataFrame, others: DataFrame) -> DataFrame:
-            whole = F.struct(*self.schema).alias("_row")
-            return rows.select("*", whole).join(others.select(whole), "_row", "left_anti")
-
-        stored = self.batches.read_before(batch_no)
-        with (
-            staged(affected(stored)) as old,
-            staged(conform(rebuild(old.drop("batch")), self.schema)) as new,
-        ):
-            self._journal("removed").replace(differing(old, new))
-            self.batches.batch(batch_no).replace(differing(new, old))
-
-    def finish(self, batch_no: int) -> None:
-        """Drop the rows that the latest batch replaced from their older folders."""
-        removed = self.removed_by_last_batch()
-        if removed is None:
-            return
-        losing = _batches_of(removed)
-        survivors = self._journal("survivors")
-        saved = f"{survivors.path}/_of_batch_{batch_no}"
-        if not files.exists(self.spark, saved):
-            stored = self.batches.read_before(batch_no).where(F.col("batch").isin(losing))
-            survivors.replace(without_keys_of(stored, removed, self.keys))
-            files.touch(self.spark, saved)
-        kept = survivors.read()
-        writer = kept.hint("rebalance", "batch").write.partitionBy("batch").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
-        for emptied in losing - _batches_of(kept):
-            self.batches.batch(emptied).replace(no_rows(self.spark, self.schema))
-
-    def _journal(self, name: str) -> Table:
-        return Table(self.spark, f"{self.path}/_journal/{name}", {**self.schema, "batch": "int"})
-
-
-def _batches_of(rows: DataFrame) -> set[int]:
-    return {batch_no for (batch_no,) in rows.select("batch").distinct().collect()}
+            with staged(net_changes(affected(self.batches.read()))) as old:
+                new = conform(rebuild(old.select(*self.schema)), self.schema).withColumns(as_added)
+                both = new.unionByName(old.withColumn("sign", F.lit(-1))).groupBy(*self.schema)
+                net = both.agg(F.min("added_in").alias("added_in"), F.sum("sign").alias("sign"))
+                self.batches.append(batch_no, net.where("sign != 0"))
+
+    def _current(self, changes: DataFrame) -> DataFrame:
+        version = F.struct(*self.keys, "added_in").alias("_version")
+        removed = changes.where("sign < 0").select(version)
+        return changes.where("sign > 0").select("*", version).join(removed, "_version", "left_anti")

@@ -4,14 +4,23 @@ A location that ends in `.parquet` is a table that already has the input's colum
 folder of the raw files.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import files
-from ledgerline.schemas import ACCESS_LOG_LINE, ARCHIVE_LINE, REQUEST, Schema, ddl
+from ledgerline.functions.evaluation import once
+from ledgerline.functions.json_text import read_object
+from ledgerline.functions.text import read_integer, read_zoned_time
+from ledgerline.operators.ordered import position, scan_groups
+from ledgerline.schemas import ACCESS_LOG_LINE, ARCHIVE_LINE, REQUEST, Schema, conform, ddl, no_rows
+from ledgerline.scratch import materialize
 from ledgerline.settings import MAX_BATCH_BYTES
 
 ARCHIVE_FOLDER = "archive"
+_TEXT = {"value": "string"}
+_WHOLE_FILES = {"wholetext": "true", "recursiveFileLookup": "true"}
 
 
 def _scan(
@@ -30,7 +39,7 @@ def read_parquet(spark: SparkSession, path: str, schema: Schema, stream: bool =
     return _scan(spark, path, "parquet", schema, stream).select(*schema)
 
 
-def _is_table(location: str) -> bool:
+def is_table(location: str) -> bool:
     return location.rstrip("/").endswith(".parquet")
 
 
@@ -44,12 +53,8 @@ def _array_items(content: Column) -> Column:
     return F.coalesce(F.from_json(content, "array<string>"), _text_lines(content))
 
 
-def _file_entries(spark: SparkSession, folder: str, stream: bool, split=_text_lines) -> DataFrame:
-    """Numbered entries of many small files. Each file is read whole, to number them in order."""
-    options = {"wholetext": "true", "recursiveFileLookup": "true"}
-    # A consumer that stopped replaces its last files, and a stream then finds the new ones.
-    options["ignoreMissingFiles"] = str(stream)
-    contents = _scan(spark, folder, "text", {"value": "string"}, stream, **options)
+def _file_entries(contents: DataFrame, split=_text_lines) -> DataFrame:
+    """Numbered entries of files that were read whole, as a batch's limit keeps them small."""
     return contents.select("_metadata", F.posexplode(split(F.col("value")))).selectExpr(
         "_metadata.file_path as object_key",
         "pos + 1L as line_no",
@@ -59,10 +64,22 @@ def _file_entries(spark: SparkSession, folder: str, stream: bool, split=_text_li
 
 
 def read_requests(spark: SparkSession, location: str, stream: bool = False) -> DataFrame:
-    """Logged requests. Raw files hold JSON lines with `request_id`, `received_at` and `body`."""
-    if _is_table(location):
+    """Logged requests. Raw files hold JSON lines with `request_id`, `received_at` and `body`.
+
+    A raw line without a readable id and time comes back as `broken_line`.
+    """
+    if is_table(location):
         return read_parquet(spark, location, REQUEST, stream)
-    return _scan(spark, location, "json", REQUEST, stream, mode="FAILFAST")
+    lines = _scan(spark, location, "text", _TEXT, stream).where("trim(value) != ''")
+    entries = lines.withColumn("entry", once(read_object(F.col("value"), list(REQUEST))))
+    request_id = read_integer(F.col("entry.request_id"))
+    received_at = read_zoned_time(F.col("entry.received_at"))
+    return entries.select(
+        request_id.alias("request_id"),
+        received_at.alias("received_at"),
+        "entry.body",
+        F.when(request_id.isNull() | received_at.isNull(), F.col("value")).alias("broken_line"),
+    )
 
 
 def read_archive(
@@ -72,15 +89,37 @@ def read_archive(
 
     With `json_arrays`, a file that holds one JSON array gives its items in place of its lines.
     """
-    if _is_table(raw):
+    if is_table(raw):
         return read_parquet(spark, raw, ARCHIVE_LINE, stream)
     split = _array_items if json_arrays else _text_lines
-    return _file_entries(spark, f"{raw}/{ARCHIVE_FOLDER}", stream, split)
+    folder = f"{raw}/{ARCHIVE_FOLDER}"
+    return _file_entries(_scan(spark, folder, "text", _TEXT, stream, **_WHOLE_FILES), split)
+
+
+def read_archive_files(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """`read_archive` for just some of the archive's folders, which are all that gets listed."""
+    if not folders:
+        return no_rows(spark, ARCHIVE_LINE)
+    return _file_entries(spark.read.format("text").options(**_WHOLE_FILES).load(list(folders)))
+
+
+def stream_notes(spark: SparkSession, folder: str) -> DataFrame:
+    """The `value` of each note that `files.write_note` puts in a folder."""
+    return _scan(spark, folder, "text", _TEXT, stream=True)
 
 
 def read_access_logs(spark: SparkSession, location: str, stream: bool = False) -> DataFrame:
-    """The lines of bucket access logs, with their file."""
-    if _is_table(location):
+    """The lines of bucket access logs, with their file. A stream does not number raw lines.
+
+    A large file is split between tasks, and one that vanishes after it was listed is an error.
+    """
+    if is_table(location):
         return read_parquet(spark, location, ACCESS_LOG_LINE, stream)
-    entries = _file_entries(spark, location, stream)
-    return entries.selectExpr("object_key as log_object", "line_no", "line")
+    raw = _scan(spark, location, "text", _TEXT, stream, recursiveFileLookup="true")
+    lines = raw.selectExpr(
+        "_metadata.file_path as log_object", "_metadata.file_block_start as split", "value as line"
+    )
+    if not stream:
+        as_read = materialize(lines.withColumn("read_no", F.monotonically_increasing_id()))
+        lines = scan_groups(as_read, ["log_object"], ["split", "read_no"], {"line_no": position()})
+    return conform(lines, ACCESS_LOG_LINE)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from ledgerline import files
 from ledgerline.functions.utc import EXACT_JSON_TIMES
-from ledgerline.operators.keyed import within_range, without_keys_of
+from ledgerline.operators.keyed import within_ranges, without_keys_of
 from ledgerline.schemas import Schema, conform, ddl, no_rows
 
 # With these options a JSON table reads back exactly as it was written.
@@ -51,7 +51,7 @@ class Table:
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose key is not stored yet, so that doing it again adds nothing."""
         if self.exists():
-            rows = without_keys_of(rows, within_range(self.read(), rows, keys[0]), keys)
+            rows = without_keys_of(rows, within_ranges(self.read(), rows, keys[0]), keys)
         self.append(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -63,24 +63,6 @@ class Table:
         return writer.options(**_FORMAT_OPTIONS[self.file_format], **_MARK_SUCCESS)
 
 
-class NumberedTable(Table):
-    """A table that is written as `batch=N` folders, one after another."""
-
-    def batch(self, batch_no: int) -> Table:
-        return Table(self.spark, files.batch_folder(self.path, batch_no), self.schema)
-
-    def batch_count(self) -> int:
-        """The number of finished batches. Only the last folder can be unfinished."""
-        last = files.last_batch(self.spark, self.path)
-        is_finished = last < 0 or files.exists(self.spark, f"{self.batch(last).path}/_SUCCESS")
-        return last + 1 if is_finished else last
-
-    def read_before(self, batch_no: int) -> DataFrame:
-        """The rows of earlier batches, each with its `batch`."""
-        numbered = Table(self.spark, self.path, {**self.schema, "batch": "int"})
-        return numbered.read().where(f"batch < {batch_no}")
-
-
 class DailyTable(Table):
     """A table with a folder per `dt`. `replace` touches only the days that it is given rows for."""
 
@@ -89,9 +71,14 @@ class DailyTable(Table):
         if not self.exists():
             self.clear_days([date(1970, 1, 1)])
 
+    def replace_all(self, rows: DataFrame) -> None:
+        """Make `rows` the whole content, so that days without any are gone too."""
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").save(self.path)
+
     def clear_days(self, days: Iterable[date]) -> None:
         """Replace days that have lost their last row, which `replace` cannot express."""
-        nothing = no_rows(self.spark, self.schema).drop("dt")
+        nothing = no_rows(self.spark, self.schema)
         for day in days:
             nothing.write.format(self.file_format).mode("overwrite").save(f"{self.path}/dt={day}")
 

@@ -8,7 +8,7 @@ from ledgerline.functions.utc import MINUTE, plus_seconds, utc_day
 from ledgerline.operators.access import DENIED, parse_log_lines
 from ledgerline.operators.fraud_rules import bursts
 from ledgerline.operators.hot_keys import skew_join
-from ledgerline.operators.keyed import with_keys_of, within_range
+from ledgerline.operators.keyed import with_keys_of, within_ranges
 from ledgerline.operators.messages import valid_messages
 from ledgerline.operators.totals import with_day
 from ledgerline.schemas import TRANSACTION, pick
@@ -40,14 +40,16 @@ _DENIAL = {
 }
 
 
-def _on_days_between(rows: DataFrame, spans: DataFrame, first: str, last: str) -> DataFrame:
-    """The rows whose `dt` lies within the days that the spans cover together."""
-    ends = spans.select(F.explode(F.array(utc_day(first), utc_day(last))).alias("dt"))
-    return within_range(rows, ends, "dt")
+def _on_days_between(table: BatchTable, spans: DataFrame, first: str, last: str) -> DataFrame:
+    """The table's rows whose `dt` is a day that a span touches, and perhaps a few more."""
+    ends = spans.select(utc_day(first).alias("first"), utc_day(last).alias("last")).distinct()
+    days = ends.select(F.explode(F.sequence("first", "last")).alias("dt"))
+    return table.read(lambda rows: within_ranges(rows, days, "dt"))
 
 
 def burst_alerts(spark: SparkSession, output: str) -> BatchTable:
-    return BatchTable(spark, f"{output}/burst_alerts", BURST_ALERT, ["account_id", "started_at"])
+    keys = ["account_id", "started_at"]
+    return BatchTable(spark, f"{output}/burst_alerts", BURST_ALERT, keys, sorted_by="ended_at")
 
 
 def _revise_bursts(
@@ -59,16 +61,16 @@ def _revise_bursts(
     longer run is a stored alert, which widens the stretch to its own ends.
     """
     reach = max(min_transactions - 1, 1) * gap_seconds
-    changed = change.added.select("account_id", "created_at")
-    if change.withdrawn is not None:
-        changed = changed.union(change.withdrawn.select(*changed.columns))
+    changed = change.added.union(change.withdrawn)
     stretches = changed.groupBy("account_id").agg(
         plus_seconds(F.min("created_at"), -reach).alias("since"),
         plus_seconds(F.max("created_at"), reach).alias("until"),
     )
 
     def overlapping(stored: DataFrame) -> DataFrame:
-        joined = skew_join(stored, stretches, ["account_id"])
+        (earliest,) = stretches.select(F.unix_micros(F.min("since"))).first()
+        recent = stored.where(F.col("ended_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
+        joined = skew_join(recent, stretches, ["account_id"])
         return joined.where("started_at <= until and ended_at >= since").drop("since", "until")
 
     def rebuild(old: DataFrame) -> DataFrame:
@@ -79,7 +81,7 @@ def _revise_bursts(
             .groupBy("account_id")
             .agg(F.min("since").alias("since"), F.max("until").alias("until"))
         )
-        nearby = _on_days_between(change.current, widened, "since", "until")
+        nearby = _on_days_between(change.table, widened, "since", "until")
         inside = skew_join(nearby, widened, ["account_id"]).where(
             "created_at between since and until"
         )
@@ -151,7 +153,7 @@ def stream_denials(
         def rebuild(_: DataFrame) -> DataFrame:
             if batch_no == 0:
                 return alerts_for(new)
-            nearby = in_periods(_on_days_between(denials.read(), new, "period_start", "period_end"))
+            nearby = in_periods(_on_days_between(denials, new, "period_start", "period_end"))
             touched = new.select(*alerts.keys).distinct()
             return alerts_for(skew_join(nearby, touched, alerts.keys, "left_semi"))
 

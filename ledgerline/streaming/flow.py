@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.jobs.ingest import Producer
 from ledgerline.jobs.totals import IncrementalTotals
 from ledgerline.operators.topic_log import BATCH_SIZE, FLUSH_SECONDS
+from ledgerline.sources import lake
 from ledgerline.sources.archive import Archive
-from ledgerline.sources.inputs import read_archive, read_requests
+from ledgerline.sources.inputs import read_requests
 from ledgerline.sources.topic import DEFAULT_TOPIC, open_topic
 from ledgerline.streaming.runner import start
 
@@ -23,7 +24,7 @@ def stream_producer(
     once: bool = False,
 ) -> StreamingQuery:
     """Store and publish each valid request once, as it is logged."""
-    producer = Producer(spark, table, open_topic(spark, broker, topic), raw)
+    producer = Producer(lake.transaction_table(spark, table), open_topic(spark, broker, topic), raw)
     return start(
         read_requests(spark, requests, stream=True),
         lambda batch, _: producer.ingest(batch),
@@ -57,9 +58,10 @@ def stream_totals(
     spark: SparkSession, *, raw: str, analytics: str, once: bool = False
 ) -> StreamingQuery:
     """Pick up each new archive file and correct the daily totals of the days that it touches."""
+    archive, totals = Archive(spark, raw), IncrementalTotals(spark, analytics)
     return start(
-        read_archive(spark, raw, stream=True),
-        IncrementalTotals(spark, analytics).absorb,
+        archive.arrivals(),
+        lambda arrivals, batch_no: totals.absorb(archive.lines_of(arrivals), batch_no),
         f"{analytics}/checkpoints/daily_totals",
         once,
     )

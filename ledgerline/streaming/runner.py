@@ -4,13 +4,14 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.keyed import first_per_key
 from ledgerline.operators.messages import TOPIC_ORDER
 from ledgerline.schemas import TOPIC_RECORD, Schema, pick
 from ledgerline.settings import TRIGGER_SECONDS
-from ledgerline.sources.batch_table import BatchTable
+from ledgerline.sources.batch_table import BatchTable, net_changes
 
 
 def start(
@@ -29,11 +30,11 @@ def start(
 
 @dataclass(frozen=True)
 class Change:
-    """How a batch changed the set of published transactions. `withdrawn` is None if empty."""
+    """How a batch changed the published transactions, and the table that now holds them all."""
 
     added: DataFrame
-    withdrawn: DataFrame | None
-    current: DataFrame
+    withdrawn: DataFrame
+    table: BatchTable
 
 
 class FirstCopies:
@@ -56,5 +57,7 @@ class FirstCopies:
             messages.selectExpr(*self._table.schema),
             lambda copies: first_per_key(copies, ["id"], TOPIC_ORDER),
         )
-        withdrawn = self._table.removed_by_last_batch()
-        return Change(self._table.added_by(batch_no), withdrawn, self._table.read())
+        # An earlier copy mostly has the same values as the one it replaces, and changes nothing.
+        changes = net_changes(self._table.changes_of(batch_no).drop(*TOPIC_ORDER))
+        added, withdrawn = (changes.where(F.col("sign") == sign).drop("sign") for sign in (1, -1))
+        return Change(added, withdrawn, self._table)

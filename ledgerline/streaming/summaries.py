@@ -10,59 +10,73 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.functions.money import total
 from ledgerline.functions.utc import HOUR, period_start
 from ledgerline.operators.hot_keys import skew_join
-from ledgerline.operators.keyed import with_keys_of, without_keys_of
+from ledgerline.operators.keyed import with_keys_of, within_ranges, without_keys_of
 from ledgerline.operators.messages import valid_messages
 from ledgerline.operators.requests import default_currency
 from ledgerline.schemas import MONEY, TOTAL, TRANSACTION, Schema, pick
-from ledgerline.sources.batch_table import BatchTable, Transform
+from ledgerline.sources.batch_table import BatchTable
+from ledgerline.sources.numbered_table import Transform
 from ledgerline.sources.topic import DEFAULT_TOPIC, Topic, open_topic
 from ledgerline.streaming.runner import Change, FirstCopies, start
 
 
 @dataclass(frozen=True)
 class Summary:
-    """`of_one` makes each transaction a summary by itself, and `merge` joins those of one key."""
+    """`of_one` makes each transaction a summary by itself, and `merge` joins those of one key.
+
+    `with_keys` adds any key that is not a field. Of the measures, `sums` can be taken back, whereas
+    `extremes` must be looked up again when the transaction that set them is withdrawn.
+    """
 
     name: str
     schema: Schema
     keys: Sequence[str]
+    sums: Sequence[str]
+    extremes: Sequence[str]
     fields: Sequence[str]
     of_one: Transform
     merge: Transform
+    with_keys: Transform = lambda transactions: transactions
 
     def table(self, spark: SparkSession, output: str) -> BatchTable:
         return BatchTable(spark, f"{output}/{self.name}", self.schema, self.keys)
 
     def maintain(self, topic: Topic, output: str, once: bool) -> StreamingQuery:
-        columns = pick(TRANSACTION, "id", *self.fields)
-        transactions = FirstCopies(topic.spark, f"{output}/transactions", columns)
+        columns, keys = pick(TRANSACTION, "id", *self.fields), pick(self.schema, *self.keys)
+        transactions = FirstCopies(topic.spark, f"{output}/transactions", columns | keys)
         table = self.table(topic.spark, output)
 
         def update(records: DataFrame, batch_no: int) -> None:
             messages = default_currency(valid_messages(records, "record_value", list(columns)))
-            self._apply(transactions.absorb(messages, batch_no), table, batch_no)
+            self._apply(transactions.absorb(self.with_keys(messages), batch_no), table, batch_no)
 
         return start(topic.stream(), update, f"{output}/checkpoint", once)
 
     def _apply(self, change: Change, table: BatchTable, batch_no: int) -> None:
-        added = self.of_one(change.added)
-        if change.withdrawn is None:
+        added, withdrawn = self.of_one(change.added), self.of_one(change.withdrawn)
+        if batch_no == 0 or withdrawn.isEmpty():
             table.merge(batch_no, added, self.merge)
             return
-        # A maximum cannot be taken back, so the keys that lost a transaction are summed afresh.
-        stale = self.of_one(change.withdrawn).select(*self.keys).distinct()
-        touched = added.select(*self.keys).union(stale)
+        changes = added.union(withdrawn.withColumns({name: -F.col(name) for name in self.sums}))
 
         def rebuild(old: DataFrame) -> DataFrame:
-            grown = without_keys_of(self.merge(old.unionByName(added)), stale, self.keys)
-            members = skew_join(self.of_one(change.current), stale, self.keys, "left_semi")
-            return grown.unionByName(self.merge(members))
+            lost = old.alias("old").join(self.merge(withdrawn).alias("lost"), list(self.keys))
+            was_extreme = " or ".join(f"old.{name} = lost.{name}" for name in self.extremes)
+            stale = lost.where(was_extreme).select(*self.keys)
+            adjusted = without_keys_of(self.merge(old.unionByName(changes)), stale, self.keys)
+            nearby = change.table.read(lambda rows: within_ranges(rows, stale, self.keys[0]))
+            members = skew_join(nearby, stale, self.keys, "left_semi")
+            return adjusted.unionByName(self.merge(self.of_one(members)))
+
+        table.revise(batch_no, lambda stored: with_keys_of(stored, changes, self.keys), rebuild)
 
-        table.revise(batch_no, lambda stored: with_keys_of(stored, touched, self.keys), rebuild)
+
+def _with_hour(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumn("hour_start", period_start("created_at", HOUR))
 
 
 def _hour_of_one(transactions: DataFrame) -> DataFrame:
-    return transactions.withColumn("hour_start", period_start("created_at", HOUR)).selectExpr(
+    return transactions.selectExpr(
         *HOURLY_TOTALS.keys, "1L as txn_count", "amount as total_amount", "amount as max_amount"
     )
 
@@ -86,9 +100,12 @@ HOURLY_TOTALS = Summary(
         "max_amount": MONEY,
     },
     keys=("hour_start", "currency", "transaction_type"),
+    sums=("txn_count", "total_amount"),
+    extremes=("max_amount",),
     fields=("amount", "currency", "transaction_type", "created_at"),
     of_one=_hour_of_one,
     merge=_merge_hours,
+    with_keys=_with_hour,
 )
 
 
@@ -130,6 +147,8 @@ ACCOUNT_PROFILES = Summary(
         "last_amount": MONEY,
     },
     keys=("account_id", "currency"),
+    sums=("txn_count", "volume"),
+    extremes=("first_at", "last_id"),
     fields=("account_id", "amount", "currency", "transaction_type", "created_at"),
     of_one=_profile_of_one,
     merge=_merge_profiles,

@@ -13,8 +13,8 @@ from ledgerline.operators.topic_log import FLUSH_SECONDS, RECORD_KEY
 from ledgerline.schemas import TOPIC_RECORD, TRANSACTION
 from ledgerline.scratch import staged
 from ledgerline.sources import lake
+from ledgerline.sources.archive import Archive
 from ledgerline.sources.batch_table import BatchTable
-from ledgerline.sources.inputs import read_archive
 from ledgerline.sources.topic import DEFAULT_TOPIC, open_topic
 from ledgerline.streaming.runner import FirstCopies, start
 
@@ -97,12 +97,8 @@ def stream_deliveries(
     once: bool = False,
 ) -> StreamingQuery:
     """Watch topic and archive together and tell whether each transaction was archived in time."""
-    table = deliveries(spark, output)
-    published = valid_messages(open_topic(spark, broker, topic).stream(), "record_value", ["id"])
-    archived = valid_messages(read_archive(spark, raw, stream=True), "line", ["id"])
-    sightings = published.selectExpr("id", "record_ts as published_at").unionByName(
-        archived.selectExpr("id", "written_at as archived_at"), allowMissingColumns=True
-    )
+    table, archive = deliveries(spark, output), Archive(spark, raw)
+    records = open_topic(spark, broker, topic).stream().select("record_ts", "record_value")
     outcome = first_reason(
         unpublished=F.isnull("published_at"),
         unarchived=F.isnull("archived_at"),
@@ -115,6 +111,12 @@ def stream_deliveries(
         return rows.groupBy("id").agg(*times).withColumn("outcome", outcome)
 
     def update(batch: DataFrame, batch_no: int) -> None:
-        table.merge(batch_no, batch, earliest)
-
-    return start(sightings, update, f"{output}/checkpoint", once)
+        published = valid_messages(batch.where("record_value is not null"), "record_value", ["id"])
+        archived = valid_messages(archive.lines_of(batch), "line", ["id"])
+        sightings = published.selectExpr("id", "record_ts as published_at").unionByName(
+            archived.selectExpr("id", "written_at as archived_at"), allowMissingColumns=True
+        )
+        table.merge(batch_no, sightings, earliest)
+
+    both = records.unionByName(archive.arrivals(), allowMissingColumns=True)
+    return start(both, update, f"{output}/checkpoint", once)

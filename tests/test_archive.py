@@ -10,21 +10,27 @@ import pytest
 from ledgerline.jobs import archive
 from ledgerline.operators.messages import valid_messages
 from ledgerline.operators.reconcile import compare_with_archive
+from ledgerline.plans.archive import fetch_archive_batches_by_name
 from ledgerline.schemas import ARCHIVE_LINE, TOPIC_RECORD, TRANSACTION
 from ledgerline.sources import lake
 from ledgerline.sources.archive import Archive
+from ledgerline.sources.archive_fetch import fetch_batches
 from ledgerline.sources.inputs import read_archive
 from ledgerline.sources.tables import Table
 from tests.support import (
     START,
+    add_file,
+    assert_same,
     at,
     data_files,
     frame,
     message,
     records,
+    run_sql,
     stopping_at,
     transaction,
     tuples,
+    written_plans,
 )
 
 
@@ -71,6 +77,60 @@ def test_a_record_is_archived_once_across_stops_reruns_and_gaps(spark, tmp_path,
     assert [row[1:] for row in tuples(manifest)] == [(0, 4), (1, 2), (0, 1)]
 
 
+def test_the_lines_are_shuffled_once(spark, tmp_path):
+    with written_plans() as plans:
+        Archive(spark, str(tmp_path), batch_size=2).append(topic_records(spark, [*range(90), 5]))
+    *with_lines, _offsets = plans
+    assert sum(plan.count("Exchange") for plan in with_lines) == 1
+
+
+def test_batches_come_back_by_name_and_damage_is_reported(spark, tmp_path, either_path):
+    target = Archive(spark, str(tmp_path), batch_size=3)
+    offsets = [1000 * n for n in range(70)]
+    target.append(topic_records(spark, offsets + [0] * 60), manifest_seconds=30)
+    target.append(topic_records(spark, [5], at(days=1)), manifest_seconds=30)
+    name = "transactions_2025-01-01-00-00-30.json"
+    names = frame(spark, {"file_name": "string"}, [(name,), ("unheard.json",)])
+    fetched = fetch_batches(target, names)
+    lines = tuples(fetched.lines.select("chunk", "line_no", "line", "stored_file"))
+    wanted = [(n // 3, n % 3 + 1, f"value  {offset}") for n, offset in enumerate(offsets)]
+    assert [row[:3] for row in lines] == wanted
+    assert tuples(fetched.problems) == [("unheard.json", None, None, "unknown_name")]
+
+    (tmp_path / "archive" / lines[0][3]).unlink()
+    (tmp_path / "archive" / lines[-1][3]).write_text("another line\n")
+    problems = set(tuples(fetch_batches(target, names).problems.select("chunk", "problem")))
+    assert {(0, "missing_file"), (23, "missing_line")} <= problems
+
+
+def test_every_record_of_the_sample_is_fetched_in_its_batch(spark, sample_data):
+    fetched = fetch_archive_batches_by_name(spark, sample_data)
+    wanted = """
+        with named as (
+            select distinct *, strftime(
+                time_bucket(interval 30 second, record_ts) + interval 30 second,
+                'transactions_%Y-%m-%d-%H-%M-%S.json') as file_name
+            from topic_records where record_value != ''
+        )
+        select file_name, partition_no, ((row_number() over batch - 1) // 100)::int as chunk,
+               ((row_number() over batch - 1) % 100 + 1)::int as line_no,
+               translate(record_value, chr(10) || chr(13), '  ') as line
+        from named
+        window batch as (partition by file_name, partition_no order by record_offset)"""
+    assert_same(fetched.drop("stored_file"), run_sql(sample_data, wanted))
+
+
+def test_a_refresh_lists_only_new_folders_and_finds_late_records_there(spark, tmp_path):
+    target = Archive(spark, str(tmp_path))
+    target.append(topic_records(spark, [0], at(days=5)))
+    last_refresh = datetime.now(UTC)
+    target.append(topic_records(spark, [1], at(days=-30)))
+    new = target.written_since(last_refresh)
+    assert [row["line"] for row in records(new)] == ["value  1"]
+    assert all("/batch=1/" in name for name in new.inputFiles())
+    assert target.written_since(datetime.now(UTC)).isEmpty()
+
+
 def test_an_archive_that_lost_its_offsets_is_not_written_over(spark, tmp_path):
     (tmp_path / "archive" / "batch=0").mkdir(parents=True)
     with pytest.raises(ValueError, match="archive_offsets is gone"):
@@ -104,6 +164,15 @@ def test_compaction_accounts_for_every_line_and_leaves_the_archive_alone(spark,
     assert (raw / "archive" / "a.json").read_text() == text
 
 
+def test_compacting_again_moves_a_days_only_transaction(spark, tmp_path):
+    analytics = str(tmp_path / "analytics")
+    for day in (5, 2):
+        line = (f"file{day}", 1, at(days=day), message(1, created_at=at(days=day)))
+        archive.compact(spark, raw=add_file(tmp_path, "archive_lines", [line]), analytics=analytics)
+    compacted = lake.compacted_archive(spark, analytics).read()
+    assert tuples(compacted.select("dt", "id")) == [(at(days=2).date(), 1)]
+
+
 def test_restoring_keeps_stored_rows_and_inserts_the_others_once(spark, tmp_path):
     table = lake.transaction_table(spark, str(tmp_path / "table"))
     table.append(frame(spark, TRANSACTION, [transaction(1), transaction(3)]))

@@ -1,10 +1,13 @@
 """The upsert sink under replays and stops."""
 
+import shutil
+from collections import Counter
+from pathlib import Path
+
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from ledgerline import files
+from ledgerline.sources import numbered_table
 from ledgerline.sources.batch_table import BatchTable
 from ledgerline.sources.tables import Table
 from tests.support import data_files, frame, stopping_at, tuples
@@ -22,34 +25,46 @@ def count(table: BatchTable, batch_no: int, keys: str) -> None:
     table.merge(batch_no, rows, lambda r: r.groupBy("key").agg(F.sum("count").alias("count")))
 
 
-def test_new_keys_leave_older_batches_alone(counters):
-    count(counters, 0, "aab")
-    first = data_files(files.batch_folder(counters.path, 0))
-    count(counters, 1, "c")
-    count(counters, 2, "c")
-    assert data_files(files.batch_folder(counters.path, 0)) == first
-    assert tuples(counters.read()) == [("a", 2), ("b", 1), ("c", 2)]
+@pytest.fixture
+def eager_compaction(monkeypatch):
+    monkeypatch.setattr(numbered_table, "FANOUT", 2)
+
 
+def test_a_batch_writes_only_what_it_changes(counters):
+    count(counters, 0, "aabxyz")
+    first = data_files(counters.path)
+    count(counters, 1, "ac")
+    assert first < data_files(counters.path)
+    assert tuples(counters.changes_of(1)) == [("a", 2, -1), ("a", 3, 1), ("c", 1, 1)]
+    assert dict(tuples(counters.read())) == Counter("aabxyzac")
 
-def test_a_batch_applies_once_however_often_it_is_stopped_and_replayed(counters):
+
+def test_a_batch_applies_once_however_often_it_is_stopped_and_replayed(counters, eager_compaction):
     count(counters, 0, "ab")
     count(counters, 1, "c")
-    stops_further_and_further = [
-        (Table, "replace", 1),
-        (Table, "replace", 2),
-        (Table, "replace", 3),
-        (files, "touch", 1),
-        (DataFrameWriter, "parquet", 1),
-        (Table, "replace", 1),
-    ]
-    for stop in stops_further_and_further:
-        with stopping_at(*stop):
+    for writes_finished in (0, 1):
+        with stopping_at(Table, "replace", writes_finished + 1):
             count(counters, 2, "acd")
+    count(counters, 2, "acd")
+    Path(counters.batches.batch(2).path, "_SUCCESS").unlink()
     for _ in range(2):
         count(counters, 2, "acd")
     assert tuples(counters.read()) == [("a", 2), ("b", 1), ("c", 2), ("d", 1)]
 
 
+def test_many_batches_are_read_from_few_folders_and_the_others_may_go(counters, eager_compaction):
+    batches = ["ab" + chr(ord("c") + batch_no % 5) for batch_no in range(17)]
+    for batch_no, keys in enumerate(batches):
+        count(counters, batch_no, keys)
+        assert len(counters.batches.runs()) <= batch_no.bit_length() + 1
+    read = {Path(name.removeprefix("file:")).parent for name in counters.read().inputFiles()}
+    assert len(read) == 2
+    for superseded in set(Path(counters.path).glob("*/*")) - read:
+        shutil.rmtree(superseded)
+    assert dict(tuples(counters.read())) == Counter("".join(batches))
+    assert counters.batches.read().count() == 7 + 2 * 3
+
+
 def test_a_table_refuses_the_batches_of_another_stream(counters):
     with pytest.raises(ValueError, match="holds 0 batches"):
         count(counters, 3, "a")

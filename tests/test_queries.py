@@ -1,13 +1,14 @@
 """Every exact query against its SQL, and the shape of its plan."""
 
+import pyarrow.compute as pc
 import pytest
 
-from ledgerline.operators.keyed import with_keys_of
+from ledgerline.operators.keyed import with_keys_of, within_ranges
 from ledgerline.plans.catalog import QUERIES
 from ledgerline.plans.expected import expected_sql
 from ledgerline.sources.datasets import load
 from tests.awkward_tables import AwkwardTables
-from tests.support import assert_same, expected
+from tests.support import assert_same, expected, tuples, written_plans
 
 NEVER_IN_A_PLAN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
@@ -19,7 +20,11 @@ def plan_of(result, capsys) -> str:
 
 @pytest.fixture(scope="module")
 def on_samples(request, run_queries, sample_data):
-    return run_queries(request, sample_data)
+    """Also checks the plans that the queries' jobs write, which their results do not show."""
+    with written_plans() as plans:
+        results = run_queries(request, sample_data)
+    assert not [plan for plan in plans for operator in NEVER_IN_A_PLAN if operator in plan]
+    return results
 
 
 @pytest.mark.parametrize("name", expected_sql())
@@ -48,6 +53,9 @@ def on_awkward_data(request, run_queries, awkward_data):
 def test_query_agrees_with_its_sql_on_boundary_cases(on_awkward_data, awkward_data, name):
     _, rows = on_awkward_data[name].result()
     wanted = expected(awkward_data, name)
+    if name == "database_order_status_stats":
+        # A known limit: JDBC's calendar lacks 5 to 14 October 1582 and moves them to the 15th.
+        rows, wanted = (table.filter(pc.year(pc.field("dt")) != 1582) for table in (rows, wanted))
     assert wanted.num_rows > 0
     assert_same(rows, wanted)
 
@@ -80,7 +88,13 @@ def test_a_lookup_pushes_its_range_of_keys_to_the_scan(spark, small_data, capsys
     assert_same(found, table.join(wanted, key, "left_semi"))
 
 
+def test_a_stray_old_key_does_not_widen_a_lookup_to_all_keys_since(spark, tiny_slices):
+    wanted = spark.range(99_990, 100_000).union(spark.range(7, 8))
+    assert tuples(within_ranges(spark.range(100_000), wanted, "id")) == tuples(wanted)
+    assert within_ranges(spark.range(100), wanted.where("id < 0"), "id").isEmpty()
+
+
 def test_a_filter_on_verdicts_does_not_parse_a_body_again(spark, small_data, capsys):
     verdicts = QUERIES["validate_requests"](spark, small_data)
     accepted = verdicts.where("reason is null and amount > 0")
-    assert plan_of(accepted, capsys).count("from_json(") == 1
+    assert plan_of(accepted, capsys).count("regexp_extract_all(") == 1

@@ -2,10 +2,16 @@
 
 from datetime import date
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from ledgerline.operators import access, object_versions
 from ledgerline.plans import storage
 from ledgerline.schemas import ACCESS_LOG_LINE, OBJECT_VERSION
+from ledgerline.settings import overridden
 from ledgerline.sources.datasets import load
+from ledgerline.sources.inputs import read_access_logs
+from ledgerline.streaming.runner import start
 from tests.support import START, add_file, assert_same, at, expected, frame, log_line, tuples
 
 
@@ -117,3 +123,25 @@ def test_grants_too_many_to_broadcast_cover_the_same_requests(spark, small_data,
     salted, broadcast = (access.with_covering_grants(requests, grants, n) for n in (0, 1000))
     compared = ("line", "sort_array(grants)")
     assert_same(salted.selectExpr(*compared), broadcast.selectExpr(*compared))
+
+
+def test_a_large_log_file_is_split_between_tasks_and_numbered(spark, tmp_path, either_path):
+    logged = [log_line(f"R{n}") for n in range(300)]
+    (tmp_path / "hour-1").write_text("\r\n".join(logged))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        lines = read_access_logs(spark, str(tmp_path))
+    assert len(lines.inputFiles()) > 5
+    assert tuples(lines.select("line_no", "line")) == list(enumerate(logged, start=1))
+
+
+def test_a_log_file_that_vanishes_stops_the_stream(spark, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (log := tmp_path / "logs" / "hour-1").write_text(log_line())
+
+    def lose_then_read(lines, _):
+        log.unlink()
+        lines.collect()
+
+    stream = read_access_logs(spark, str(log.parent), stream=True)
+    with pytest.raises(StreamingQueryException, match="hour-1"):
+        start(stream, lose_then_read, str(tmp_path / "checkpoint"), once=True).awaitTermination()

@@ -6,6 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from ledgerline.jobs.fraud import train_message_scorer
 from ledgerline.operators.messages import valid_messages
 from ledgerline.schemas import TRANSACTION
 from ledgerline.settings import MAX_BATCH_BYTES
@@ -104,6 +105,42 @@ def test_summaries_take_back_what_a_replaced_copy_added(spark, tmp_path, job, ta
     assert_same(table(spark, output).read(), wanted)
 
 
+def test_a_small_batch_on_a_large_state_writes_little_and_rewrites_nothing(
+    spark, sample_data, tmp_path, either_path
+):
+    output = tmp_path / "out"
+    arguments = {**topic_location(tmp_path), "output": str(output), "once": True}
+    topic = pq.read_table(table_path(sample_data, "topic_records"))
+    written = []
+    for part in (topic.slice(10), topic.slice(0, 10)):
+        add_file(tmp_path, "topic_records", part)
+        summaries.stream_profiles(spark, **arguments).awaitTermination()
+        written.append(data_files(output))
+    assert written[0] < written[1]
+    new_rows = sum(pq.read_metadata(output / name).num_rows for name in written[1] - written[0])
+    assert new_rows <= 4 * 10
+    stored = summaries.ACCOUNT_PROFILES.table(spark, str(output)).read()
+    assert_same(stored, expected(sample_data, "stream_account_profiles"))
+
+
+def test_scoring_resumes_after_a_stop_with_one_score_per_id(spark, small_data, tmp_path):
+    model, output = str(tmp_path / "model"), str(tmp_path / "out")
+    table, labels = (table_path(small_data, name) for name in ("bank_transactions", "fraud_labels"))
+    train_message_scorer(spark, table=table, labels=labels, model=model, cutoff=at(days=59))
+
+    def start(data_dir, output):
+        return transactions.stream_scores(
+            spark, **topic_location(data_dir), model=model, output=output, once=True
+        )
+
+    parts = [("topic_records", part) for part in shuffled_parts(small_data, "topic_records")]
+    run_in_parts(tmp_path, parts, lambda: start(tmp_path, output))
+    start(small_data, f"{output}-at-once").awaitTermination()
+    scores = transactions.fraud_scores(spark, output)
+    assert 0 < scores.count() == scores.select("id").distinct().count()
+    assert_same(scores, transactions.fraud_scores(spark, f"{output}-at-once"))
+
+
 def test_a_late_transaction_merges_bursts_and_its_replacement_splits_them(
     spark, tmp_path, tiny_slices
 ):
