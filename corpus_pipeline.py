@@ -5,6 +5,8 @@ last return the columns of `docs`, whatever extra ones it has. Nulls pass throug
 `text`, and an empty table stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from ledgerline.llm.near_dedup import drop_near_duplicates
 from ledgerline.llm.quality import apply_quality_rules
 from ledgerline.llm.queries import packing_manifest, read_table
 from ledgerline.operators.parallel import spread
-from ledgerline.scratch import materialize, workspace
+from ledgerline.scratch import materialize, staged
 
 
 def _enclosed(docs: DataFrame) -> DataFrame:
@@ -29,11 +31,15 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove the lines that ten documents share and recount `n_chars`. A null text becomes empty."""
-    rows = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("document"))
-    rewritten = drop_frequent_lines(rows).select("document.*", "text")
-    counted = rewritten.withColumn("n_chars", F.length("text").cast("bigint"))
-    return counted.to(docs.schema.toNullable())
+    """Remove the lines that ten documents share, and recount `n_chars`.
+
+    A document that so loses all its words goes. One that had none stays, a null text as empty.
+    """
+    emptied = (F.col("n_dropped") > 0) & ~F.col("text").rlike(r"\S")
+    document = F.col("document").withField("text", F.col("text"))
+    if "n_chars" in docs.columns:
+        document = document.withField("n_chars", F.length("text").cast("bigint"))
+    return drop_frequent_lines(_enclosed(docs)).where(~emptied).select(F.inline(F.array(document)))
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,7 +71,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, storing each result for the next to read."""
     docs = read_table(spark, sf_dir, "documents")
     *cleaning, last = (function for _, function in STAGES)
-    with workspace(spark) as stage:
+    with ExitStack() as tables:
         for function in cleaning:
-            docs = spread(stage(function(spark, docs, sf_dir)))
+            docs = spread(tables.enter_context(staged(function(spark, docs, sf_dir))))
         return materialize(last(spark, docs, sf_dir))
