@@ -14,7 +14,8 @@ from tests.llm.test_packing import assert_packs
 
 @pytest.fixture
 def data_dir(tmp_path) -> str:
-    pq.write_table(pa.table({"item_id": [1], "text": [prose(99, 20)]}), tmp_path / "benchmark.parquet")
+    items = pa.table({"item_id": [1], "text": [prose(99, 20)]})
+    pq.write_table(items, tmp_path / "benchmark.parquet")
     return str(tmp_path)
 
 
@@ -28,14 +29,14 @@ def test_every_decision_takes_effect(spark, data_dir):
     clean = [(n, prose(n, 80)) for n in range(12)]
     rows = [(n, f"{text}\nShare this") for n, text in clean] + [clean[0]]
     rows += [(20, "junk " * 50), (21, edited(prose(3, 80), 1, 1)), (22, prose(99, 60)), (23, None)]
-    docs = table_of(spark, rows)
+    docs = table_of(spark, rows + [(30, prose(30, 20))] * 10)
     columns, lost = docs.dtypes, []
     for _, stage in corpus_pipeline.STAGES[:-1]:
         before, docs = docs, materialize(stage(spark, docs, data_dir))
         assert docs.dtypes == columns
         gone = before.select("doc_id").exceptAll(docs.select("doc_id"))
         lost.append(sorted(doc_id for (doc_id,) in gone.collect()))
-    assert lost == [[20, 23], [], [0, 21], [22]]
+    assert lost == [[20, 23], [30] * 10, [0, 21], [22]]
     kept = results(docs, "doc_id", "text", "n_chars", "kept", "contaminated", "n_lines")
     assert sorted(kept) == [(n, text, len(text), "mine", "mine", "mine") for n, text in clean]
     assert_packs(corpus_pipeline.pack(spark, docs, data_dir), clean)
@@ -52,9 +53,11 @@ def test_each_cleaning_stage_takes_odd_rows_and_no_rows(spark, data_dir, stage,
 
 def test_the_whole_run_equals_brute_force_stage_by_stage(spark, small_data):
     docs = spark.read.parquet(f"{small_data}/documents.parquet")
-    good = corpus_pipeline.filter_quality(spark, docs, small_data).select("doc_id", "text").collect()
-    rows = [(row[0], text) for row, (*_, text) in zip(good, test_line_dedup.brute_force(good, 10))]
+    good = corpus_pipeline.filter_quality(spark, docs, small_data)[["doc_id", "text"]].collect()
+    cleaned = zip(good, test_line_dedup.brute_force(good, 10))
+    rows = [(row[0], text) for row, (*_, text) in cleaned if text.strip()]
     rows = [row for row, (*_, kept) in zip(rows, test_near_dedup.brute_force(rows, 80)) if kept]
-    verdicts = test_decontamination.brute_force(rows, sample_rows(small_data, "benchmark", "item_id"))
+    items = sample_rows(small_data, "benchmark", "item_id")
+    verdicts = test_decontamination.brute_force(rows, items)
     rows = [row for row, (*_, contaminated) in zip(rows, verdicts) if not contaminated]
     assert_packs(corpus_pipeline.run(spark, small_data), rows)
