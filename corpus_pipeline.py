@@ -39,7 +39,8 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         document = document.withField("n_chars", F.length("text").cast("bigint"))
-    return drop_frequent_lines(_enclosed(docs)).where(~emptied).select(F.inline(F.array(document)))
+    rewritten = drop_frequent_lines(_enclosed(docs)).withColumn("document", document)
+    return rewritten.where(~emptied).select("document.*")
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
