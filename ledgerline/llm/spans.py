@@ -1,12 +1,13 @@
 """Cutting spans out of documents."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from ledgerline.llm.arrays import text_chunks
 from ledgerline.llm.columns import text_bytes, with_findings
 from ledgerline.scratch import materialize
 
@@ -41,8 +42,10 @@ def without_spans(
         return *cut(text.as_py(), runs), runs, sum(end - start for start, end in runs)
 
     @F.arrow_udf(from_arrow_type(result_type))
-    def cut_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        return pa.array(list(map(cut_one, texts, starts, ends)), result_type)
+    def cut_spans(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        named = (pa.record_batch(list(batch), ["text", "starts", "ends"]) for batch in batches)
+        for chunk in text_chunks(named):
+            yield pa.array(list(map(cut_one, *chunk.columns)), result_type)
 
     def apply(found: Column) -> Column:
         return cut_spans(text_bytes(), found["spans"]["start"], found["spans"]["end"])
