@@ -4,21 +4,23 @@ import json
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerline.llm.arrays import binary_array, flat_bytes, offsets_of, owners, ranges, text_chunks
-from ledgerline.llm.columns import text_bytes
+from ledgerline.llm.columns import whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-MAX_CACHED_BYTES = 2**23
+MAX_CACHED_BYTES = 2**24
 _CHUNK_BYTES = 2**23
-_WORDS_PER_CALL = 2**12
+_WORDS_PER_TEXT = 256
 _PIECE_TYPE = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
@@ -50,6 +52,7 @@ def _splits_before_spaces(definition: dict) -> bool:
     splitter = definition["pre_tokenizer"] or {}
     return (
         definition["normalizer"] is None
+        and definition["model"].get("type") == "BPE"
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
@@ -60,6 +63,13 @@ def _splits_before_spaces(definition: dict) -> bool:
     )
 
 
+def _token_bytes(definition: dict) -> np.ndarray:
+    """How many bytes each id of a byte-level vocabulary stands for."""
+    lengths = {number: len(token) for token, number in definition["model"]["vocab"].items()}
+    lengths |= {added["id"]: len(added["content"].encode()) for added in definition["added_tokens"]}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
+
+
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """The spaces next to a visible ASCII character, and the line breaks after one."""
     gaps = 1 + np.flatnonzero((data[1:-1] == ord(" ")) | (data[1:-1] == ord("\n")))
@@ -74,39 +84,47 @@ class CachingTokenizer:
     """
 
     def __init__(self, definition: str, id_type: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.by_words = _splits_before_spaces(json.loads(definition))
         self.id_type = np.dtype(id_type)
-        self.cache: dict[bytes, bytes] = {}
-        self.cached_bytes = 0
-
-    def _learn(self, words: list[bytes]) -> None:
-        texts = [word.decode(errors="replace") for word in words]
-        encoded = self.tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        offsets = np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        ids = binary_array(np.array(encoded.ids, self.id_type), offsets)
-        self.cache.update(zip(words, ids.to_numpy(zero_copy_only=False)))
-        self.cached_bytes += sum(map(len, words))
-
-    def _ids_of(self, words: np.ndarray) -> pa.Array:
-        if self.cached_bytes > MAX_CACHED_BYTES:
-            self.cache, self.cached_bytes = {}, 0
-        unknown = [word for word in words if word not in self.cache]
-        for first in range(0, len(unknown), _WORDS_PER_CALL):
-            self._learn(unknown[first : first + _WORDS_PER_CALL])
-        return pa.array([self.cache[word] for word in words], pa.large_binary())
+        parsed = json.loads(definition)
+        self.token_bytes = _token_bytes(parsed) if _splits_before_spaces(parsed) else None
+        self.words = self.ids = pa.array([], pa.large_binary())
+
+    def _encode_each(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = [np.array(encode([text.as_py().decode()])[0].ids, self.id_type) for text in texts]
+        return np.concatenate(ids), offsets_of([len(part) for part in ids])
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        """Words are sent as long texts, which break wherever two of them could run together."""
+        data, offsets = flat_bytes(words)
+        joins = np.isin(offsets, _word_starts(data), kind="table")
+        joins[::_WORDS_PER_TEXT] = False
+        ids, _ = self._encode_each(binary_array(data, offsets[~joins]))
+        return binary_array(ids, np.searchsorted(offsets_of(self.token_bytes[ids]), offsets))
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        if self.words.nbytes > MAX_CACHED_BYTES:
+            self.words = self.ids = pa.array([], pa.large_binary())
+        places = np.array(pc.index_in(words, self.words).fill_null(-1))
+        if len(unknown := np.flatnonzero(places < 0)):
+            places[unknown] = len(self.words) + np.arange(len(unknown))
+            self.words = pa.concat_arrays([self.words, new := words.take(unknown)])
+            self.ids = pa.concat_arrays([self.ids, self._encode_words(new)])
+        return self.ids.take(places)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets of the texts among them."""
+        if self.token_bytes is None:
+            return self._encode_each(texts.cast(pa.large_binary()))
         data, text_offsets = flat_bytes(texts)
-        cuts = text_offsets
-        if self.by_words:
-            cuts = np.sort(np.concatenate([_word_starts(data), text_offsets]), kind="stable")
+        cuts = np.sort(np.concatenate([_word_starts(data), text_offsets]), kind="stable")
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = self._ids_of(words.dictionary.to_numpy(zero_copy_only=False))
-        ids, word_offsets = flat_bytes(distinct.take(words.indices))
+        ids, word_offsets = flat_bytes(self._ids_of(words.dictionary).take(words.indices))
         offsets = word_offsets[np.searchsorted(cuts, text_offsets)] // self.id_type.itemsize
         return ids.view(self.id_type), offsets
 
@@ -144,5 +162,6 @@ def token_pieces(docs: DataFrame, token_format: TokenFormat = TokenFormat()) ->
             ended = np.insert(ids, offsets[1:], token_format.end_id)
             yield _cut(chunk["doc_id"], ended, np.diff(offsets) + 1, token_format.sequence_length)
 
-    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_bytes().alias("text"))
+    text = F.make_valid_utf8(whole_text()).alias("text")
+    texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text)
     return texts.mapInArrow(tokenize, _PIECE_TYPE)
