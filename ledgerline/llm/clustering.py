@@ -23,13 +23,14 @@ from ledgerline.llm.banding import Screen, Similarity, link_tile
 from ledgerline.llm.collisions import colliding
 from ledgerline.llm.words import hashed_shingle_sets
 from ledgerline.operators.components import component_leaders
-from ledgerline.operators.hot_keys import skew_join
+from ledgerline.operators.hot_keys import HotKeys, skew_join
 from ledgerline.operators.parallel import parallelism
 from ledgerline.scratch import Stage, materialize
 
 # On average, a block holds at most so many texts and so many shingles.
 BLOCK_TEXTS = 256
 BLOCK_SHINGLES = 2**19
+_CALLS_PER_BLOCK = 8
 
 
 def _labelled(rows: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -158,10 +159,14 @@ class Clustering:
         )
 
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
-        similarity, screen = self.similarity, self.screen
+        """Most tiles are a pair or a triple, so several are compared in one call."""
+        similarity, screen, tiles = self.similarity, self.screen, self.stage(tiles)
+        calls = 1 + tiles.count() * _CALLS_PER_BLOCK // self.block_texts
+        call = F.pmod(F.xxhash64("anchor", "tile"), calls).alias("call")
+        dealt = tiles.select(call, "node", "label").distinct()
         return (
-            skew_join(self.stage(tiles), texts, ["node"])
-            .repartition(parallelism(texts.sparkSession), "anchor", "tile")
-            .groupBy("anchor", "tile")
+            skew_join(dealt, texts, ["node"], hot=HotKeys.find(tiles, ["node"]))
+            .repartition(parallelism(texts.sparkSession), "call")
+            .groupBy("call")
             .applyInArrow(lambda tile: link_tile(tile, similarity, screen), "a bigint, b bigint")
         )
