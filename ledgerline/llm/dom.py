@@ -1,9 +1,9 @@
-"""A forgiving element tree for web pages. Nothing here recurses, so nesting has no limit."""
+"""A forgiving element tree for web pages. Any markup takes linear time and no recursion."""
 
 import re
 from collections import Counter
 from collections.abc import Iterator
-from html.parser import HTMLParser
+from html import unescape
 
 TEXT = "#text"
 
@@ -29,7 +29,20 @@ _ENDED_BY = {
     "tr": ("td", "th", "tr"),
 }
 _FRAME = ("html", "head", "body")
-_CUT_TAG = re.compile(r"<(?:[a-zA-Z/!][^<>]*)?\Z")
+# A comment, a tag, or other markup. The end of the page ends each, so no attempt is ever undone.
+_MARKUP = re.compile(
+    r"""<!--.*?(?:-->|\Z)
+      | <(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"?|'[^']*+'?)|=|[^>=]++)*+)>?
+      | <[!?/][^>]*+>?
+      | <\Z""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# The elements whose content is not markup, each with what ends it.
+_RAW_TEXT_END = {
+    tag: re.compile(rf"(?=</{tag}\b)|\Z", re.IGNORECASE)
+    for tag in ("script", "style", "textarea", "title")
+}
 # No character has such a number, and Python refuses to convert a very long one.
 _HUGE_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 
@@ -51,9 +64,8 @@ class Node:
             node = node.parent
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self):
-        super().__init__()
         self.current = Node("body", None, {})
         self.nodes = [self.current]
         self.open_tags: Counter[str] = Counter()
@@ -77,7 +89,7 @@ class _TreeBuilder(HTMLParser):
                 self.current = node.parent
                 return
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start(self, tag: str, attributes: str) -> None:
         if tag in _FRAME:
             return
         self.block_no += tag in BLOCKS or tag == "br"
@@ -86,27 +98,34 @@ class _TreeBuilder(HTMLParser):
             while (block := self.current.block.tag) == "p" or block in HEADINGS or block in ended:
                 self._close(block)
         self.unseen_depth += tag in UNSEEN
-        node = self._add(tag, {name: (value or "") for name, value in attrs})
+        written = _ATTRIBUTE.findall(attributes)
+        node = self._add(tag, {name.lower(): value.strip("\"'") for name, value in written})
         if tag not in VOID:
             self.open_tags[tag] += 1
             self.current = node
 
-    def handle_endtag(self, tag: str) -> None:
+    def end(self, tag: str) -> None:
         self.block_no += tag in BLOCKS or tag == "br"
         if self.open_tags[tag]:
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        self._add(TEXT, {}, data)
-
-    def parse_marked_section(self, i: int, report: int = 1) -> int:
-        """Browsers read `<![...>` as a comment, where the base class may raise an error."""
-        return self.parse_bogus_comment(i, report)
+    def text(self, written: str) -> None:
+        if written:
+            self._add(TEXT, {}, unescape(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", written)))
 
 
 def parse(html: str) -> list[Node]:
     """The body and all its visible descendants in page order, with character references decoded."""
-    builder = _TreeBuilder()
-    builder.feed(_HUGE_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", _CUT_TAG.sub("", html)))
-    builder.close()
+    builder, at = _TreeBuilder(), 0
+    while markup := _MARKUP.search(html, at):
+        builder.text(html[at : markup.start()])
+        (closes, name, attributes), at = markup.groups(""), markup.end()
+        tag = name.lower()
+        if tag and not closes:
+            builder.start(tag, attributes)
+        if closes or (tag in UNSEEN and attributes.endswith("/")):
+            builder.end(tag)
+        elif tag in _RAW_TEXT_END:
+            at = _RAW_TEXT_END[tag].search(html, at).start()
+    builder.text(html[at:])
     return builder.nodes

@@ -65,6 +65,9 @@ def test_an_article_in_two_boxes_is_joined():
         ("plain text", "plain text"),
         (f"<nav>{LINKS}</nav>", ""),
         pytest.param("<p>&#" + "9" * 5000 + ";", "�", id="huge reference"),
+        ("<P TITLE='a > b' CLASS=ad>no<p title=\"it's\">yes<svg/> too", "yes too"),
+        pytest.param("start" + "<a " * 500_000, "start", id="tags that never end"),
+        pytest.param("start" + "<!-- >" * 500_000, "start", id="comments that never end"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
     ],
 )
