@@ -35,25 +35,26 @@ class Licence(NamedTuple):
 
     terms: Terms
     families: frozenset[str]
-    text: str
+    text: str = ""
 
 
 def _tokens(text: str, start: int) -> list[str]:
-    """The tokens from `start` on, for as long as operands and operators alternate."""
-    tokens, wants_operand = [], True
+    """The tokens from `start` on, while operands and operators alternate and brackets match."""
+    tokens, wants_operand, depth = [], True, 0
     while found := _TOKEN.match(text, start):
         token = found[1]
-        if wants_operand == (token in _PRECEDENCE or token == ")"):
+        if wants_operand == (token in _PRECEDENCE or token == ")") or (token == ")" and not depth):
             break
         tokens.append(token)
+        depth += (token == "(") - (token == ")")
         wants_operand, start = token in _PRECEDENCE or token == "(", found.end()
-    if wants_operand:
-        raise ValueError("An operand is missing.")
+    if wants_operand or depth:
+        raise ValueError("An operand or a closing bracket is missing.")
     return tokens
 
 
 def to_postfix(tokens: list[str]) -> list[str]:
-    """The shunting-yard algorithm. A closing bracket that was never opened ends the expression."""
+    """The shunting-yard algorithm. WITH binds more tightly than AND, and AND than OR."""
     output, waiting = [], []
 
     def release(precedence: int) -> None:
@@ -68,14 +69,10 @@ def to_postfix(tokens: list[str]) -> list[str]:
             waiting.append(token)
         elif token == ")":
             release(1)
-            if not waiting:
-                break
             waiting.pop()
         else:
             output.append(token)
     release(1)
-    if waiting:
-        raise ValueError("A bracket is left open.")
     return output
 
 
@@ -85,7 +82,7 @@ def _licence(operand: Licence | str) -> Licence:
     stem = operand.rstrip("+") + "-"
     matching = (name for name in TERMS_OF if re.match(rf"{name}(-|v\d)", stem))
     family = max(matching, key=len, default="unknown")
-    return Licence(TERMS_OF.get(family, Terms.UNKNOWN), frozenset([family]), operand)
+    return Licence(TERMS_OF.get(family, Terms.UNKNOWN), frozenset([family]))
 
 
 def _combine(operator: str, left: Licence | str, right: Licence | str) -> Licence:
@@ -93,15 +90,14 @@ def _combine(operator: str, left: Licence | str, right: Licence | str) -> Licenc
         if not (isinstance(left, str) and isinstance(right, str)):
             raise ValueError("WITH joins one licence and one exception.")
         terms, families, _ = _licence(left)
-        if "exception" not in right:
-            terms = max(terms, Terms.RESTRICTED) if "clause" in right else terms
-        elif terms == Terms.COPYLEFT:
+        if "exception" in right and terms == Terms.COPYLEFT:
             terms = Terms.WEAK_COPYLEFT
-        return Licence(terms, families, f"{left} WITH {right}")
+        elif "clause" in right:
+            terms = max(terms, Terms.RESTRICTED)
+        return Licence(terms, families)
     left, right = _licence(left), _licence(right)
     terms = (min if operator == "or" else max)(left.terms, right.terms)
-    text = f"({left.text} {operator.upper()} {right.text})"
-    return Licence(terms, left.families | right.families, text)
+    return Licence(terms, left.families | right.families)
 
 
 def evaluate(text: str, start: int = 0) -> Licence:
@@ -110,11 +106,13 @@ def evaluate(text: str, start: int = 0) -> Licence:
     OR takes the lighter terms and AND the heavier. WITH an exception, copyleft becomes weak
     copyleft; WITH a further clause, a licence is restricted. Text after the expression is ignored.
     """
+    tokens = _tokens(text, start)
     stack: list[Licence | str] = []
-    for token in to_postfix(_tokens(text, start)):
+    for token in to_postfix(tokens):
         if token in _PRECEDENCE:
             right = stack.pop()
             stack.append(_combine(token, stack.pop(), right))
         else:
             stack.append(token)
-    return _licence(stack.pop())
+    written = " ".join(token.upper() if token in _PRECEDENCE else token for token in tokens)
+    return _licence(stack.pop())._replace(text=written.replace("( ", "(").replace(" )", ")"))

@@ -64,7 +64,7 @@ NOTICES = (
 
 _TAG = Notice("spdx license identifier", "unknown")
 _TAG_AS_WRITTEN = re.compile("spdx-license-identifier[ \t]*:")
-_MALFORMED = Licence(Terms.UNKNOWN, frozenset(["unknown"]), "")
+_MALFORMED = Licence(Terms.UNKNOWN, frozenset(["unknown"]))
 _FINDINGS = {
     "n_words": "bigint",
     "notices": "array<struct<word: bigint, phrase: string, label: string>>",
@@ -128,7 +128,7 @@ def scan_licenses(docs: DataFrame, notices: Sequence[Notice] = NOTICES) -> DataF
     """Add what each text says about its licence. Rows are scanned one by one, with no shuffle.
 
     The new columns are `n_words`; `notices`, every place where a phrase's words stand in a row,
-    overlaps included; `expressions`, the well-formed SPDX tags with explicit brackets; `labels`,
+    overlaps included; `expressions`, what the well-formed SPDX tags say; `labels`,
     all families found; `terms`, the heaviest of the tags or, without tags, of the notices; and
     `score`, the confidence of the best evidence from 0 to 1. A malformed tag has unknown terms.
     A text without evidence, such as a null or empty one, has null terms and a score of 0.
