@@ -7,7 +7,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from ledgerline.llm.arrays import offsets_of, opens_run, ranges, window_classes, window_hashes
+from ledgerline.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    offsets_of,
+    opens_run,
+    ranges,
+    window_classes,
+    window_hashes,
+)
 
 _ALPHANUMERIC = (string.ascii_letters + string.digits).encode()
 _FOLDED = bytes(b if b in _ALPHANUMERIC or b > 127 else ord(" ") for b in range(256)).lower()
@@ -20,7 +28,7 @@ def bare_words(text: bytes) -> list[bytes]:
 
 def spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """The runs between ASCII white space of all texts in a row, and how many each text has."""
-    lowered = pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string()))
+    lowered = pc.ascii_lower(binary_array(*flat_bytes(texts)).view(pa.large_string()))
     trimmed = pc.ascii_trim_whitespace(lowered)
     has_words = pc.binary_length(trimmed).to_numpy() > 0
     words = pc.ascii_split_whitespace(trimmed.filter(has_words))
