@@ -29,8 +29,11 @@ _FURNITURE_WORDS = frozenset(
     "subscribe toolbar topbar widget".split()
 )
 _FURNITURE_HEADING = re.compile(
-    r"\W*(\d+ )?((reader )?comments?|replies|responses|related( \w+)?|advertisement)[\W\d]*", re.I
+    r"\W*(\d+ )?((reader )?comments?|replies|responses|advertisement"
+    r"|related( articles| links| posts| stories)?)[\W\d]*",
+    re.IGNORECASE,
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 _STATE_CLASS = re.compile(r"(?<![\w-])(has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
@@ -41,8 +44,8 @@ _LISTS = _CONTAINERS - {"dd", "dt", "li", "td", "th"}
 _ARTICLE_PARTS = frozenset("blockquote dd dl figure li ol section ul".split())
 _PROSE = _PARAGRAPHS | frozenset("blockquote dl dt figure ol table ul".split())
 
-# A density sum counts this many times inside an `article` or `main` element.
-LANDMARK_WEIGHT = 4
+# A density sum counts this many times where the markup itself points to the article.
+MARKED_WEIGHT = 4
 # Another container is a part of the article only with this share of the greatest density sum.
 MIN_PART_SHARE = 0.25
 
@@ -79,6 +82,21 @@ def _is_landmark(node: Node) -> bool:
     return node.tag in ("article", "main") or node.attributes.get("role") in ("article", "main")
 
 
+def _is_structure(node: Node) -> bool:
+    """Whether a node counts as a tag. Emphasis and links in a paragraph do not break up prose."""
+    return node.tag in BLOCKS or (node.tag != TEXT and node.block.tag not in _PARAGRAPHS)
+
+
+def _opening_heading(node: Node) -> Node | None:
+    first = next((child for child in node.children if child.tag != TEXT), None)
+    return first if first and first.tag in HEADINGS else None
+
+
+def _name_words(node: Node) -> set[str]:
+    names = " ".join(node.attributes.get(name, "") for name in ("class", "id", "role"))
+    return {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
+
+
 def _has_paragraphs(node: Node) -> bool:
     return any(child.tag in _PARAGRAPHS for child in node.children)
 
@@ -86,20 +104,24 @@ def _has_paragraphs(node: Node) -> bool:
 def _looks_like_furniture(node: Node, in_landmark: bool) -> bool:
     if node.tag in _FURNITURE_TAGS or (node.tag == "header" and not in_landmark):
         return True
-    opening = next((child for child in node.children if child.tag != TEXT), node)
-    if opening is not node and opening.tag in HEADINGS and opening.tag != "h1":
-        if _FURNITURE_HEADING.fullmatch("".join(child.text for child in opening.children)):
+    if (heading := _opening_heading(node)) and heading.tag != "h1":
+        if _FURNITURE_HEADING.fullmatch("".join(child.text for child in heading.children)):
             return True
     if not (attributes := node.attributes):
         return False
     if "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")):
         return True
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
-    heads_page = "header" in words and not (in_landmark or words & {"article", "entry", "post"})
+    words = _name_words(node)
+    heads_page = "header" in words and not (in_landmark or words & _ARTICLE_WORDS)
     return node.block.tag != "pre" and (heads_page or bool(words & _FURNITURE_WORDS))
 
 
+def _holds_article(node: Node) -> bool:
+    """Whether a container says that it is the article, by a headline of its own or by its name."""
+    has_headline = any(child.tag == "h1" for child in node.children)
+    return has_headline or bool(node.attributes and _name_words(node) & _ARTICLE_WORDS)
+
+
 class _Page:
     def __init__(self, html: str):
         self.nodes = parse(html)
@@ -118,7 +140,7 @@ class _Page:
             own.chars += len(node.text.strip())
             own.has_headline |= node.tag in ("h1", "main")
             above.chars += own.chars
-            above.tags += own.tags + (node.tag != TEXT)
+            above.tags += own.tags + _is_structure(node)
             above.has_headline |= own.has_headline
 
     def _mark_furniture(self) -> None:
@@ -138,7 +160,7 @@ class _Page:
             if is_link:
                 own.link_chars, own.link_tags = own.chars, own.tags
             above.link_chars += own.link_chars
-            above.link_tags += own.link_tags + (is_link and node.tag != TEXT)
+            above.link_tags += own.link_tags + (is_link and _is_structure(node))
 
     def _sum_densities(self) -> None:
         body = self.stats[self.nodes[0]]
@@ -153,7 +175,8 @@ class _Page:
     def _densest_container(self) -> Node:
         def weighted_sum(node: Node) -> float:
             own = self.stats[node]
-            return own.density_sum * (LANDMARK_WEIGHT if own.in_landmark else 1)
+            is_marked = own.in_landmark or _holds_article(node)
+            return own.density_sum * (MARKED_WEIGHT if is_marked else 1)
 
         best = max((node for node in self.nodes if node.tag in _CONTAINERS), key=weighted_sum)
         while inner := self._framed_article(best):
@@ -165,21 +188,21 @@ class _Page:
         if _has_paragraphs(frame):
             return None
         total = self.stats[frame].density_sum
-        boxes = [(child, self.stats[child]) for child in frame.children if self.stats[child].density]
+        boxes = [(child, own) for child in frame.children if (own := self.stats[child]).density]
         headed = (
             child
             for child, own in boxes
             if own.has_headline and (own.peak_sum >= MIN_PART_SHARE * total or _is_landmark(child))
         )
-        heavy = (child for child, own in boxes if _has_paragraphs(child) and 2 * own.peak_sum > total)
+        heavy = (box for box, own in boxes if _has_paragraphs(box) and 2 * own.peak_sum > total)
         return next(chain(headed, heavy), None)
 
     def _continuations(self, node: Node, threshold: float, least_sum: float) -> Iterator[Node]:
         """The siblings of a part of the article that belong to it too."""
-        siblings = node.parent.children
-        inside = node.tag in _ARTICLE_PARTS or any(sibling.tag == "h1" for sibling in siblings)
+        parent = node.parent
+        inside = node.tag in _ARTICLE_PARTS or _holds_article(parent) or _opening_heading(parent)
         kind = node.tag, node.attributes.get("class")
-        for sibling in siblings:
+        for sibling in parent.children:
             own = self.stats[sibling]
             alike = (sibling.tag, sibling.attributes.get("class")) == kind
             dense = own.density >= threshold and own.peak_sum >= least_sum

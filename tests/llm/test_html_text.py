@@ -26,6 +26,8 @@ LAYOUTS = {
     f"{{first}}<div>{LINKS}</div>{{rest}}</div><div class=d><p>{NOTE}</p>{LINKS}</div>",
     "comments under a heading": "<div>{title}{first}{rest}</div>"
     f"<div><h3>9 Comments</h3>{REMARKS}</div>",
+    "unmarked comments": "<div class=a>{title}{first}{rest}</div>"
+    f"<div class=b><div><a href=u>name</a><p>{NOTE}</div><div><a href=u>name</a><p>{NOTE}</div>",
     "table": f"<table><tr><td>{LINKS}<td>{{title}}{{first}}{{rest}}<td>{LINKS}"
     "<tr><td colspan=3>Imprint <a href=/>Home</a></table>",
     "sections": f"<div>{LINKS}</div><div>{{title}}<section>{{first}}</section>"
@@ -46,6 +48,12 @@ def test_the_whole_article_and_nothing_else(layout, lengths):
     assert main_text(f"<title>Tab</title><body>{page}") == " ".join(["The title", *texts])
 
 
+def test_emphasis_and_links_in_running_text_do_not_hide_an_article():
+    text = prose(1, 70)
+    marked = text.replace(" the ", " <a href=x><em>the</em></a> ")
+    assert main_text(f"<div class=a><p>{NOTE}</div><div class=b><p>{marked}</div>{LINKS}") == text
+
+
 def test_an_article_in_two_boxes_is_joined():
     first, second = (f"<div class=x><p>{prose(n, 50)}<p>{prose(n + 2, 40)}</div>" for n in (1, 2))
     wanted = " ".join([prose(1, 50), prose(3, 40), prose(2, 50), prose(4, 40)])
