@@ -111,17 +111,15 @@ class Archive:
         return lines.select(day.alias("dt"), "line", F.col("object_key").alias("file_name"))
 
     def written_since(self, since: datetime) -> DataFrame:
-        """The lines of the files that appeared from `since` on, whatever day they belong to."""
+        """The lines of the writes that finished from `since` on, whatever day they belong to."""
+        if self._is_foreign():
+            return read_archive(self.spark, self.raw).where(F.col("written_at") >= since)
 
         def finished_at(batch_no: int) -> datetime:
             return files.modified_at(self.spark, self._announcement(batch_no))
 
-        if self._is_foreign():
-            lines = read_archive(self.spark, self.raw)
-        else:
-            batches = range(self._announce_last_batch())
-            lines = self._lines_of_batches(batches[bisect_left(batches, since, key=finished_at) :])
-        return lines.where(F.col("written_at") >= since)
+        batches = range(files.count_numbered(self.spark, self._announcement))
+        return self._lines_of_batches(batches[bisect_left(batches, since, key=finished_at) :])
 
     def arrivals(self) -> DataFrame:
         """A stream of what is new, which `lines_of` turns into lines within each micro-batch.
@@ -142,22 +140,21 @@ class Archive:
     def _announcement(self, batch_no: int) -> str:
         return f"{self.raw}/archive_announcements/{batch_no}"
 
-    def _announce_last_batch(self) -> int:
-        """Tell readers of the last finished write if need be, and give the number of writes."""
-        count = self._offsets().batch_count()
-        if count:
-            files.write_note(self.spark, self._announcement(count - 1), str(count - 1))
-        return count
+    def _announce(self, batch_no: int) -> None:
+        files.write_note(self.spark, self._announcement(batch_no), str(batch_no))
 
     def append(self, records: DataFrame, manifest_seconds: int | None = None) -> None:
         """Archive the new records. With `manifest_seconds`, list their batches in the manifest."""
-        offsets, batch_no = self._offsets(), self._announce_last_batch()
+        offsets = self._offsets()
+        batch_no = offsets.batch_count()
         if not offsets.exists():
             if files.exists(self.spark, self._batch_folder(0)):
                 raise ValueError(f"{offsets.path} is gone; a write would replace archived files.")
             files.make_folder(self.spark, offsets.path)
         pending = _as_lines(records, manifest_seconds or FLUSH_SECONDS)
         if batch_no:
+            # The last write may have stopped just before it told the readers.
+            self._announce(batch_no - 1)
             pending = _not_in_bitmaps(pending, within_ranges(offsets.read(), pending, "dt"))
         with staged(pending) as new:
             count = new.count()
@@ -171,7 +168,7 @@ class Archive:
             if manifest_seconds:
                 self._write_manifest(new, batch_no, manifest_seconds)
             offsets.append(batch_no, _merge_words(new))
-        files.write_note(self.spark, self._announcement(batch_no), str(batch_no))
+        self._announce(batch_no)
 
     def _write_lines(self, records: DataFrame, tasks: int, batch_no: int) -> None:
         """One shuffle deals out the lines and brings a record's repeats together."""
