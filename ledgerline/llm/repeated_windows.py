@@ -36,18 +36,24 @@ def _suspect_segments(texts: DataFrame, windows: Windows, stage: Stage) -> DataF
 
 
 def _collapse(segments: DataFrame, windows: Windows, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The spans of segments that equal an earlier one, and the different ones that share anchors."""
+    """The spans of segments that equal an earlier one, and the different ones that share an anchor.
+
+    Segments are told apart by 128 bits of their SHA-256, so that their symbols move only once.
+    """
     place = F.struct("doc", "start")
-    end = F.col("start") + (F.octet_length("text") / windows.symbol_type.itemsize).cast("int")
+    length = (F.octet_length("text") / windows.symbol_type.itemsize).cast("int")
+    digest = F.unhex(F.sha2("text", 256).substr(1, 32))
     with workspace(segments.sparkSession) as briefly:
-        segments = briefly(segments)
-        equal = segments.groupBy("anchor", "text")
+        segments = briefly(segments.withColumns({"digest": digest, "end": F.col("start") + length}))
+        equal = segments.groupBy("anchor", "digest")
         distinct = briefly(equal.agg(F.min(place).alias("first"), F.count("*").alias("copies")))
-        copies = skew_join(segments, distinct.where("copies > 1"), ["anchor", "text"])
-        spans = copies.where(place != F.col("first")).select("doc", "start", end.alias("end"))
-        firsts = distinct.select("first.*", "anchor", "text")
-        rivals = firsts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-        return stage(spans), stage(skew_join(firsts, rivals, ["anchor"]))
+        copied = distinct.where("copies > 1").select("digest", "first")
+        copies = skew_join(segments.drop("anchor", "text"), copied, ["digest"])
+        spans = stage(copies.where(place != F.col("first")).select("doc", "start", "end"))
+        rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
+        firsts = skew_join(distinct.select("first.*", "anchor"), rivals, ["anchor"])
+        contested = firsts.join(segments.select("doc", "start", "text"), ["doc", "start"])
+        return spans, stage(contested.dropDuplicates(["doc", "start"]))
 
 
 def _compare_in_blocks(segments: DataFrame, windows: Windows, block_segments: int) -> DataFrame:

@@ -28,7 +28,7 @@ def remove_repeated_strings(
 
     Earlier means in a document with a smaller id, or in the same one. Strings may overlap but never
     cross documents, and all are judged on the input. They are matched in suffix order, which
-    `prefix_free` builds for each block of `repeated_windows`; no match rests on a hash.
+    `prefix_free` builds for each block of `repeated_windows`.
 
     The new columns are `n_bytes`, `removed_spans` (maximal runs), `n_removed` and `kept_bytes`.
     `text` becomes what is kept, less any character that a cut split. A null text is empty. A null
