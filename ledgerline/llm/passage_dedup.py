@@ -6,7 +6,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +17,7 @@ from ledgerline.llm.columns import DOC_KEY_TYPE, doc_key, text_bytes
 from ledgerline.llm.repeated_windows import repeated_spans
 from ledgerline.llm.spans import Span, without_spans
 from ledgerline.llm.windows import Windows
-from ledgerline.llm.words import hashed_shingle_sets
+from ledgerline.llm.words import SpacedWords, hashed_shingle_sets
 from ledgerline.scratch import workspace
 
 PERMUTATIONS = 96
@@ -94,8 +93,9 @@ def repeated_paragraphs(
         return Clustering(similarity, texts_of, stage, block_texts=block_texts).later_copies(items)
 
 
-def _word_symbols(text: bytes) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh32_intdigest, text.lower().split()), np.uint32)
+def _word_symbols(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    words = SpacedWords(texts)
+    return words.hashes().astype(np.uint32), offsets_of(words.counts)
 
 
 def _cut_words(text: bytes, runs: list[Span]) -> tuple[str, int]:

@@ -9,10 +9,6 @@
    segments go through the same steps again, anchored by whole windows.
 """
 
-from dataclasses import replace
-from functools import partial
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,9 +71,7 @@ def _search(texts: DataFrame, windows: Windows, stage: Stage, block_segments: in
     crowded = contested.where(is_crowded).select("doc", "start", "text")
     if crowded.isEmpty():
         return spans
-    as_cut = partial(np.frombuffer, dtype=windows.symbol_type)
-    whole = replace(windows, anchor_width=windows.width, symbols_of=as_cut)
-    return spans.union(_search(crowded, whole, stage, block_segments))
+    return spans.union(_search(crowded, windows.anchored_whole(), stage, block_segments))
 
 
 def repeated_spans(

@@ -1,11 +1,10 @@
 """Removing every long string that occurred before, byte for byte."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from ledgerline.llm.arrays import flat_bytes
 from ledgerline.llm.prefix_free import suffix_classes
 from ledgerline.llm.repeated_windows import BLOCK_SEGMENTS, repeated_spans
 from ledgerline.llm.spans import Span, without_spans
@@ -34,8 +33,7 @@ def remove_repeated_strings(
     `text` becomes what is kept, less any character that a cut split. A null text is empty. A null
     id is the smallest. Rows equal in id and text are one document and do not remove each other.
     """
-    as_bytes = partial(np.frombuffer, dtype=np.uint8)
-    windows = Windows(min_bytes, -(-min_bytes // 3), np.dtype(np.uint8), as_bytes, suffix_classes)
+    windows = Windows(min_bytes, -(-min_bytes // 3), np.dtype(np.uint8), flat_bytes, suffix_classes)
     with workspace(docs.sparkSession) as stage:
         spans = repeated_spans(docs, windows, stage, block_segments)
         return without_spans(docs, spans, _cut_bytes, _FIELDS)

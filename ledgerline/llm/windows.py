@@ -5,7 +5,8 @@ anchors, and consecutive windows mostly share one. A run of them is a segment.
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -48,17 +49,26 @@ def _segment_starts(hashes: np.ndarray, anchors: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class Windows:
-    """The runs of `width` symbols in texts, which `symbols_of` reads as arrays of `symbol_type`.
+    """The runs of `width` symbols in texts.
 
+    `symbols_of` reads many texts as one array of `symbol_type` and their offsets in it.
     `classes_of(symbols, starts, width)` numbers the windows of a block, equal ones alike.
     """
 
     width: int
     anchor_width: int
     symbol_type: np.dtype
-    symbols_of: Callable[[bytes], np.ndarray]
+    symbols_of: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
     classes_of: Callable[[np.ndarray, np.ndarray, int], np.ndarray]
 
+    def anchored_whole(self) -> "Windows":
+        """The same windows in segments that were cut out before, each its own anchor."""
+        return replace(self, anchor_width=self.width, symbols_of=self._as_cut)
+
+    def _as_cut(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = flat_bytes(segments)
+        return data.view(self.symbol_type), offsets // self.symbol_type.itemsize
+
     def _segments_of(self, symbols: np.ndarray) -> Iterator[np.ndarray]:
         """Arrays of three rows: the segments' offsets, their numbers of windows, their anchors."""
         for offset in range(0, len(symbols) - self.width + 1, _WINDOWS_AT_ONCE):
@@ -72,10 +82,11 @@ class Windows:
     def anchor(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For rows of `doc`, `start` and `text`, one row per segment, without its symbols."""
         for chunk in text_chunks(batches):
+            symbols, bounds = self.symbols_of(chunk["text"])
             found = [
                 (row, segments)
-                for row, text in enumerate(chunk["text"])
-                for segments in self._segments_of(self.symbols_of(text.as_py()))
+                for row, (first, end) in enumerate(pairwise(bounds))
+                for segments in self._segments_of(symbols[first:end])
             ]
             if not found:
                 continue
@@ -97,12 +108,11 @@ class Windows:
     def cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The symbols of the segments that each row lists in `cuts`."""
         for chunk in text_chunks(batches):
-            texts = [self.symbols_of(text.as_py()) for text in chunk["text"]]
+            whole, bounds = self.symbols_of(chunk["text"])
             rows = owners(chunk["cuts"].value_lengths().to_numpy())
             offsets, windows, anchors = (a.to_numpy() for a in chunk["cuts"].flatten().flatten())
             lengths = windows + self.width - 1
-            firsts = offsets_of([len(text) for text in texts])[rows] + offsets
-            symbols = np.concatenate(texts)[ranges(firsts, lengths)]
+            symbols = whole[ranges(bounds[rows] + offsets, lengths)]
             yield pa.record_batch(
                 {
                     "doc": chunk["doc"].take(rows),
@@ -116,8 +126,7 @@ class Windows:
         """The runs of a block's windows that are not the earliest of their class."""
         order = [(name, "ascending") for name in ("doc.doc_id", "doc.text_hash", "start")]
         block = block.take(pc.sort_indices(block.flatten(), order, null_placement="at_start"))
-        data, offsets = flat_bytes(block["text"].combine_chunks())
-        symbols, offsets = data.view(self.symbol_type), offsets // self.symbol_type.itemsize
+        symbols, offsets = self._as_cut(block["text"].combine_chunks())
         windows = np.diff(offsets) - self.width + 1
         starts = ranges(offsets[:-1], windows)
         _, earliest = np.unique(self.classes_of(symbols, starts, self.width), return_index=True)

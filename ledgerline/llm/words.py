@@ -4,15 +4,16 @@ import string
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
 from ledgerline.llm.arrays import (
+    GOLDEN_GAMMA,
     binary_array,
     flat_bytes,
     offsets_of,
     opens_run,
+    owners,
     ranges,
+    scramble,
     window_classes,
     window_hashes,
 )
@@ -26,21 +27,40 @@ def bare_words(text: bytes) -> list[bytes]:
     return text.translate(_FOLDED).split()
 
 
-def spaced_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The runs between ASCII white space of all texts in a row, and how many each text has."""
-    lowered = pc.ascii_lower(binary_array(*flat_bytes(texts)).view(pa.large_string()))
-    trimmed = pc.ascii_trim_whitespace(lowered)
-    has_words = pc.binary_length(trimmed).to_numpy() > 0
-    words = pc.ascii_split_whitespace(trimmed.filter(has_words))
-    counts = np.zeros(len(texts), dtype=np.int64)
-    counts[has_words] = words.value_lengths().to_numpy()
-    return words.flatten().view(pa.large_binary()).dictionary_encode(), counts
+class SpacedWords:
+    """The runs between ASCII white space of many texts in a row. `counts` has one entry per text."""
 
+    def __init__(self, texts: pa.Array):
+        data, offsets = flat_bytes(texts)
+        self._data = np.frombuffer(data.tobytes().lower(), np.uint8)
+        self._in_word = (self._data != ord(" ")) & (self._data - np.uint8(0x09) > 0x0D - 0x09)
+        joins = np.zeros(len(self._data) + 1, dtype=bool)
+        joins[1:-1] = self._in_word[1:] & self._in_word[:-1]
+        joins[offsets] = False
+        self._starts = np.flatnonzero(self._in_word > joins[:-1])
+        self._lengths = np.flatnonzero(self._in_word > joins[1:]) + 1 - self._starts
+        self.counts = np.diff(np.searchsorted(self._starts, offsets))
 
-def word_hashes(words: pa.DictionaryArray) -> np.ndarray:
-    distinct = words.dictionary.to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-    return hashes[words.indices.to_numpy()]
+    def numbers(self) -> np.ndarray:
+        """A number from 1 for each word, equal exactly where the words are."""
+        words = binary_array(self._data[self._in_word], offsets_of(self._lengths))
+        return words.dictionary_encode().indices.to_numpy() + 1
+
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash of each word: the sum of the scrambled groups of eight bytes in it."""
+        groups = np.ndarray(len(self._data), "<u8", np.pad(self._data, (0, 8)), strides=(1,))
+
+        def scrambled(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+            own = groups[starts] << (64 - 8 * np.minimum(bytes_left, 8)).view(np.uint64)
+            return scramble(own + GOLDEN_GAMMA * bytes_left.view(np.uint64))
+
+        hashes = scrambled(self._starts, self._lengths)
+        longer = np.flatnonzero(self._lengths > 8)
+        further = (self._lengths[longer] - 1) // 8
+        word, skipped = longer[owners(further)], 8 * ranges(np.ones_like(further), further)
+        tails = scrambled(self._starts[word] + skipped, self._lengths[word] - skipped)
+        np.add.at(hashes, word, tails)
+        return hashes
 
 
 def _lay_out(
@@ -64,13 +84,13 @@ def hashed_shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
     A text with fewer words has one shingle, and a text without words has none.
     """
-    words, counts = spaced_words(texts)
-    symbols, starts, shingles = _lay_out(word_hashes(words), counts, width)
+    words = SpacedWords(texts)
+    symbols, starts, shingles = _lay_out(words.hashes(), words.counts, width)
     return _distinct_per_text(window_hashes(symbols, width)[starts], shingles)
 
 
 def exact_shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The same sets without hashing, as small numbers that mean nothing beyond these texts."""
-    words, counts = spaced_words(texts)
-    symbols, starts, shingles = _lay_out(words.indices.to_numpy() + 1, counts, width)
+    words = SpacedWords(texts)
+    symbols, starts, shingles = _lay_out(words.numbers(), words.counts, width)
     return _distinct_per_text(window_classes(symbols, starts, width), shingles)
