@@ -1,9 +1,25 @@
 """Picking, from a huge table of hashes, the few rows that collide."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.hot_keys import HotKeys
+from ledgerline.scratch import Stage, workspace
+from ledgerline.settings import MIN_SLICE_ROWS, overridden
+
+# A row stands for a whole text here, so far smaller groups are worth splitting than elsewhere.
+MIN_HOT_TEXTS = 256
+
+
+@contextmanager
+def corpus_workspace(spark: SparkSession) -> Iterator[Stage]:
+    """A workspace in which a key may count as hot from `MIN_HOT_TEXTS` rows on."""
+    least = min(int(MIN_SLICE_ROWS.get(spark)), MIN_HOT_TEXTS)
+    with overridden(spark, {MIN_SLICE_ROWS.key: str(least)}), workspace(spark) as stage:
+        yield stage
 
 
 def colliding(rows: DataFrame, key: str) -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from ledgerline.llm.arrays import binary_array, flat_bytes, text_chunks
 from ledgerline.llm.banding import SIGNED_TYPE, Similarity, signed_columns
 from ledgerline.llm.clustering import BLOCK_TEXTS, Clustering
+from ledgerline.llm.collisions import corpus_workspace
 from ledgerline.llm.columns import DOC_KEY_TYPE, doc_key, one_row_each, text_bytes, with_findings
 from ledgerline.llm.set_sketch import REGISTERS, estimate_jaccard, sketches
 from ledgerline.llm.words import hashed_shingle_sets
-from ledgerline.scratch import materialize, workspace
+from ledgerline.scratch import materialize
 
 # A candidate is verified unless its estimate is so many standard errors below the threshold.
 SCREEN_ERRORS = 7
@@ -46,7 +47,7 @@ def _groups(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFr
     def texts_of(places: DataFrame) -> DataFrame:
         return texts.join(places, "place", "left_semi").dropDuplicates(["place"])
 
-    with workspace(docs.sparkSession) as stage:
+    with corpus_workspace(docs.sparkSession) as stage:
         items = stage(texts.mapInArrow(partial(_sketch, similarity=similarity), schema))
         screen = partial(_plausible, threshold=similarity.percent / 100)
         copies = Clustering(similarity, texts_of, stage, screen, block_texts).later_copies(items)

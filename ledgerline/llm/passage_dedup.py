@@ -13,12 +13,12 @@ from ledgerline.functions.evaluation import bind
 from ledgerline.llm.arrays import offsets_of, scramble, text_chunks, window_classes
 from ledgerline.llm.banding import SIGNED_TYPE, Similarity, signed_columns
 from ledgerline.llm.clustering import BLOCK_TEXTS, Clustering
+from ledgerline.llm.collisions import corpus_workspace
 from ledgerline.llm.columns import DOC_KEY_TYPE, doc_key, text_bytes
 from ledgerline.llm.repeated_windows import repeated_spans
 from ledgerline.llm.spans import Span, without_spans
 from ledgerline.llm.windows import Windows
 from ledgerline.llm.words import SpacedWords, hashed_shingle_sets
-from ledgerline.scratch import workspace
 
 PERMUTATIONS = 96
 PARAGRAPH_SIMILARITY = Similarity(percent=80, max_miss=1e-3)
@@ -87,7 +87,7 @@ def repeated_paragraphs(
     """
     texts = docs.select(doc_key(), text_bytes().alias("text"))
     sign = partial(_sign, similarity=similarity, min_words=max(min_words, 1))
-    with workspace(docs.sparkSession) as stage:
+    with corpus_workspace(docs.sparkSession) as stage:
         items = stage(texts.mapInArrow(sign, f"place {_PLACE_TYPE}, {SIGNED_TYPE}"))
         texts_of = partial(_paragraph_texts, docs)
         return Clustering(similarity, texts_of, stage, block_texts=block_texts).later_copies(items)
@@ -130,7 +130,7 @@ def remove_repeated_passages(
     paragraphs = repeated_paragraphs(docs, similarity, paragraph_words)
     anchor_words = -(-quote_words // 3)
     quotes = Windows(quote_words, anchor_words, np.dtype(np.uint32), _word_symbols, window_classes)
-    with workspace(docs.sparkSession) as stage:
+    with corpus_workspace(docs.sparkSession) as stage:
         spans = repeated_spans(docs, quotes, stage)
         spans = spans.union(paragraphs.select("place.doc", "place.start", "place.end"))
         return without_spans(docs, spans, _cut_words, _FIELDS)

@@ -5,11 +5,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from ledgerline.llm.arrays import flat_bytes
+from ledgerline.llm.collisions import corpus_workspace
 from ledgerline.llm.prefix_free import suffix_classes
 from ledgerline.llm.repeated_windows import BLOCK_SEGMENTS, repeated_spans
 from ledgerline.llm.spans import Span, without_spans
 from ledgerline.llm.windows import Windows
-from ledgerline.scratch import workspace
 
 _FIELDS = {"text": pa.string(), "kept_bytes": pa.binary(), "n_bytes": pa.int64()}
 
@@ -34,6 +34,6 @@ def remove_repeated_strings(
     id is the smallest. Rows equal in id and text are one document and do not remove each other.
     """
     windows = Windows(min_bytes, -(-min_bytes // 3), np.dtype(np.uint8), flat_bytes, suffix_classes)
-    with workspace(docs.sparkSession) as stage:
+    with corpus_workspace(docs.sparkSession) as stage:
         spans = repeated_spans(docs, windows, stage, block_segments)
         return without_spans(docs, spans, _cut_bytes, _FIELDS)
