@@ -86,23 +86,29 @@ def _least_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return roots
 
 
+def _verified(
+    texts: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, similarity: Similarity
+) -> np.ndarray:
+    """Whether each pair of rows is linked, by their full sets, word for word."""
+    rows, pairs = np.unique([left, right], return_inverse=True)
+    sets = exact_shingle_sets(texts.take(rows).combine_chunks(), similarity.shingle_words)
+    sizes = np.array([len(members) for members in sets])
+    first, second = pairs.reshape(2, -1)
+    shared = _intersections(sets)[first, second]
+    return 100 * shared >= similarity.percent * (sizes[first] + sizes[second] - shared)
+
+
 def link_tile(tile: pa.Table, similarity: Similarity, screen: Screen | None) -> pa.Table:
     """Edges (`a`, `b`), fewer than the tile has rows, that connect all its similar texts.
 
-    Candidates that pass the `screen` are verified on their full sets, word for word.
+    Only the texts of candidates that pass the `screen` are shingled and verified.
     """
     tile = tile.sort_by("node")
-    left, right = _candidates(tile)
-    if screen and len(left):
-        plausible = screen(tile, left, right)
-        left, right = left[plausible], right[plausible]
-    if len(left):
-        rows, pairs = np.unique([left, right], return_inverse=True)
-        sets = exact_shingle_sets(tile["text"].take(rows).combine_chunks(), similarity.shingle_words)
-        first, second = pairs.reshape(2, -1)
-        sizes, shared = np.array([len(members) for members in sets]), _intersections(sets)[first, second]
-        linked = 100 * shared >= similarity.percent * (sizes[first] + sizes[second] - shared)
-        left, right = left[linked], right[linked]
+    pairs = np.array(_candidates(tile))
+    if screen and pairs.size:
+        pairs = pairs[:, screen(tile, *pairs)]
+    if pairs.size:
+        pairs = pairs[:, _verified(tile["text"], *pairs, similarity)]
     nodes = tile["node"].to_numpy()
-    leaders = nodes[_least_reachable(len(nodes), left, right)]
+    leaders = nodes[_least_reachable(len(nodes), *pairs)]
     return pa.table({"a": nodes[nodes != leaders], "b": leaders[nodes != leaders]})

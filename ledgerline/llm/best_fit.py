@@ -51,7 +51,7 @@ class OpenSequences:
 
 
 class Placement(NamedTuple):
-    """The pieces of one length with ranks in a range go, `each` at a time, to successive sequences."""
+    """A range of the pieces of one length, which go, `each` at a time, to successive sequences."""
 
     length: int
     first_rank: int

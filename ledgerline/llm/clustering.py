@@ -8,6 +8,8 @@
 4. Buckets that were cut and still span several components get the exact remainder: every block of
    outsiders meets every other block. Only this is quadratic, and only in those outsiders that
    share enough shingles with their neighbourhood to have a link at all.
+
+A tile is what one task compares at once: one block in step 3, and two in step 4.
 """
 
 from collections.abc import Callable, Iterator
@@ -55,7 +57,7 @@ class Clustering:
     def later_copies(self, items: DataFrame) -> DataFrame:
         """Each `place` that is not the `first` of its component of similar texts.
 
-        `items` is a stored table of `place`, the columns of `SIGNED_TYPE` and what the screen needs.
+        `items` is a stored table of `place`, `SIGNED_TYPE` and whatever the screen needs.
         """
         items = items.where("n_shingles > 0")
         carried = items.drop("fingerprint", "place").columns
@@ -68,18 +70,23 @@ class Clustering:
             _labelled(nodes.select("node", "fingerprint", "place"), self._leaders(nodes))
         )
         firsts = labels.groupBy("label").agg(F.min("place").alias("first"))
-        first_of_set = skew_join(labels.drop("place"), firsts, ["label"]).select("fingerprint", "first")
+        first_of_set = skew_join(labels.select("fingerprint", "label"), firsts, ["label"])
         placed = skew_join(items.select("place", "fingerprint"), first_of_set, ["fingerprint"])
         return materialize(placed.where("place != first").select("place", "first").distinct())
 
-    def _leaders(self, nodes: DataFrame) -> DataFrame:
+    def _bucket_members(self, nodes: DataFrame) -> DataFrame:
+        """Rows of `bucket`, `node` and `anchor` for the buckets that hold more than one node."""
         banded = nodes.select("node", F.explode("bands").alias("bucket"))
         members = self.stage(colliding(banded, "bucket"))
         anchors = members.groupBy("bucket").agg(F.min("node").alias("anchor"))
-        members = self.stage(skew_join(members, anchors, ["bucket"]))
-        wanted = nodes.drop("fingerprint").join(members.select("node").distinct(), "node")
-        texts = self.stage(wanted.join(self.texts_of(wanted.select("place")), "place").drop("place"))
+        return self.stage(skew_join(members, anchors, ["bucket"]))
+
+    def _with_texts(self, nodes: DataFrame) -> DataFrame:
+        return self.stage(nodes.join(self.texts_of(nodes.select("place")), "place").drop("place"))
 
+    def _leaders(self, nodes: DataFrame) -> DataFrame:
+        members = self._bucket_members(nodes)
+        texts = self._with_texts(nodes.join(members.select("node").distinct(), "node"))
         neighbours = members.select("anchor", "node").distinct()
         neighbours = self.stage(neighbours.join(texts.select("node", "n_shingles"), "node"))
         sizes = neighbours.groupBy("anchor").agg(self._blocks(F.lit(True)).alias("blocks"))
@@ -100,20 +107,17 @@ class Clustering:
 
     def _first_tiles(self, neighbours: DataFrame, sizes: DataFrame) -> DataFrame:
         every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
-        tiles = F.when(F.expr("node = anchor"), every_block).otherwise(F.array(_own_block("blocks")))
+        own_block = F.array(_own_block("blocks"))
+        tiles = F.when(F.expr("node = anchor"), every_block).otherwise(own_block)
         return skew_join(neighbours, sizes, ["anchor"]).select(
             "anchor", F.explode(tiles).alias("tile"), "node", F.col("node").alias("label")
         )
 
     def _undecided(self, members: DataFrame) -> DataFrame:
         """The members of buckets that span components, now anchored at the largest of them."""
-        anchors = (
-            members.groupBy("bucket", "label")
-            .count()
-            .groupBy("bucket")
-            .agg(F.max(F.struct("count", "label"))["label"].alias("anchor"), F.count("*").alias("n"))
-            .where("n > 1")
-        )
+        components = members.groupBy("bucket", "label").count()
+        largest = F.max(F.struct("count", "label"))["label"].alias("anchor")
+        anchors = components.groupBy("bucket").agg(largest, F.count("*").alias("n")).where("n > 1")
         return skew_join(members, anchors, ["bucket"]).select("anchor", "node", "label").distinct()
 
     def _linkable(self, members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -151,11 +155,12 @@ class Clustering:
         blocks = F.col("outer") + F.col("core")
         own = F.when(outside, _own_block("outer")).otherwise(F.col("outer") + _own_block("core"))
         partners = F.sequence(F.lit(0), F.when(outside, blocks).otherwise(F.col("outer")) - 1)
+        tile = F.sort_array(F.array("own", "partner")).alias("tile")
         return (
             skew_join(members, sizes.where(F.col("outer") > 0), ["anchor"])
             .select("*", own.alias("own"), F.explode(partners).alias("partner"))
             .where(F.expr("own != partner") | (blocks == 1))
-            .select("anchor", F.sort_array(F.array("own", "partner")).alias("tile"), "node", "label")
+            .select("anchor", tile, "node", "label")
         )
 
     def _links(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:

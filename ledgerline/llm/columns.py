@@ -41,7 +41,7 @@ def with_findings(
 ) -> DataFrame:
     """Add the fields of `apply(finding)` to each document.
 
-    `findings` has at most one row per `doc` key. It is passed as a struct, or null if there is none.
+    `findings` has at most one row per `doc` key. It is passed as a struct, or else null.
     """
     name = _unused_name(docs)
     keyed = findings.select(F.struct("*").alias(name))

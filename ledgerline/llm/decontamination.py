@@ -49,7 +49,7 @@ class WuManber:
             if not shift:
                 start = end - self.frame
                 for pattern in self.buckets[suffix]:
-                    if words[start] == pattern[0] and words[start : start + len(pattern)] == pattern:
+                    if words[start : start + len(pattern)] == pattern:
                         yield start, pattern
             end += shift or 1
 
@@ -110,12 +110,13 @@ def _hits(spark: SparkSession, items: list[Item], window: int) -> Column:
 def _with_earlier_hits(docs: DataFrame, earlier: Sequence[DataFrame]) -> DataFrame:
     lists = ("hit_words", "item_ids")
     gathered = (F.flatten(F.collect_set(name)).alias(name) for name in lists)
+    hits = reduce(DataFrame.union, earlier).groupBy("doc").agg(*gathered)
 
     def merged(found: Column) -> Column:
         unions = {name: F.array_union(name, F.coalesce(found[name], name)) for name in lists}
         return F.struct(*(F.sort_array(union).alias(name) for name, union in unions.items()))
 
-    return with_findings(docs, reduce(DataFrame.union, earlier).groupBy("doc").agg(*gathered), merged)
+    return with_findings(docs, hits, merged)
 
 
 def find_contamination(

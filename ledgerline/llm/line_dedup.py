@@ -62,7 +62,8 @@ def _surviving_lines(lines: DataFrame, frequent: DataFrame, stage: Stage) -> Dat
         .join(frequent.hint("merge"), "line_hash", "left_anti")
     )
     numbers = F.sort_array(F.flatten(F.collect_set("line_numbers"))).alias("line_numbers")
-    return materialize(rare.unionByName(lines.where("line_hash is null")).groupBy("doc").agg(numbers))
+    blank = lines.where("line_hash is null")
+    return materialize(rare.unionByName(blank).groupBy("doc").agg(numbers))
 
 
 def _rewritten(surviving: Column) -> Column:

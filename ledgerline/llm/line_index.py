@@ -117,7 +117,7 @@ class LineIndex:
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""
+        """Spark knows buckets only through its catalog. A dropped table's own path stays."""
         name = f"line_run_{uuid.uuid4().hex}"
         try:
             yield name

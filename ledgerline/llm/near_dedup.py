@@ -27,12 +27,13 @@ def _sketch(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterat
         sets = hashed_shingle_sets(chunk["text"], similarity.shingle_words)
         registers = sketches(sets)
         stored = binary_array(registers.ravel(), np.arange(len(sets) + 1) * REGISTERS)
-        signed = signed_columns(sets, registers, similarity)
-        yield pa.record_batch({"place": chunk["place"], **signed, "sketch": stored.cast(pa.binary())})
+        signed = signed_columns(sets, registers, similarity) | {"sketch": stored.cast(pa.binary())}
+        yield pa.record_batch({"place": chunk["place"], **signed})
 
 
 def _plausible(tile: pa.Table, left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
-    registers = flat_bytes(tile["sketch"].combine_chunks())[0].view(np.uint16).reshape(-1, REGISTERS)
+    stored, _ = flat_bytes(tile["sketch"].combine_chunks())
+    registers = stored.view(np.uint16).reshape(-1, REGISTERS)
     sizes = tile["n_shingles"].to_numpy()
     estimates = estimate_jaccard(registers[left], registers[right], sizes[left], sizes[right])
     error = math.sqrt(threshold * (1 - threshold) / REGISTERS) + 1 / REGISTERS

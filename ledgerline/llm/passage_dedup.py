@@ -1,4 +1,4 @@
-"""Removing passages that repeat, exactly or with small edits, from documents that otherwise differ."""
+"""Removing passages that repeat, exactly or with small edits, from differing documents."""
 
 import re
 from collections.abc import Iterator
@@ -58,7 +58,8 @@ def _sign(
                 ["doc", "line", "start", "end"],
             )
             sets = hashed_shingle_sets(pa.array(lines), similarity.shingle_words)
-            yield pa.record_batch({"place": place, **signed_columns(sets, min_hashes(sets), similarity)})
+            signed = signed_columns(sets, min_hashes(sets), similarity)
+            yield pa.record_batch({"place": place, **signed})
 
 
 def _paragraph_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -68,7 +69,7 @@ def _paragraph_texts(docs: DataFrame, places: DataFrame) -> DataFrame:
 
         return F.transform("places", with_text)
 
-    wanted = places.groupBy(F.col("place.doc").alias("doc")).agg(F.collect_list("place").alias("places"))
+    wanted = places.groupBy("place.doc").agg(F.collect_list("place").alias("places"))
     found = docs.select(doc_key(), "text").join(wanted, "doc").dropDuplicates(["doc"])
     return found.select(F.inline(bind(F.split("text", "\n"), pick)))
 
@@ -124,8 +125,8 @@ def remove_repeated_passages(
     as well as between documents.
 
     The new columns count words between ASCII white space: `n_words`, `removed_spans` and
-    `n_removed`. A document that repeats nothing keeps its text exactly. A null text is empty. A null
-    id is the smallest. Rows equal in id and text are one document and do not remove each other.
+    `n_removed`. A document that repeats nothing keeps its text exactly. A null text is empty, and a
+    null id the smallest. Rows equal in id and text are one document and do not remove each other.
     """
     paragraphs = repeated_paragraphs(docs, similarity, paragraph_words)
     anchor_words = -(-quote_words // 3)

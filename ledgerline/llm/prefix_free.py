@@ -38,7 +38,8 @@ def prefix_free_parse(text: np.ndarray) -> Parsing:
     starts = np.append(0, 1 + np.flatnonzero(hashes < 2**64 // MEAN_PHRASE_BYTES))
     lengths = np.diff(starts, append=len(text)) + TRIGGER_BYTES
     symbols = np.pad(text.astype(np.uint16) + 1, (0, TRIGGER_BYTES))
-    phrases = binary_array(symbols[ranges(starts, lengths)], offsets_of(lengths)).dictionary_encode()
+    overlapping = symbols[ranges(starts, lengths)]
+    phrases = binary_array(overlapping, offsets_of(lengths)).dictionary_encode()
     entries, offsets = flat_bytes(phrases.dictionary)
     return Parsing(entries.view(np.uint16), offsets // 2, phrases.indices.to_numpy(), starts)
 

@@ -94,7 +94,7 @@ def _repeat_words(words: Column) -> Column:
 
 
 def _stop_words(words: Column, language: Column) -> Column:
-    """Counts those of all listed languages, as texts mix them. Null where none is to be expected."""
+    """Counts those of all listed languages, as texts mix them. Null where none is expected."""
     listed = " ".join(STOP_WORDS.values())
     spellings = sorted({*listed.split(), *listed.title().split(), *listed.upper().split()})
     count = F.size(F.filter(words, lambda word: word.isin(spellings)))
@@ -137,8 +137,8 @@ def apply_quality_rules(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataF
     def verdict(measures: Column) -> Column:
         names = F.array(*(F.when(rule.is_broken(measures), rule.name) for rule in rules))
         broken = F.array_compact(names.cast("array<string>"))
-        kept = F.size(broken) == 0
-        return F.struct(measures.alias("measures"), broken.alias("broken_rules"), kept.alias("kept"))
+        kept = (F.size(broken) == 0).alias("kept")
+        return F.struct(measures.alias("measures"), broken.alias("broken_rules"), kept)
 
     measured = bind(parts, lambda text: _measures(text["words"], text["lines"], language))
     return with_fields(docs, bind(measured, verdict))

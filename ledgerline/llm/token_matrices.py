@@ -1,4 +1,4 @@
-"""Packed training sequences as binary matrices, with what a trainer needs to keep documents apart."""
+"""Packed training sequences as binary matrices, with what keeps their documents apart."""
 
 from typing import NamedTuple
 
@@ -18,7 +18,7 @@ _COMPRESSED_IDS = {"spark.sql.parquet.compression.codec": "zstd"}
 
 
 def _segments(pieces: DataFrame, capacity: int) -> DataFrame:
-    """One row per sequence, with its pieces in order. Full pieces need no packing and no shuffle."""
+    """One row per sequence, with its pieces in order. Full pieces need no packing or shuffle."""
     segment = F.struct("offset", "doc_id", "start", "length", "ids")
     full = pieces.where(F.col("length") == capacity).withColumn("offset", F.lit(0).cast("bigint"))
     packed = (
@@ -38,7 +38,10 @@ def _matrix_rows(sequences: DataFrame, token_format: TokenFormat) -> DataFrame:
         padding = F.lit(np.array(filler, id_type).tobytes())
         return F.rpad(joined, token_format.sequence_length * id_type.itemsize, padding)
 
-    positions = F.transform("segments.length", lambda n: F.substring(counting, 1, n * id_type.itemsize))
+    def count_to(length: Column) -> Column:
+        return F.substring(counting, 1, length * id_type.itemsize)
+
+    positions = F.transform("segments.length", count_to)
     ends = F.transform("segments", lambda segment: segment["offset"] + segment["length"])
     return sequences.select(
         F.monotonically_increasing_id().alias("sequence_id"),

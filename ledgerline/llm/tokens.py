@@ -42,7 +42,8 @@ class TokenFormat:
         path = self.tokenizer_file or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER
         definition = Path(path).read_text("utf-8")
         ids = Tokenizer.from_str(definition).get_vocab().values()
-        if max(*ids, self.end_id, self.pad_id, self.sequence_length - 1) > np.iinfo(self.id_type).max:
+        greatest = max(*ids, self.end_id, self.pad_id, self.sequence_length - 1)
+        if greatest > np.iinfo(self.id_type).max:
             raise ValueError(f"The ids or positions do not fit the type {self.id_type}.")
         return definition
 

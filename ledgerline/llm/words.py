@@ -28,7 +28,7 @@ def bare_words(text: bytes) -> list[bytes]:
 
 
 class SpacedWords:
-    """The runs between ASCII white space of many texts in a row. `counts` has one entry per text."""
+    """The runs between ASCII white space of many texts in a row, with their `counts` per text."""
 
     def __init__(self, texts: pa.Array):
         data, offsets = flat_bytes(texts)

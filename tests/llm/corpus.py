@@ -36,7 +36,7 @@ def odd_rows() -> Rows:
         (1003, " \t\r\n\x0b\x0c \n"),
         (1004, "One"),
         (1005, "one\n"),
-        (1006, "ÄÖ    x\x1fy\x00z 😀 İ ß"),
+        (1006, "ÄÖ \xa0 \u2028x\x1fy\x00z 😀 İ ß"),
         (1007, "\n".join(prose(n, 400) for n in range(900, 1000))),
         (1008, "a" * 40_000),
         (None, None),

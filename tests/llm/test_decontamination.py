@@ -58,7 +58,8 @@ def test_odd_documents_and_items(spark, block_bytes):
     judged = find_contamination(documents(spark, rows), benchmark, block_bytes=block_bytes)
     found = results(judged, "n_words", "n_hit", "item_ids", "contaminated")
     assert found == brute_force(rows, items)
-    assert found[-4:-1] == [(260, 13, ["10", "9"], True), (261, 13, ["10", "9"], False), (12, 0, [], False)]
+    assert found[-4:-2] == [(260, 13, ["10", "9"], True), (261, 13, ["10", "9"], False)]
+    assert found[-2] == (12, 0, [], False)
 
 
 def test_empty_tables(spark):

@@ -10,7 +10,16 @@ from ledgerline.llm.banding import Similarity
 from ledgerline.llm.near_dedup import group_near_duplicates
 from ledgerline.llm.queries import near_duplicates
 from ledgerline.llm.set_sketch import REGISTERS, estimate_jaccard, sketches
-from tests.llm.corpus import bag, documents, edited, in_id_order, odd_rows, prose, results, sample_rows
+from tests.llm.corpus import (
+    bag,
+    documents,
+    edited,
+    in_id_order,
+    odd_rows,
+    prose,
+    results,
+    sample_rows,
+)
 
 COLUMNS = "n_shingles", "component_id", "kept"
 

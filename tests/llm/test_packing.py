@@ -64,7 +64,7 @@ def assert_packs(manifest, rows: list):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_caching_words_never_changes_the_ids(name):
     rng = random.Random(1)
-    parts = [*"  \n\n\t\r\x1c\x85 　'.,1é😀", "'s", "'ll", "the", "<|endoftext|>"]
+    parts = [*"  \n\n\t\r\x1c\x85\xa0\u3000'.,1é😀", "'s", "'ll", "the", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(5000)]
     definition = (Path(os.environ["TOKENIZER_DIR"]) / name).read_text("utf-8")
     ids, offsets = CachingTokenizer(definition, "<u2").encode(pa.array(texts))
@@ -83,10 +83,11 @@ def test_the_plan_equals_best_fit_piece_by_piece(capacity):
     rng = random.Random(capacity)
     for _ in range(50):
         lengths = rng.choices(rng.choices(range(1, capacity + 1), k=9), k=rng.randrange(120))
+        plan = plan_placements(Counter(lengths), capacity)
         placed = [
-            (step.first_sequence + n // step.each, step.first_offset + n % step.each * step.length, step.length)
-            for step in plan_placements(Counter(lengths), capacity)
-            for n in range(step.end_rank - step.first_rank)
+            (sequence + n // each, offset + n % each * length, length)
+            for length, first_rank, end_rank, each, sequence, offset in plan
+            for n in range(end_rank - first_rank)
         ]
         assert loads_of(placed) == naive_best_fit(lengths, capacity)
 
@@ -105,7 +106,8 @@ def test_odd_rows_are_packed(spark):
 def test_the_queries_pack_the_sample_as_one_pass_would(spark, small_data):
     manifest = packed_pieces(spark, small_data)
     assert_packs(manifest, sample_rows(small_data))
-    assert token_matrices(spark, small_data).count() == manifest.select("sequence_id").distinct().count()
+    sequences = manifest.select("sequence_id").distinct()
+    assert token_matrices(spark, small_data).count() == sequences.count()
 
 
 @pytest.mark.parametrize("id_type", ["<u2", "<u4"])
@@ -118,7 +120,8 @@ def test_matrices_hold_every_document_without_loss(spark, tmp_path, id_type):
     found, starts = Counter(), []
     for n, row in enumerate(stored.to_pylist()):
         ids, positions = matrices.input_ids[n].tolist(), matrices.position_ids[n].tolist()
-        for doc_id, start, (a, b) in zip(row["doc_ids"], row["doc_starts"], pairwise(row["cu_seqlens"])):
+        segments = zip(row["doc_ids"], row["doc_starts"], pairwise(row["cu_seqlens"]))
+        for doc_id, start, (a, b) in segments:
             found[doc_id, start, tuple(ids[a:b])] += 1
             assert positions[a:b] == list(range(b - a))
         assert ids[row["n_tokens"] :] == [300] * (64 - row["n_tokens"])
@@ -126,7 +129,8 @@ def test_matrices_hold_every_document_without_loss(spark, tmp_path, id_type):
     pieces = pieces_of(rows, 64)
     assert found == Counter((doc_id, start, ids) for doc_id, _, start, ids in pieces)
     assert matrices.cu_seqlens.tolist() == [*starts, 64 * len(stored)]
-    assert sorted(stored["n_tokens"].to_pylist()) == naive_best_fit([len(p[-1]) for p in pieces], 64)
+    loads = sorted(stored["n_tokens"].to_pylist())
+    assert loads == naive_best_fit([len(ids) for *_, ids in pieces], 64)
 
 
 def test_no_documents(spark, tmp_path):

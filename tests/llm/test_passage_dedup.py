@@ -41,9 +41,10 @@ def test_passages_go_wherever_they_stand_and_clean_text_stays(spark, tiny_slices
         (f"ahead\n{quote}", "ahead"),
         (f"{prose(3, 30)} {prose(1, 49)} {prose(4, 30)}", None),
     ]
-    shared = [(100 + n, f"{prose(100 + n, 9)}\n{edited(prose(5, 60), n, n % 3)}") for n in range(40)]
+    shared = [(n, f"{prose(n, 9)}\n{edited(prose(5, 60), n, n % 3)}") for n in range(100, 140)]
     rows = [(n, text) for n, (text, _) in enumerate(cases)] + shared + odd_rows()
-    found = results(remove_repeated_passages(documents(spark, rows)), "text", "n_words", "n_removed")
+    cleaned = remove_repeated_passages(documents(spark, rows))
+    found = results(cleaned, "text", "n_words", "n_removed")
     assert [text for text, *_ in found[: len(cases)]] == [kept or text for text, kept in cases]
     assert [(words_of(text), total - removed) for text, total, removed in found] == [
         (kept, len(kept)) for kept in brute_force(rows)

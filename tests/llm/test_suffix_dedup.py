@@ -11,7 +11,16 @@ import pytest
 from ledgerline.llm.prefix_free import prefix_free_parse, suffix_order
 from ledgerline.llm.queries import repeated_strings
 from ledgerline.llm.suffix_dedup import remove_repeated_strings
-from tests.llm.corpus import bag, documents, edited, in_id_order, odd_rows, prose, results, sample_rows
+from tests.llm.corpus import (
+    bag,
+    documents,
+    edited,
+    in_id_order,
+    odd_rows,
+    prose,
+    results,
+    sample_rows,
+)
 
 
 def brute_force(rows: list, width: int) -> list[tuple]:

@@ -9,7 +9,7 @@ from ledgerline.llm.arrays import text_chunks
 from ledgerline.llm.words import exact_shingle_sets, hashed_shingle_sets
 from tests.llm.test_near_dedup import shingles
 
-PARTS = [*"   \t\n\x0b\x0c\r\x00\x08\x0e\x1f@AZ[azÉé ", "eight...", "EIGHT..."]
+PARTS = [*"   \t\n\x0b\x0c\r\x00\x08\x0e\x1f@AZ[azÉé\xa0", "eight...", "EIGHT..."]
 
 
 def random_texts(count: int) -> list[str]:
@@ -22,7 +22,8 @@ def test_sets_of_a_sliced_array_overlap_exactly_as_their_shingles_do(shingle_set
     texts = random_texts(500)
     found = [set(s.tolist()) for s in shingle_sets(pa.array(texts, pa.binary()).slice(100), 5)]
     wanted = [shingles(text) for text in texts[100:]]
-    assert [len(a & b) for a in found for b in found] == [len(a & b) for a in wanted for b in wanted]
+    overlaps = [[len(a & b) for a in sets for b in sets] for sets in (found, wanted)]
+    assert overlaps[0] == overlaps[1]
 
 
 def test_hashes_do_not_depend_on_the_chunk_that_a_text_is_in():
