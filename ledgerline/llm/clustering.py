@@ -77,7 +77,7 @@ class Clustering:
     def _bucket_members(self, nodes: DataFrame) -> DataFrame:
         """Rows of `bucket`, `node` and `anchor` for the buckets that hold more than one node."""
         banded = nodes.select("node", F.explode("bands").alias("bucket"))
-        members = self.stage(colliding(banded, "bucket"))
+        members = self.stage(colliding(banded, HotKeys.find(banded, ["bucket"])))
         anchors = members.groupBy("bucket").agg(F.min("node").alias("anchor"))
         return self.stage(skew_join(members, anchors, ["bucket"]))
 

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.hot_keys import HotKeys
@@ -22,12 +22,18 @@ def corpus_workspace(spark: SparkSession) -> Iterator[Stage]:
         yield stage
 
 
-def colliding(rows: DataFrame, key: str) -> DataFrame:
-    """The rows whose `key` occurs more than once. `rows` should be cheap to read again.
+def is_hot(hot: HotKeys) -> Column:
+    return hot.is_hot() if hot else F.lit(False)
 
-    One shuffle suffices. Hot keys are known to collide, so their rows are not shuffled at all.
-    """
-    hot = HotKeys.find(rows, [key])
-    is_hot = hot.is_hot() if hot else F.lit(False)
-    counted = rows.where(~is_hot).withColumn("_rows", F.count("*").over(Window.partitionBy(key)))
-    return counted.where("_rows > 1").drop("_rows").union(rows.where(is_hot))
+
+def salted(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add a `salt` that cuts each hot key into slices, and is 0 for all others."""
+    salt = F.pmod(F.hash(*rows.columns), hot.slice_count()) if hot else F.lit(0)
+    return rows.withColumn("salt", salt)
+
+
+def colliding(rows: DataFrame, hot: HotKeys) -> DataFrame:
+    """The rows whose key occurs more than once, in one shuffle. A hot key is known to do so."""
+    same_slice = Window.partitionBy(*hot.keys, "salt")
+    counted = salted(rows, hot).withColumn("_rows", F.count("*").over(same_slice))
+    return counted.where((F.col("_rows") > 1) | is_hot(hot)).select(*rows.columns)

@@ -5,51 +5,59 @@
 2. The other segments are cut out. Of equal ones, all but the first are repeats as a whole.
 3. What is left is highly repetitive. It is dealt by anchor into bounded blocks, so equal windows
    meet in one block, where they are compared exactly.
-4. An anchor with too many different segments for a block, as a stock phrase has, is split: its
-   segments go through the same steps again, anchored by whole windows.
+4. An anchor with too many segments for a block, as a stock phrase has, is split: what is left of
+   them goes through the same steps again, anchored by whole windows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.collisions import colliding
+from ledgerline.llm.collisions import colliding, is_hot, salted
 from ledgerline.llm.columns import doc_key, text_bytes
 from ledgerline.llm.windows import ANCHOR_TYPE, SEGMENT_TYPE, SPAN_TYPE, Windows
-from ledgerline.operators.hot_keys import skew_join
+from ledgerline.operators.hot_keys import HotKeys
 from ledgerline.operators.parallel import parallelism
-from ledgerline.scratch import Stage, workspace
+from ledgerline.scratch import Stage
 
 BLOCK_SEGMENTS = 4096
+_SAMPLED_SHARE = 1 / 16
 
 
-def _suspect_segments(texts: DataFrame, windows: Windows, stage: Stage) -> DataFrame:
+def _hot_anchors(texts: DataFrame, windows: Windows, stage: Stage) -> HotKeys:
+    """The sample decides only how evenly work is spread; results are exact whatever it holds."""
+    sample = texts.sample(_SAMPLED_SHARE, seed=0)
+    return HotKeys.find(stage(sample.mapInArrow(windows.anchor, ANCHOR_TYPE)), ["anchor"])
+
+
+def _suspect_segments(texts: DataFrame, windows: Windows, hot: HotKeys, stage: Stage) -> DataFrame:
     """The segments whose anchor occurs more than once."""
-    with workspace(texts.sparkSession) as briefly:
-        anchors = briefly(texts.mapInArrow(windows.anchor, ANCHOR_TYPE))
-        cuts = F.collect_set(F.struct("offset", "windows", "anchor")).alias("cuts")
-        wanted = stage(colliding(anchors, "anchor").groupBy("doc", "start").agg(cuts))
+    shared = colliding(texts.mapInArrow(windows.anchor, ANCHOR_TYPE), hot)
+    cuts = F.collect_set(F.struct("offset", "windows", "anchor")).alias("cuts")
+    wanted = stage(shared.groupBy("doc", "start").agg(cuts))
     return texts.join(wanted, ["doc", "start"]).mapInArrow(windows.cut, SEGMENT_TYPE)
 
 
-def _collapse(segments: DataFrame, windows: Windows, stage: Stage) -> tuple[DataFrame, DataFrame]:
-    """The spans of segments that equal an earlier one, and the different ones that share an anchor.
+def _collapsed(segments: DataFrame, windows: Windows, hot: HotKeys) -> DataFrame:
+    """The segments that equal an earlier one, now without `text`, and those that have `rivals`.
 
-    Segments are told apart by 128 bits of their SHA-256, so that their symbols move only once.
+    Each slice of a hot anchor keeps its own first copy, and those meet in the next step.
     """
-    place = F.struct("doc", "start")
+    in_order = Window.partitionBy("anchor", "salt").orderBy("text", "doc", "start")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     length = (F.octet_length("text") / windows.symbol_type.itemsize).cast("int")
-    digest = F.unhex(F.sha2("text", 256).substr(1, 32))
-    with workspace(segments.sparkSession) as briefly:
-        segments = briefly(segments.withColumns({"digest": digest, "end": F.col("start") + length}))
-        equal = segments.groupBy("anchor", "digest")
-        distinct = briefly(equal.agg(F.min(place).alias("first"), F.count("*").alias("copies")))
-        copied = distinct.where("copies > 1").select("digest", "first")
-        copies = skew_join(segments.drop("anchor", "text"), copied, ["digest"])
-        spans = stage(copies.where(place != F.col("first")).select("doc", "start", "end"))
-        rivals = distinct.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-        firsts = skew_join(distinct.select("first.*", "anchor"), rivals, ["anchor"])
-        contested = firsts.join(segments.select("doc", "start", "text"), ["doc", "start"])
-        return spans, stage(contested.dropDuplicates(["doc", "start"]))
+
+    def is_new(value: Column) -> Column:
+        return ~F.lag(value).over(in_order).eqNullSafe(value)
+
+    return (
+        salted(segments, hot)
+        .withColumn("is_first", is_new(F.col("text")))
+        .withColumn("has_own_place", is_new(F.struct("doc", "start")))
+        .where("has_own_place")
+        .withColumn("rivals", F.count_if("is_first").over(whole) - 1)
+        .where(~F.col("is_first") | (F.col("rivals") > 0) | is_hot(hot))
+        .withColumns({"end": F.col("start") + length, "text": F.expr("if(is_first, text, null)")})
+    )
 
 
 def _compare_in_blocks(segments: DataFrame, windows: Windows, block_segments: int) -> DataFrame:
@@ -64,9 +72,12 @@ def _compare_in_blocks(segments: DataFrame, windows: Windows, block_segments: in
 
 
 def _search(texts: DataFrame, windows: Windows, stage: Stage, block_segments: int) -> DataFrame:
-    spans, contested = _collapse(_suspect_segments(texts, windows, stage), windows, stage)
+    hot = _hot_anchors(texts, windows, stage)
+    segments = stage(_collapsed(_suspect_segments(texts, windows, hot, stage), windows, hot))
+    spans = segments.where("not is_first").select("doc", "start", "end")
+    contested = segments.where("is_first")
     can_split = windows.anchor_width < windows.width
-    is_crowded = (F.col("rivals") > block_segments) & F.lit(can_split)
+    is_crowded = ((F.col("rivals") >= block_segments) | is_hot(hot)) & F.lit(can_split)
     spans = spans.union(_compare_in_blocks(contested.where(~is_crowded), windows, block_segments))
     crowded = contested.where(is_crowded).select("doc", "start", "text")
     if crowded.isEmpty():
