@@ -57,14 +57,15 @@ class HotKeys:
     def _cut(self, rows: DataFrame) -> "HotKeys":
         step = min(SAMPLES_PER_SLICE, self.limit)
         sample = rows.select(*self.keys, *self.order).sample(step / self.limit, seed=0)
-        rank = F.row_number().over(Window.partitionBy("at._key").orderBy("at")) - 1
-        found = (
-            sample.select(self._position().alias("at"))
-            .withColumn("rank", rank)
-            .where(f"rank > 0 and rank % {step} = 0")
-            .select("at._key", "rank", F.to_json("at", EXACT_JSON_TIMES))
-            .collect()
-        )
+        if self.order:
+            rank = F.row_number().over(Window.partitionBy("at._key").orderBy("at")) - 1
+            ranked = sample.select(self._position().alias("at")).withColumn("rank", rank)
+        else:
+            # Only the number of cuts matters, so a key's rows are counted before the shuffle.
+            counts = sample.groupBy(F.expr(self._key_hash()).alias("_key")).count()
+            ranked = counts.selectExpr("struct(_key) as at", "explode(sequence(0, count - 1)) rank")
+        cuts = ranked.where(f"rank > 0 and rank % {step} = 0")
+        found = cuts.select("at._key", "rank", F.to_json("at", EXACT_JSON_TIMES)).collect()
         return replace(self, cuts=[(key, position) for key, _, position in sorted(found)])
 
     def __bool__(self) -> bool:
