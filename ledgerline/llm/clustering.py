@@ -86,7 +86,7 @@ class Clustering:
 
     def _leaders(self, nodes: DataFrame) -> DataFrame:
         members = self._bucket_members(nodes)
-        texts = self._with_texts(nodes.join(members.select("node").distinct(), "node"))
+        texts = self._with_texts(self.stage(nodes.join(members.select("node").distinct(), "node")))
         neighbours = members.select("anchor", "node").distinct()
         neighbours = self.stage(neighbours.join(texts.select("node", "n_shingles"), "node"))
         sizes = neighbours.groupBy("anchor").agg(self._blocks(F.lit(True)).alias("blocks"))
