@@ -35,19 +35,19 @@ _WRITE_OPTIONS = {
 }
 _READERS = {"id": read_integer, "amount": read_money, "created_at": read_instant}
 
-# How the producer usually writes each value. Every pattern has one group. That of an optional
-# field takes in the opening quote, so that only null leaves it empty.
+# How the producer usually writes each value. Every pattern has one group, which for an optional
+# field holds the whole value as written.
 _PLAIN = r'[^"\\\x00-\x1f]*+'
-_ANY_OPTIONAL_TEXT = rf'("{_PLAIN}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_PLAIN})*+"|null)'
+_OPTIONAL_TEXT = rf'("{_PLAIN}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_PLAIN})*+"|null)'
 _USUAL_VALUES = {
     "id": r"([1-9]\d{0,17}+)",
     "account_id": f'"({_PLAIN})"',
     "amount": r"(-?(?:0|[1-9]\d{0,7}+)(?:\.\d\d?+)?+)",
-    "currency": f'(?:("{_PLAIN})"|null)',
+    "currency": _OPTIONAL_TEXT,
     "transaction_type": f'"({_PLAIN})"',
-    "description": f'(?:("{_PLAIN})"|null)',
+    "description": _OPTIONAL_TEXT,
     "created_at": f'"({INSTANT_PATTERN})"',
-    "status": f'(?:("{_PLAIN})"|null)',
+    "status": _OPTIONAL_TEXT,
 }
 
 
@@ -64,12 +64,7 @@ def encode_envelope(transactions: DataFrame) -> DataFrame:
 
 def _usual_parts(text: str, wanted: Sequence[str]) -> Column:
     """The wanted fields' texts if the message has the producer's usual layout, else empty ones."""
-
-    def value(name: str) -> str:
-        needed = name in wanted or name in REQUIRED_FIELDS
-        return _USUAL_VALUES[name] if needed else _ANY_OPTIONAL_TEXT
-
-    data = ", ?+".join(f'"{name}": ?+{value(name)}' for name in ALL_FIELDS)
+    data = ", ?+".join(f'"{name}": ?+{_USUAL_VALUES[name]}' for name in ALL_FIELDS)
     layout = rf'\{{"action": ?+"{CREATE_ACTION}", ?+"data": ?+\{{{data}\}}\}}\z'
     groups = "\t".join(f"${ALL_FIELDS.index(name) + 1}" for name in wanted)
     return F.split(F.regexp_replace(text, rf"\A(?:{layout}|(?s:.*+))", groups), "\t")
@@ -108,16 +103,15 @@ def decode_envelope(rows: DataFrame, text: str, fields: Sequence[str] = ALL_FIEL
     """
     wanted = list(dict.fromkeys(["created_at", *fields]))
 
-    def usual(name: str) -> str:
-        part = f"_parts[{wanted.index(name)}]"
-        if name in REQUIRED_FIELDS:
-            return f"try_cast({part} as {TRANSACTION[name]}) as {name}"
-        return f"if({part} = '', null, substr({part}, 2)) as {name}"
+    def usual(name: str) -> Column:
+        part = F.expr(f"_parts[{wanted.index(name)}]")
+        value = part.try_cast(TRANSACTION[name]) if name in REQUIRED_FIELDS else as_text(part)
+        return value.alias(name)
 
     unusual = F.when(F.isnull("_usual.created_at"), _parse_any_layout(text))
     return (
         rows.withColumn("_parts", once(_usual_parts(text, wanted)))
-        .selectExpr(*rows.columns, f"struct({', '.join(map(usual, wanted))}) as _usual")
+        .select(*rows.columns, F.struct(*map(usual, wanted)).alias("_usual"))
         .withColumn("_parsed", once(unusual))
         .selectExpr(
             *rows.columns,
